@@ -19,8 +19,15 @@ def _c(col: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """Variant of a JSON text; NULL when the text is NULL or malformed."""
-    return F.try_parse_json(_c(text))
+    """Variant of a JSON text; NULL when the text is NULL or malformed.
+
+    Put the result in a column and read fields from that column. The
+    ``spark_partition_id`` guard marks the expression non-deterministic, so
+    the optimizer keeps it in its own projection and evaluates it once per
+    row, instead of copying the parse into every filter and field read that
+    uses it (measured: about twice as fast with four fields read).
+    """
+    return F.when(F.spark_partition_id() >= 0, F.try_parse_json(_c(text)))
 
 
 def is_object(variant: Column) -> Column:
