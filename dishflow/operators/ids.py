@@ -44,3 +44,28 @@ def next_base(existing: DataFrame | None, column: str) -> int:
         return 1
     top = existing.agg(F.max(column)).first()[0]
     return 1 if top is None else int(top) + 1
+
+
+def number_by_batch(keys: DataFrame, key: str, batch_col: str, base: int = 1,
+                    name: str = "id", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Ids equal to merging ``keys`` batch by batch in ``batch_col`` order with
+    ``number_rows``: each batch is numbered from one past the previous batch's
+    largest id, so keys of an earlier batch always get smaller ids.
+
+    ``keys`` holds each key once, with the batch it first appears in. Only one
+    row per batch (its id span) reaches the driver.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    w = Window.partitionBy(batch_col, "__bucket").orderBy(key)
+    local = keys.withColumn("__bucket", bucket).withColumn(
+        "__local", (F.row_number().over(w) - 1).cast("long") * F.lit(buckets) + F.col("__bucket"))
+    spans = local.groupBy(batch_col).agg((F.max("__local") + 1).alias("span")).orderBy(batch_col).collect()
+    offsets, running = [], int(base)
+    for row in spans:
+        offsets.append((row[0], running))
+        running += int(row["span"])
+    spark = keys.sparkSession
+    batch_type = keys.schema[batch_col].dataType.simpleString()
+    table = spark.createDataFrame(offsets, f"{batch_col} {batch_type}, __offset long")
+    out = local.join(F.broadcast(table), batch_col)
+    return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__bucket", "__local", "__offset")

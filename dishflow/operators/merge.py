@@ -62,11 +62,11 @@ def upsert_partial(target: DataFrame | None, batch: DataFrame, keys: Sequence[st
     joined = old.join(new, keys, "full_outer")
     has_new = F.coalesce(F.col("n.__new"), F.lit(False))
     has_old = F.coalesce(F.col("o.__old"), F.lit(False))
-    cols = [F.col(k) for k in keys]
+    cols = []
     for c in target.columns:
         if c in keys:
-            continue
-        if c in update_columns:
+            cols.append(F.col(c))
+        elif c in update_columns:
             cols.append(F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
         else:
             cols.append(F.when(has_old, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c))

@@ -120,13 +120,18 @@ def courier_ledger_rows(sums: DataFrame, tiers=DEFAULT_TIERS, fee: Decimal = PRO
         idx.alias("tier"))
 
 
-def courier_ledger(deliveries: DataFrame, couriers: DataFrame, tiers=DEFAULT_TIERS) -> DataFrame:
+def courier_ledger(deliveries: DataFrame, couriers: DataFrame, tiers=DEFAULT_TIERS,
+                   with_tier: bool = False) -> DataFrame:
     """Monthly courier pay: tier share of each delivery with a per-delivery minimum,
-    plus 95% of tips. ``deliveries`` has courier_key, ts, rate, sum, tip_sum."""
-    rows = courier_ledger_rows(courier_month_sums(deliveries, tiers), tiers).drop("tier")
+    plus 95% of tips. ``deliveries`` has courier_key, ts, rate, sum, tip_sum.
+    ``with_tier`` adds the index of the tier applied (0 = lowest)."""
+    rows = courier_ledger_rows(courier_month_sums(deliveries, tiers), tiers)
+    if not with_tier:
+        rows = rows.drop("tier")
     names = couriers.select(F.col("courier_id").alias("courier_key"), "courier_name")
     out = lookup(rows, names, ["courier_key"])
     out = number_rows(out, ["courier_key", "settlement_year", "settlement_month"], 1)
     return out.select("id", "courier_key", "courier_name", "settlement_year", "settlement_month",
                       "orders_count", "orders_total_sum", "rate_avg", "order_processing_fee",
-                      "courier_order_sum", "courier_tips_sum", "courier_reward_sum")
+                      "courier_order_sum", "courier_tips_sum", "courier_reward_sum",
+                      *(["tier"] if with_tier else []))
