@@ -37,9 +37,9 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
         return batch
     batch = _align(batch, target)
     batch_keys = batch.select(*keys).distinct()
-    untouched = target.join(batch_keys, keys, "left_anti")
+    untouched = target.join(batch_keys, keys, "left_anti").select(*target.columns)
     if keep_newer_target and order:
-        touched = target.join(batch_keys, keys, "left_semi")
+        touched = target.join(batch_keys, keys, "left_semi").select(*target.columns)
         both = touched.withColumn("__src", F.lit(0)).unionByName(batch.withColumn("__src", F.lit(1)))
         winners = latest_per_key(both, keys, list(order) + [F.desc("__src")]).drop("__src")
         return untouched.unionByName(winners)

@@ -80,5 +80,5 @@ def merge_versions(target: DataFrame | None, versions: DataFrame, with_load_seq:
     if with_load_seq:
         rows = number_rows(rows, ["object_id"], next_base(target, "load_seq"), "load_seq")
     rows = rows.select(*target.columns)
-    untouched = target.join(rows.select("object_id"), "object_id", "left_anti")
+    untouched = target.join(rows.select("object_id"), "object_id", "left_anti").select(*target.columns)
     return untouched.unionByName(rows)

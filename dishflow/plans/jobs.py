@@ -96,11 +96,7 @@ class Jobs:
             batch, top = time_batch(docs, cursor_ts, cursor_key, self.batch_limit)
             if top is None:
                 return batches
-            versions = latest_version(batch).select(
-                F.col("_id").alias("object_id"), J.canonical_row_json(schema).alias("object_value"), "update_ts")
-            merged = merge_versions(self.store.read(table), versions, with_load_seq)
-            if merged is not None:
-                self._write(table, merged)
+            self.merge_documents(table, batch, schema, with_load_seq)
             first = batch.orderBy("update_ts", "_id").select("update_ts", "_id").first()
             n = batch.select("update_ts", "_id").distinct().count()
             self.cursors.save(workflow, _pair_text(top))
@@ -111,6 +107,10 @@ class Jobs:
         fetched earlier never replaces a newer one. Returns the pages read."""
         pages = read_pages(feed)
         rows = feed.join(pages, ["fetched_at", "page_offset"], "left_semi")
+        self.merge_api_objects(table, rows, id_field)
+        return pages
+
+    def merge_api_objects(self, table: str, rows: DataFrame, id_field: str) -> None:
         latest = latest_objects(readable_objects(rows, id_field))
         batch = latest.select("object_id", F.to_json(F.col("v")).alias("object_value"), "fetched_at")
         target = self.store.read(table)
@@ -118,10 +118,17 @@ class Jobs:
             newer = batch.join(target.select("object_id", F.col("fetched_at").alias("__old")), "object_id", "left")
             batch = newer.where(F.col("__old").isNull() | (F.col("fetched_at") > F.col("__old"))).drop("__old")
             if batch.limit(1).count() == 0:
-                return pages
+                return
         merged = upsert_with_ids(target, batch, ["object_id"])
         self._write(table, merged.select("id", "object_id", "object_value", "fetched_at"))
-        return pages
+
+    def merge_documents(self, table: str, batch: DataFrame, schema, with_load_seq: bool) -> None:
+        """Merge document versions (any order, repeats allowed) into a staged table."""
+        versions = latest_version(batch).select(
+            F.col("_id").alias("object_id"), J.canonical_row_json(schema).alias("object_value"), "update_ts")
+        merged = merge_versions(self.store.read(table), versions, with_load_seq)
+        if merged is not None:
+            self._write(table, merged)
 
     def run_bonus_staging(self) -> dict:
         return {table: self.stage_by_id(wf, table, getattr(self.src, source), schema)
