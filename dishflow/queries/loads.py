@@ -220,7 +220,9 @@ def drain_order_docs_in_batches(spark: SparkSession, root: str, limit: int = 10_
 
 # ------------------------------------------------------------------ keyed merges of the shared events
 def _event_batches(events: DataFrame) -> tuple[DataFrame, list]:
-    keyed = events.where(F.col("user_id").isNotNull()).withColumn("__batch", F.date_format("ts", "yyyy-MM"))
+    # Events without a time sort first, so they form the first batch.
+    keyed = events.where(F.col("user_id").isNotNull()).withColumn(
+        "__batch", F.coalesce(F.date_format("ts", "yyyy-MM"), F.lit("0000-00")))
     months = [r[0] for r in keyed.select("__batch").distinct().orderBy("__batch").collect()]
     return keyed, months
 
