@@ -19,10 +19,14 @@ from dishflow.plans.staging import readable_objects
 
 
 def _explode_rules(df: DataFrame, rules: list[tuple[str, Column]], keep: list[str | Column]) -> DataFrame:
+    """One row per (input row, broken rule).
+
+    The fixed-size array is exploded and empty slots dropped afterwards: a
+    ``filter`` inside the generator would make the optimizer infer a
+    non-empty-array predicate and push it, with every rule, below the parse.
+    """
     arr = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
-    return (df.select(*keep, F.filter(arr, lambda x: x.isNotNull()).alias("__rules"))
-              .select(*[c if isinstance(c, str) else c for c in df.select(*keep).columns],
-                      F.explode("__rules").alias("rule")))
+    return df.select(*keep, F.explode(arr).alias("rule")).where(F.col("rule").isNotNull())
 
 
 # ------------------------------------------------------------------ deliveries

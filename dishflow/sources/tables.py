@@ -27,11 +27,34 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Natural key of each source. When a source arrives in fewer input splits
+# than the session has cores (one large file, one row group), it is hashed on
+# this key: the per-row work (JSON parsing) then runs on every core, and the
+# latest-version window that follows reuses the partitioning instead of
+# shuffling again. Feeds keep their key inside the JSON body and are spread
+# round-robin. Sources read as many splits are left as they are.
+SPREAD_KEYS = {
+    "order_docs": ["_id"], "user_docs": ["_id"], "restaurant_docs": ["_id"],
+    "bonus_outbox": ["id"], "events": ["user_id"], "courier_feed": [], "delivery_feed": [],
+}
+
+
+def spread(df: DataFrame, keys: list[str] | None) -> DataFrame:
+    """Repartition ``df`` when its scan yields fewer partitions than the
+    shuffle partition count; ``keys`` hash-partitions, ``[]`` round-robins."""
+    spark = df.sparkSession
+    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if keys is None or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw source table ``<root>/<name>.parquet``."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     schema = schemas.SOURCES.get(name)
-    return _conform(df, schema) if schema is not None else df
+    df = _conform(df, schema) if schema is not None else df
+    return spread(df, SPREAD_KEYS.get(name))
 
 
 class SourceTables:
