@@ -32,8 +32,10 @@ from dishflow.plans.staging import latest_objects, readable_objects
 ID_SOURCES = (("stg_bonus_ranks", "bonussystem_ranks", "rank_tiers", schemas.RANK_TIERS),
               ("stg_bonus_users", "bonussystem_users", "loyalty_users", schemas.LOYALTY_USERS),
               ("stg_bonus_events", "bonussystem_events", "bonus_outbox", schemas.BONUS_OUTBOX))
-DOCUMENT_SOURCES = (("stg_restaurants", "ordersystem_restaurants", "restaurant_docs", schemas.RESTAURANT_DOCS, False),
-                    ("stg_users", "ordersystem_users", "user_docs", schemas.USER_DOCS, False),
+# Every staged document table carries a load sequence, so warehouse steps
+# see each rewritten document once, whatever order versions arrived in.
+DOCUMENT_SOURCES = (("stg_restaurants", "ordersystem_restaurants", "restaurant_docs", schemas.RESTAURANT_DOCS, True),
+                    ("stg_users", "ordersystem_users", "user_docs", schemas.USER_DOCS, True),
                     ("stg_orders", "ordersystem_orders", "order_docs", schemas.ORDER_DOCS, True))
 API_SOURCES = (("deliverysystem_couriers", "courier_feed", "_id"),
                ("deliverysystem_deliveries", "delivery_feed", "delivery_id"))
@@ -143,22 +145,24 @@ class Jobs:
                 for table, source, id_field in API_SOURCES}
 
     # ------------------------------------------------------------ warehouse: orders
-    def _changed(self, table: str, workflow: str, schema) -> tuple[DataFrame | None, tuple | None]:
+    def _changed(self, table: str, workflow: str, schema) -> tuple[DataFrame | None, int | None]:
+        """Staged documents written since the workflow's load-sequence cursor."""
         staged = self.store.read(table)
         if staged is None:
             return None, None
-        cursor_ts, cursor_key = pair_cursor(self.cursors.get(workflow))
-        batch, top = time_batch(staged, cursor_ts, cursor_key, None, key_col="object_id")
+        cursor = int(self.cursors.get(workflow) or -1)
+        batch = staged.where(F.col("load_seq") > cursor)
+        top = batch.agg(F.max("load_seq")).first()[0]
         if top is None:
             return None, None
-        return parse_staged(batch, schema), top
+        return parse_staged(batch, schema), int(top)
 
     def load_dm_users(self) -> None:
         batch, top = self._changed("ordersystem_users", "dds_dm_users", schemas.USER_DOCS)
         if batch is None:
             return
         self._write("dm_users", upsert(self.store.read("dm_users"), W.dm_users(batch), ["user_id"]))
-        self.cursors.save("dds_dm_users", _pair_text(top))
+        self.cursors.save("dds_dm_users", str(top))
 
     def load_dm_restaurants(self) -> None:
         batch, top = self._changed("ordersystem_restaurants", "dds_dm_restaurants", schemas.RESTAURANT_DOCS)
@@ -166,7 +170,7 @@ class Jobs:
             return
         self._write("dm_restaurants", upsert(self.store.read("dm_restaurants"), W.dm_restaurants(batch),
                                              ["restaurant_id"]))
-        self.cursors.save("dds_dm_restaurants", _pair_text(top))
+        self.cursors.save("dds_dm_restaurants", str(top))
 
     def _staged_orders(self) -> DataFrame | None:
         staged = self.store.read("ordersystem_orders")

@@ -59,11 +59,12 @@ def _stage_doc_table(spark, root, wf, table, source, schema, seq):
 
 def stage_restaurant_docs(spark: SparkSession, root: str) -> DataFrame:
     return _stage_doc_table(spark, root, "stg_restaurants", "ordersystem_restaurants", "restaurant_docs",
-                            schemas.RESTAURANT_DOCS, False)
+                            schemas.RESTAURANT_DOCS, True).drop("load_seq")
 
 
 def stage_user_docs(spark: SparkSession, root: str) -> DataFrame:
-    return _stage_doc_table(spark, root, "stg_users", "ordersystem_users", "user_docs", schemas.USER_DOCS, False)
+    return _stage_doc_table(spark, root, "stg_users", "ordersystem_users", "user_docs", schemas.USER_DOCS,
+                            True).drop("load_seq")
 
 
 def stage_order_docs(spark: SparkSession, root: str) -> DataFrame:

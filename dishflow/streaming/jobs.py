@@ -76,11 +76,11 @@ class StreamJobs:
         self._run("order_docs", self._doc_batch("order_docs", "ordersystem_orders", schemas.ORDER_DOCS, True, after))
 
     def stage_user_docs(self, after=None) -> None:
-        self._run("user_docs", self._doc_batch("user_docs", "ordersystem_users", schemas.USER_DOCS, False, after))
+        self._run("user_docs", self._doc_batch("user_docs", "ordersystem_users", schemas.USER_DOCS, True, after))
 
     def stage_restaurant_docs(self, after=None) -> None:
         self._run("restaurant_docs", self._doc_batch("restaurant_docs", "ordersystem_restaurants",
-                                                     schemas.RESTAURANT_DOCS, False, after))
+                                                     schemas.RESTAURANT_DOCS, True, after))
 
     def stage_deliveries(self, after=None) -> None:
         """Latest body per delivery; unreadable rows go to a quarantine table."""
