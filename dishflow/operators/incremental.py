@@ -62,3 +62,23 @@ def time_batch(df: DataFrame, cursor_ts=INITIAL_TIME_CURSOR, cursor_key: str = "
         return past.limit(0), None
     batch = past.where(not_after_pair(ts, key, top[0], top[1]))
     return batch, (top[0], top[1])
+
+
+def time_batch_with_stats(df: DataFrame, cursor_ts=INITIAL_TIME_CURSOR, cursor_key: str = "",
+                          limit: int | None = None, ts_col: str = "update_ts",
+                          key_col: str = "_id") -> tuple[DataFrame, tuple | None]:
+    """Like ``time_batch``, also returning (distinct pairs, first pair, last pair)
+    of the batch, computed in one aggregation."""
+    ts, key = F.col(ts_col), F.col(key_col)
+    past = df.where(after_pair(ts, key, cursor_ts, cursor_key))
+    if limit is not None:
+        pairs = past.select(ts_col, key_col).distinct().orderBy(ts_col, key_col).limit(int(limit))
+        top = pairs.orderBy(F.desc(ts_col), F.desc(key_col)).limit(1).first()
+        if top is None:
+            return past.limit(0), None
+        past = past.where(not_after_pair(ts, key, top[0], top[1]))
+    pair = F.struct(ts.alias("t"), key.alias("k"))
+    row = past.agg(F.count_distinct(ts, key).alias("n"), F.min(pair).alias("lo"), F.max(pair).alias("hi")).first()
+    if not row["n"]:
+        return past.limit(0), None
+    return past, (int(row["n"]), (row["lo"]["t"], row["lo"]["k"]), (row["hi"]["t"], row["hi"]["k"]))

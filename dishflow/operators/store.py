@@ -84,34 +84,38 @@ class CursorStore:
 
     A cursor is saved only after the data it covers has been written, so a
     stop in between makes the next run repeat the batch, which the keyed
-    merges absorb.
+    merges absorb. The table is read once per store and kept on the driver
+    (one row per workflow); each save writes it whole as a new version.
     """
 
     TABLE = "srv_wf_settings"
 
     def __init__(self, store: TableStore):
         self.store = store
+        self._values: dict[str, str] | None = None
+
+    def _load(self) -> dict[str, str]:
+        if self._values is None:
+            df = self.store.read(self.TABLE)
+            self._values = {} if df is None else {r[0]: r[1] for r in df.collect()}
+        return self._values
 
     def table(self) -> DataFrame:
-        df = self.store.read(self.TABLE)
-        if df is None:
-            return self.store.spark.createDataFrame([], schemas.CURSORS)
-        return df
+        rows = sorted(self._load().items())
+        return self.store.spark.createDataFrame(rows, schemas.CURSORS)
 
     def get(self, workflow_key: str) -> str | None:
-        row = self.table().where(F.col("workflow_key") == workflow_key).select("cursor_value").first()
-        return None if row is None else row[0]
+        return self._load().get(workflow_key)
 
     def save(self, workflow_key: str, cursor_value: str | None) -> None:
         """Merge one cursor into the state table; a NULL value keeps the old one."""
-        if cursor_value is None:
-            return
-        current = self.table()
-        if self.get(workflow_key) == cursor_value:
+        if cursor_value is None or self.get(workflow_key) == str(cursor_value):
             return
-        new = self.store.spark.createDataFrame([(workflow_key, str(cursor_value))], schemas.CURSORS)
-        merged = current.where(F.col("workflow_key") != workflow_key).unionByName(new)
-        self.store.write(self.TABLE, merged.coalesce(1))
+        values = dict(self._load())
+        values[workflow_key] = str(cursor_value)
+        self.store.write(self.TABLE, self.store.spark.createDataFrame(sorted(values.items()), schemas.CURSORS)
+                         .coalesce(1))
+        self._values = values
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dishflow import schemas
-from dishflow.operators.ids import next_base, number_rows
+from dishflow.operators.ids import number_rows
 
 
 def _as_text_types(dtype: T.DataType) -> T.DataType:
@@ -73,12 +73,15 @@ def merge_versions(target: DataFrame | None, versions: DataFrame, with_load_seq:
     changed = cand.where(F.col("__old_ts").isNull() | (F.col("update_ts") > F.col("__old_ts")))
     if changed.limit(1).count() == 0:
         return None
-    id_base = next_base(target, id_col)
+    seq_cols = [F.max(id_col)] + ([F.max("load_seq")] if with_load_seq else [])
+    tops = target.agg(*seq_cols).first()
+    id_base = 1 if tops[0] is None else int(tops[0]) + 1
     fresh = number_rows(changed.where(F.col("__old_id").isNull()), ["object_id"], id_base, "__new_id")
     known = changed.where(F.col("__old_id").isNotNull()).withColumn("__new_id", F.lit(None).cast("long"))
     rows = known.unionByName(fresh).withColumn(id_col, F.coalesce("__old_id", "__new_id"))
     if with_load_seq:
-        rows = number_rows(rows, ["object_id"], next_base(target, "load_seq"), "load_seq")
+        seq_base = 1 if tops[1] is None else int(tops[1]) + 1
+        rows = number_rows(rows, ["object_id"], seq_base, "load_seq")
     rows = rows.select(*target.columns)
     untouched = target.join(rows.select("object_id"), "object_id", "left_anti").select(*target.columns)
     return untouched.unionByName(rows)

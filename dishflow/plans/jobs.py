@@ -18,7 +18,7 @@ from dishflow.functions import json as J
 from dishflow.functions.time import micros_text
 from dishflow.operators.conform import conform_to_schema
 from dishflow.operators.ids import next_base, number_rows
-from dishflow.operators.incremental import INITIAL_TIME_CURSOR, id_batch, time_batch
+from dishflow.operators.incremental import INITIAL_TIME_CURSOR, id_batch, time_batch_with_stats
 from dishflow.operators.latest import latest_version
 from dishflow.operators.merge import upsert, upsert_partial, upsert_with_ids
 from dishflow.operators.store import CursorStore, TableStore
@@ -78,15 +78,21 @@ class Jobs:
         batches = []
         while True:
             cursor = int(self.cursors.get(workflow) or -1)
-            batch, top = id_batch(source, cursor, self.batch_limit)
-            if top is None:
+            past = source.where(F.col("id") > F.lit(cursor))
+            if self.batch_limit is not None:
+                batch, top = id_batch(source, cursor, self.batch_limit)
+                if top is None:
+                    return batches
+                past = batch
+            stats = past.agg(F.count(F.lit(1)), F.min("id"), F.max("id")).first()
+            if not stats[0]:
                 return batches
-            batch = conform_to_schema(batch, schema)
-            stats = batch.agg(F.count(F.lit(1)), F.min("id")).first()
-            merged = upsert(self.store.read(table), batch, ["id"])
+            merged = upsert(self.store.read(table), conform_to_schema(past, schema), ["id"])
             self._write(table, merged)
-            self.cursors.save(workflow, str(top))
-            batches.append((int(stats[0]), int(stats[1]), top))
+            self.cursors.save(workflow, str(stats[2]))
+            batches.append((int(stats[0]), int(stats[1]), int(stats[2])))
+            if self.batch_limit is None:
+                return batches
 
     def stage_documents(self, workflow: str, table: str, docs: DataFrame, schema,
                         with_load_seq: bool) -> list[tuple]:
@@ -95,14 +101,14 @@ class Jobs:
         batches = []
         while True:
             cursor_ts, cursor_key = pair_cursor(self.cursors.get(workflow))
-            batch, top = time_batch(docs, cursor_ts, cursor_key, self.batch_limit)
-            if top is None:
+            batch, stats = time_batch_with_stats(docs, cursor_ts, cursor_key, self.batch_limit)
+            if stats is None:
                 return batches
             self.merge_documents(table, batch, schema, with_load_seq)
-            first = batch.orderBy("update_ts", "_id").select("update_ts", "_id").first()
-            n = batch.select("update_ts", "_id").distinct().count()
-            self.cursors.save(workflow, _pair_text(top))
-            batches.append((n, (first[0], first[1]), top))
+            self.cursors.save(workflow, _pair_text(stats[2]))
+            batches.append(stats)
+            if self.batch_limit is None:
+                return batches
 
     def stage_api(self, table: str, feed: DataFrame, id_field: str) -> DataFrame:
         """Land the latest body per object from the responses read; a body
@@ -258,8 +264,11 @@ class Jobs:
         if old_dm is not None and old_fct is not None:
             target = old_dm.join(old_fct.select("delivery_key", "rate", "sum", "tip_sum"), "delivery_key")
         merged = upsert_with_ids(target, resolved, ["delivery_key"])
-        self._write("dm_deliveries", W.dm_deliveries(merged))
-        self._write("fct_deliveries", W.fct_deliveries(merged))
+        # Resolve once, then cut both tables from the written result.
+        self._write("deliveries_resolved", merged)
+        resolved_rows = self.store.read("deliveries_resolved")
+        self._write("dm_deliveries", W.dm_deliveries(resolved_rows))
+        self._write("fct_deliveries", W.fct_deliveries(resolved_rows))
         self.cursors.save("dds_deliveries", str(staged.agg(F.max("id")).first()[0]))
 
     def run_delivery_warehouse(self) -> None:
