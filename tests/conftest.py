@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from dishflow.queries.sql import reference_sql
 from dishflow.session import build_session
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "dishflow" / "queries"
@@ -80,4 +81,4 @@ def assert_same_rows(df, sql_rows):
 
 
 def sql_file(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return reference_sql(name)
