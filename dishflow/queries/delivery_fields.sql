@@ -6,14 +6,14 @@ WITH f AS (
   FROM delivery_feed
 ),
 t AS (
-  SELECT fetched_at, page_offset, body, j IS NOT NULL AS is_object,
+  SELECT fetched_at, page_offset, body, j, j IS NOT NULL AS is_object,
          json_extract_string(j, '$.delivery_id') AS delivery_id, json_extract_string(j, '$.order_id') AS order_id,
          json_extract_string(j, '$.courier_id') AS courier_id, json_extract_string(j, '$.address') AS address,
          json_extract_string(j, '$.order_ts') AS ts_t, json_extract_string(j, '$.rate') AS rate_t,
          json_extract_string(j, '$.sum') AS sum_t, json_extract_string(j, '$.tip_sum') AS tip_t
   FROM f
 )
-SELECT fetched_at, page_offset, body, is_object, delivery_id, order_id, courier_id, address, ts_t, rate_t, sum_t, tip_t,
+SELECT fetched_at, page_offset, body, j, is_object, delivery_id, order_id, courier_id, address, ts_t, rate_t, sum_t, tip_t,
        CASE WHEN regexp_full_match(ts_t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
             THEN TRY_CAST(ts_t AS TIMESTAMP) END AS order_ts,
        CASE WHEN regexp_full_match(rate_t, '[+-]?\d+') THEN TRY_CAST(rate_t AS INTEGER) END AS rate,

@@ -14,7 +14,8 @@ _INCLUDE = re.compile(r"\{([a-z_]+)\}")
 
 def _body(name: str) -> str:
     text = resources.files("dishflow.queries").joinpath(f"{name}.sql").read_text()
-    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+    body = "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+    return _INCLUDE.sub(lambda m: _body(m.group(1)), body)
 
 
 def reference_sql(name: str) -> str:
