@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dishflow import schemas
 from dishflow.operators.ids import number_rows
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dishflow import schemas
 from dishflow.functions import json as J
-from dishflow.functions.time import micros_text
 from dishflow.operators.conform import conform_to_schema
 from dishflow.operators.ids import next_base, number_rows
 from dishflow.operators.incremental import INITIAL_TIME_CURSOR, id_batch, time_batch_with_stats

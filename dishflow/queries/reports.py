@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dishflow.plans import reports as R
 from dishflow.plans.feeds import page_completeness

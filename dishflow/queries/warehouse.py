@@ -8,7 +8,6 @@ from dishflow.plans import staging as S
 from dishflow.plans.model import Warehouse
 from dishflow.session import ensure_utc
 from dishflow.sources import SourceTables
-from dishflow import schemas
 
 
 def _src(spark: SparkSession, root: str) -> SourceTables:
