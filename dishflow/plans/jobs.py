@@ -283,8 +283,10 @@ class Jobs:
                        "courier_order_sum", "courier_tips_sum", "courier_reward_sum"]
 
     def refresh_settlement(self, replace: bool = False) -> None:
-        fresh = marts.settlement_report(self.store.read("dm_orders"), self.store.read("fct_product_sales"),
-                                        self.store.read("dm_restaurants"))
+        inputs = [self.store.read(t) for t in ("dm_orders", "fct_product_sales", "dm_restaurants")]
+        if any(df is None for df in inputs):
+            return
+        fresh = marts.settlement_report(*inputs)
         target = None if replace else self.store.read("dm_settlement_report")
         self._write("dm_settlement_report",
                     upsert_partial(target, fresh, self.SETTLEMENT_KEYS, self.SETTLEMENT_MEASURES))
@@ -292,7 +294,10 @@ class Jobs:
     def refresh_ledger(self, replace: bool = False) -> DataFrame:
         """Recompute the ledger, keep ids and first courier names, and report
         range violations instead of rejecting the refresh."""
-        fresh = marts.courier_ledger(self.store.read("fct_deliveries"), self.store.read("dm_couriers")).drop("id")
+        deliveries, couriers = self.store.read("fct_deliveries"), self.store.read("dm_couriers")
+        if deliveries is None or couriers is None:
+            return self.store.spark.createDataFrame([], "rule string, violations bigint")
+        fresh = marts.courier_ledger(deliveries, couriers).drop("id")
         target = None if replace else self.store.read("dm_courier_ledger")
         if target is None:
             ided = number_rows(fresh, self.LEDGER_KEYS, 1)

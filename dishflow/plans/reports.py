@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishflow.functions import json as J
@@ -190,3 +190,59 @@ def ledger_restated_months(src, cutoff: str) -> DataFrame:
                                    F.col("courier_reward_sum_a").alias("reward_a"),
                                    F.col("courier_reward_sum_b").alias("reward_b"),
                                    (~F.col("tier_a").eqNullSafe(F.col("tier_b"))).alias("tier_changed"))
+
+
+def _space_case_folded(col):
+    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def menu_price_drift(order_docs: DataFrame, restaurant_docs: DataFrame) -> DataFrame:
+    """Ordered items that differ from the restaurant menu in force when the
+    order was placed: dish missing from that menu, a name differing only by
+    case or spacing, another name, or another price.
+
+    The menu version in force is found with an as-of join done as an
+    equi-join: every restaurant version is spread over the calendar days it
+    was valid, orders join on (restaurant, day of placement), and the one
+    version whose validity interval holds the placement time is kept. The
+    fan-out is bounded by the versions valid on one day; no window runs over
+    a restaurant's orders, so the busiest restaurant is not one task.
+    """
+    versions = restaurant_docs.dropDuplicates(["_id", "update_ts"]).select(
+        F.col("_id").alias("restaurant_key"), F.col("update_ts").alias("valid_from"), "menu")
+    w = Window.partitionBy("restaurant_key").orderBy("valid_from")
+    versions = versions.withColumn("valid_to", F.lead("valid_from").over(w))
+    orders = latest_version(order_docs).select(
+        F.col("_id").alias("order_key"), F.col("restaurant.id").alias("restaurant_key"), "date", "order_items")
+    last_day = orders.agg(F.max(F.to_date("date"))).first()[0]
+    if last_day is None:
+        last_day = "1970-01-01"
+    end = F.coalesce(F.to_date("valid_to"), F.lit(str(last_day)).cast("date"))
+    days = versions.select("restaurant_key", "valid_from", "valid_to",
+                           F.explode(F.sequence(F.to_date("valid_from"), F.greatest(F.to_date("valid_from"), end)))
+                           .alias("day"))
+    placed = orders.select("order_key", "restaurant_key", "date", F.to_date("date").alias("day"))
+    in_force = (placed.join(days, ["restaurant_key", "day"])
+                      .where((F.col("valid_from") <= F.col("date"))
+                             & (F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to"))))
+                      .select("order_key", "restaurant_key", "valid_from"))
+    dishes = versions.select("restaurant_key", "valid_from", F.explode("menu").alias("d")).select(
+        "restaurant_key", "valid_from", F.col("d._id").alias("product_id"), F.col("d.name").alias("menu_name"),
+        F.col("d.price").alias("menu_price"))
+    items = W.order_items(orders.select(F.col("order_key").alias("_id"),
+                                        F.struct(F.col("restaurant_key").alias("id")).alias("restaurant"),
+                                        F.lit(None).cast("string").alias("final_status"),
+                                        F.lit(None).cast("timestamp_ntz").alias("update_ts"), "order_items"))
+    items = items.where(F.col("product_id").isNotNull()).join(in_force, ["order_key", "restaurant_key"])
+    matched = items.join(dishes, ["restaurant_key", "valid_from", "product_id"], "left")
+    on_menu = F.col("menu_name").isNotNull() | F.col("menu_price").isNotNull()
+    name_differs = on_menu & ~F.col("name").eqNullSafe(F.col("menu_name"))
+    folded_equal = _space_case_folded(F.col("name")).eqNullSafe(_space_case_folded(F.col("menu_name")))
+    out = matched.select(
+        "order_key", "pos", "restaurant_key", "product_id", F.col("name").alias("ordered_name"), "menu_name",
+        F.col("price").alias("ordered_price"), "menu_price", F.col("valid_from").alias("menu_version_ts"),
+        (~on_menu).alias("not_on_menu"), (name_differs & folded_equal).alias("name_case_or_space"),
+        (name_differs & ~folded_equal).alias("name_differs"),
+        (on_menu & ~F.col("price").eqNullSafe(F.col("menu_price"))).alias("price_differs"))
+    return out.where(F.col("not_on_menu") | F.col("name_case_or_space") | F.col("name_differs")
+                     | F.col("price_differs"))

@@ -71,3 +71,8 @@ def approx_delivery_sum_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def ledger_restated_months(spark: SparkSession, root: str,
                            cutoff: str = DEFAULT_RESTATEMENT_CUTOFF) -> DataFrame:
     return R.ledger_restated_months(_src(spark, root), cutoff)
+
+
+def menu_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return R.menu_price_drift(src.order_docs, src.restaurant_docs)
