@@ -65,6 +65,7 @@ class Jobs:
         self.batch_limit = batch_limit
         # Called between a table write and its cursor save (fault injection in tests).
         self.after_data = after_data or (lambda table: None)
+        self.changed_orders: DataFrame | None = None
 
     def _write(self, table: str, df: DataFrame) -> None:
         self.store.write(table, df)
@@ -222,6 +223,8 @@ class Jobs:
         rows = W.dm_orders(W.known_orders(batch, restaurants, users))
         self._write("dm_orders", upsert(target, rows, ["order_key"]))
         self.cursors.save("dds_dm_orders", str(top))
+        # Orders this step wrote: new or changed versions and released ones.
+        self.changed_orders = rows.select("order_key")
 
     def load_fct_product_sales(self) -> None:
         """Full recompute of sales, merged on (order, product); rows of orders

@@ -19,6 +19,8 @@ from dishflow.operators.ids import next_base, number_rows
 from dishflow.operators.merge import upsert
 from dishflow.operators.store import TableStore
 from dishflow.plans import marts
+from dishflow.plans import warehouse as W
+from dishflow.plans.documents import parse_staged
 from dishflow.plans.jobs import Jobs
 from dishflow.plans.staging import readable_objects
 from dishflow.sources import SourceTables
@@ -59,17 +61,24 @@ class StreamJobs:
         return new.subtract(old).unionByName(old.subtract(new))
 
     # ------------------------------------------------------------ staging streams
-    def stage_bonus_events(self) -> None:
+    def stage_bonus_events(self, after=None) -> None:
+        """Stage outbox rows and keep their product payments, flattened once,
+        in a table keyed by (event, position); ``after`` gets the orders named."""
         def on_batch(batch: DataFrame, epoch: int) -> None:
             rows = conform_to_schema(batch, schemas.BONUS_OUTBOX)
             self.store.write("bonussystem_events", upsert(self.store.read("bonussystem_events"), rows, ["id"]))
+            pays = W.bonus_payments(rows)
+            self.store.write("bonus_payments", upsert(self.store.read("bonus_payments"), pays, ["event_id", "pos"]))
+            if after:
+                after(pays.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("order_key")))
         self._run("bonus_outbox", on_batch)
 
     def _doc_batch(self, source: str, table: str, schema, seq: bool, after=None):
         def on_batch(batch: DataFrame, epoch: int) -> None:
             self.jobs.merge_documents(table, batch, schema, seq)
             if after:
-                after()
+                touched = batch.select(F.col("_id").alias("order_key")) if source == "order_docs" else None
+                after(touched)
         return on_batch
 
     def stage_order_docs(self, after=None) -> None:
@@ -117,46 +126,57 @@ class StreamJobs:
         self._run("events", on_batch)
 
     # ------------------------------------------------------------ warehouse after each micro-batch
-    def refresh_order_dims(self) -> None:
+    def refresh_order_dims(self, touched: DataFrame | None = None) -> None:
         self.jobs.load_dm_users()
         self.jobs.load_dm_restaurants()
         self.jobs.load_dm_timestamps()
+        self.jobs.changed_orders = None
         self.jobs.load_dm_orders()
 
-    def refresh_sales(self) -> None:
+    def _touched_orders(self, touched: DataFrame | None) -> DataFrame | None:
+        parts = [df for df in (touched, self.jobs.changed_orders) if df is not None]
+        if not parts:
+            return None
+        keys = parts[0]
+        for p in parts[1:]:
+            keys = keys.unionByName(p)
+        return keys.distinct()
+
+    def refresh_sales(self, touched: DataFrame | None = None) -> DataFrame | None:
+        """Dimensions, then sales of the orders this micro-batch touched (its
+        own orders, orders its payments name, orders newly released into the
+        order dimension), merged on (order, product). Returns those orders."""
         self.refresh_order_dims()
         self.jobs.load_dm_products()
-        self.jobs.load_fct_product_sales()
-
-    def refresh_settlement(self) -> None:
-        """Warehouse steps, then the settlement rows of every restaurant-day whose
-        orders or sales changed, recomputed whole and swapped in."""
-        before = {t: self._version(t) for t in ("dm_orders", "fct_product_sales")}
-        self.refresh_sales()
+        keys = self._touched_orders(touched)
+        staged, dm_orders = self.store.read("ordersystem_orders"), self.store.read("dm_orders")
+        products, pays = self.store.read("dm_products"), self.store.read("bonus_payments")
+        if keys is None or staged is None or dm_orders is None or products is None or pays is None:
+            return keys
+        staged = staged.join(keys.select(F.col("order_key").alias("object_id")), "object_id", "left_semi")
+        orders = parse_staged(staged, schemas.ORDER_DOCS)
+        orders = orders.join(dm_orders.select(F.col("order_key").alias("_id")), "_id", "left_semi")
+        pays = pays.join(keys.select(F.col("order_key").alias("order_id")), "order_id", "left_semi")
+        sales = W.fct_product_sales(orders, products, pays)
+        self.store.write("fct_product_sales",
+                         upsert(self.store.read("fct_product_sales"), sales, ["order_key", "product_key"]))
+        return keys
+
+    def refresh_settlement(self, touched: DataFrame | None = None) -> None:
+        """Sales of touched orders, then every restaurant-day holding one of them
+        recomputed whole and swapped in."""
+        keys = self.refresh_sales(touched)
         orders, sales = self.store.read("dm_orders"), self.store.read("fct_product_sales")
-        if orders is None or sales is None:
-            return
-        day = lambda df: df.select("restaurant_key", F.to_date("ts").alias("settlement_date"))
-        touched = []
-        changed_orders = self._changed("dm_orders", before["dm_orders"])
-        if changed_orders is not None:
-            touched.append(day(changed_orders))
-        changed_sales = self._changed("fct_product_sales", before["fct_product_sales"])
-        if changed_sales is not None:
-            touched.append(day(orders.join(changed_sales.select("order_key").distinct(), "order_key")))
-        if not touched:
+        if keys is None or orders is None or sales is None:
             return
-        keys = touched[0]
-        for t in touched[1:]:
-            keys = keys.unionByName(t)
-        keys = keys.distinct()
-        in_scope = orders.join(keys,
-                               (orders.restaurant_key == keys.restaurant_key)
-                               & (F.to_date(orders.ts) == keys.settlement_date), "left_semi")
+        days = (orders.join(keys, "order_key", "left_semi")
+                      .select("restaurant_key", F.to_date("ts").alias("settlement_date")).distinct())
+        in_scope = orders.join(days, (orders.restaurant_key == days.restaurant_key)
+                               & (F.to_date(orders.ts) == days.settlement_date), "left_semi")
         fresh = marts.settlement_report(in_scope, sales, self.store.read("dm_restaurants"))
-        self._swap("dm_settlement_report", fresh, keys, Jobs.SETTLEMENT_KEYS, ["restaurant_name"])
+        self._swap("dm_settlement_report", fresh, days, Jobs.SETTLEMENT_KEYS, ["restaurant_name"])
 
-    def refresh_ledger(self) -> None:
+    def refresh_ledger(self, touched: DataFrame | None = None) -> None:
         """Delivery warehouse steps, then every courier-month whose deliveries
         changed recomputed whole, since one late rating can move the month's tier."""
         before = self._version("fct_deliveries")

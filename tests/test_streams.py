@@ -54,3 +54,18 @@ def test_stream_upsert_events_equals_batch(spark, sf0001):
     s.upsert_events()
     cols = ["user_id", "event_id", "ts", "event_type", "value", "props"]
     assert _rows(s.store.read("events_latest"), cols) == _rows(upsert_latest(spark, sf0001), cols)
+
+
+def test_stream_sales_and_settlement_equal_batch(spark, sf0001):
+    names = ["order_docs", "user_docs", "restaurant_docs", "bonus_outbox"]
+    root = _split_copy(spark, sf0001, names, parts=2)
+    s = StreamJobs(spark, root, tempfile.mkdtemp(prefix="dishflow-stream-run-"), max_files_per_trigger=1)
+    s.stage_bonus_events(after=s.refresh_settlement)
+    s.stage_order_docs(after=s.refresh_settlement)
+    s.stage_restaurant_docs(after=s.refresh_settlement)
+    s.stage_user_docs(after=s.refresh_settlement)
+    wh = Warehouse(SourceTables(spark, sf0001))
+    sale_cols = ["order_key", "product_key", "count", "price", "total_sum", "bonus_payment", "bonus_grant"]
+    assert _rows(s.store.read("fct_product_sales"), sale_cols) == _rows(wh.fct_product_sales, sale_cols)
+    mart_cols = [c for c in wh.settlement_report.columns if c != "restaurant_id"]
+    assert _rows(s.store.read("dm_settlement_report"), mart_cols) == _rows(wh.settlement_report, mart_cols)
