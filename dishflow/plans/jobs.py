@@ -66,6 +66,7 @@ class Jobs:
         # Called between a table write and its cursor save (fault injection in tests).
         self.after_data = after_data or (lambda table: None)
         self.changed_orders: DataFrame | None = None
+        self.changed_deliveries: DataFrame | None = None
 
     def _write(self, table: str, df: DataFrame) -> None:
         self.store.write(table, df)
@@ -252,16 +253,27 @@ class Jobs:
         batch = W.dm_couriers(self.src.courier_feed)
         self._write("dm_couriers", upsert_with_ids(self.store.read("dm_couriers"), batch, ["courier_id"]))
 
-    def load_deliveries(self) -> None:
+    def load_deliveries(self, touched: DataFrame | None = None) -> None:
+        """Resolve staged deliveries and merge them into the delivery dimension
+        and fact. With ``touched`` (delivery keys) only those, plus deliveries
+        still missing from the fact, are resolved again; otherwise all are.
+        ``changed_deliveries`` keeps (delivery_key, courier_key, ts) of the rows
+        written and of the rows they replaced."""
         staged = self.store.read("deliverysystem_deliveries")
         couriers, orders = self.store.read("dm_couriers"), self.store.read("dm_orders")
         stamps = self.store.read("dm_timestamps")
+        self.changed_deliveries = None
         if staged is None or couriers is None or orders is None or stamps is None:
             return
-        typed = W.delivery_objects(staged.select("fetched_at", F.lit(0).alias("page_offset"),
+        old_dm, old_fct = self.store.read("dm_deliveries"), self.store.read("fct_deliveries")
+        chosen = staged
+        if touched is not None and old_fct is not None:
+            keys = touched.select(F.col("delivery_key").alias("object_id"))
+            pending = staged.join(old_fct.select(F.col("delivery_key").alias("object_id")), "object_id", "left_anti")
+            chosen = staged.join(keys, "object_id", "left_semi").unionByName(pending).distinct()
+        typed = W.delivery_objects(chosen.select("fetched_at", F.lit(0).alias("page_offset"),
                                                  F.col("object_value").alias("body")))
         resolved = W.resolved_deliveries(typed, couriers, orders, stamps)
-        old_dm, old_fct = self.store.read("dm_deliveries"), self.store.read("fct_deliveries")
         target = None
         if old_dm is not None and old_fct is not None:
             target = old_dm.join(old_fct.select("delivery_key", "rate", "sum", "tip_sum"), "delivery_key")
@@ -271,6 +283,12 @@ class Jobs:
         resolved_rows = self.store.read("deliveries_resolved")
         self._write("dm_deliveries", W.dm_deliveries(resolved_rows))
         self._write("fct_deliveries", W.fct_deliveries(resolved_rows))
+        written = resolved_rows.join(resolved.select("delivery_key"), "delivery_key", "left_semi")
+        changed = written.select("delivery_key", "courier_key", "ts")
+        if old_fct is not None:
+            replaced = old_fct.join(resolved.select("delivery_key"), "delivery_key", "left_semi")
+            changed = changed.unionByName(replaced.select("delivery_key", "courier_key", "ts"))
+        self.changed_deliveries = changed
         self.cursors.save("dds_deliveries", str(staged.agg(F.max("id")).first()[0]))
 
     def run_delivery_warehouse(self) -> None:

@@ -49,17 +49,6 @@ class StreamJobs:
         vs = self.store.versions(table)
         return vs[-1] if vs else None
 
-    def _changed(self, table: str, before: int | None) -> DataFrame | None:
-        """Rows added, changed or removed in ``table`` since version ``before``."""
-        now = self._version(table)
-        if now is None or now == before:
-            return None
-        new = self.store.read(table, now)
-        if before is None:
-            return new
-        old = self.store.read(table, before).select(*new.columns)
-        return new.subtract(old).unionByName(old.subtract(new))
-
     # ------------------------------------------------------------ staging streams
     def stage_bonus_events(self, after=None) -> None:
         """Stage outbox rows and keep their product payments, flattened once,
@@ -101,7 +90,7 @@ class StreamJobs:
                 self.store.write("deliveries_quarantine", bad if old is None else old.unionByName(bad).distinct())
             self.jobs.merge_api_objects("deliverysystem_deliveries", batch, "delivery_id")
             if after:
-                after()
+                after(readable_objects(batch, "delivery_id").select(F.col("object_id").alias("delivery_key")))
         self._run("delivery_feed", on_batch)
 
     def stage_courier_feed(self, after=None) -> None:
@@ -112,7 +101,7 @@ class StreamJobs:
             self.store.write("courier_responses", batch if old is None else old.unionByName(batch).distinct())
             self.jobs.merge_api_objects("deliverysystem_couriers", batch, "_id")
             if after:
-                after()
+                after(None)
         self._run("courier_feed", on_batch)
 
     def upsert_events(self) -> None:
@@ -177,17 +166,17 @@ class StreamJobs:
         self._swap("dm_settlement_report", fresh, days, Jobs.SETTLEMENT_KEYS, ["restaurant_name"])
 
     def refresh_ledger(self, touched: DataFrame | None = None) -> None:
-        """Delivery warehouse steps, then every courier-month whose deliveries
-        changed recomputed whole, since one late rating can move the month's tier."""
-        before = self._version("fct_deliveries")
+        """Order and courier dimensions, the deliveries this micro-batch touched
+        (plus held-back ones), then every courier-month they were in before or
+        after recomputed whole, since one late rating can move the month's tier."""
         responses = self.store.read("courier_responses")
         if responses is None:
             return
         self.refresh_order_dims()
         self.jobs.src = _WithCouriers(self.sources, responses)
         self.jobs.load_dm_couriers()
-        self.jobs.load_deliveries()
-        changed = self._changed("fct_deliveries", before)
+        self.jobs.load_deliveries(touched)
+        changed = self.jobs.changed_deliveries
         if changed is None:
             return
         keys = changed.select("courier_key", F.year("ts").alias("settlement_year"),

@@ -69,3 +69,14 @@ def test_stream_sales_and_settlement_equal_batch(spark, sf0001):
     assert _rows(s.store.read("fct_product_sales"), sale_cols) == _rows(wh.fct_product_sales, sale_cols)
     mart_cols = [c for c in wh.settlement_report.columns if c != "restaurant_id"]
     assert _rows(s.store.read("dm_settlement_report"), mart_cols) == _rows(wh.settlement_report, mart_cols)
+
+
+def test_stream_ledger_equals_batch(spark, sf0001):
+    from dishflow.queries.streams import stream_courier_ledger
+    names = ["order_docs", "user_docs", "restaurant_docs", "courier_feed", "delivery_feed"]
+    root = _split_copy(spark, sf0001, names, parts=2)
+    got = stream_courier_ledger(spark, root)
+    want = Warehouse(SourceTables(spark, sf0001)).courier_ledger
+    cols = [c for c in want.columns if c != "id"]
+    assert _rows(got, cols) == _rows(want, cols)
+    assert got.select("id").distinct().count() == got.count()
