@@ -7,7 +7,7 @@ are never requested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGE_SIZE = 50
@@ -17,15 +17,19 @@ def read_pages(feed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """(fetched_at, page_offset) of the pages a sequential reader gets before
     the first empty page of each response.
 
-    The window runs over distinct pages (a fiftieth of the rows), partitioned
-    by response.
+    A reader asks for offsets 0, page_size, 2 * page_size, ... The first
+    offset it finds empty is the least of 0 and every present offset plus one
+    page that is itself absent; pages below it are read. Computed with an
+    anti join and a partial aggregate, so no response is gathered in one task.
     """
-    pages = feed.select("fetched_at", "page_offset").distinct()
-    w = Window.partitionBy("fetched_at").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, 0)
-    expected = (F.row_number().over(Window.partitionBy("fetched_at").orderBy("page_offset")) - 1) * page_size
-    ok = (F.col("page_offset") == expected).cast("int")
-    return (pages.withColumn("__ok", ok).withColumn("__all_ok", F.min("__ok").over(w))
-                 .where(F.col("__all_ok") == 1).select("fetched_at", "page_offset"))
+    aligned = (feed.select("fetched_at", "page_offset").distinct()
+                   .where(F.pmod(F.col("page_offset"), F.lit(page_size)) == 0))
+    candidates = aligned.select("fetched_at", (F.col("page_offset") + page_size).alias("page_offset")).unionByName(
+        feed.select("fetched_at").distinct().withColumn("page_offset", F.lit(0)))
+    empty = candidates.join(aligned, ["fetched_at", "page_offset"], "left_anti")
+    first_empty = empty.groupBy("fetched_at").agg(F.min("page_offset").alias("__first_empty"))
+    return (aligned.join(first_empty, "fetched_at")
+                   .where(F.col("page_offset") < F.col("__first_empty")).select("fetched_at", "page_offset"))
 
 
 def page_completeness(feed: DataFrame, name: str, page_size: int = PAGE_SIZE) -> DataFrame:

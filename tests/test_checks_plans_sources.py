@@ -95,3 +95,12 @@ def test_paged_api_fails_on_request_error(spark):
     df = read_paged_api(spark, "http://example.invalid/couriers", fetch=_failing, streams=2)
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_reader_stops_at_the_first_empty_page(spark):
+    from dishflow.plans.feeds import read_pages
+    # Page offsets below are made up for the test: one gap at 100, one misaligned page.
+    t1, t2 = datetime(2025, 1, 6), datetime(2025, 1, 13)
+    rows = [(t1, o, "{}") for o in (0, 50, 150, 200)] + [(t2, o, "{}") for o in (0, 25, 50)] + [(datetime(2025, 1, 20), 50, "{}")]
+    got = sorted((r.fetched_at, r.page_offset) for r in read_pages(spark.createDataFrame(rows, schemas.API_FEED)).collect())
+    assert got == [(t1, 0), (t1, 50), (t2, 0), (t2, 50)]
