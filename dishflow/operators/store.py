@@ -11,8 +11,10 @@ FileSystem API, so the same code runs on local disk, HDFS or object stores.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dishflow import schemas
@@ -53,11 +55,13 @@ class TableStore:
         return bool(self.versions(name))
 
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
-        """The latest complete version (or a given one); None when absent."""
+        """The latest complete version (or a given one); None when absent.
+        A table kept per partition is read as the union of its partitions."""
         if version is None:
             vs = self.versions(name)
             if not vs:
-                return None
+                parts = PartitionedTableStore(self)
+                return parts.read(name) if parts.exists(name) else None
             version = vs[-1]
         return self.spark.read.parquet(self.path(name, version))
 
@@ -78,6 +82,73 @@ class TableStore:
         return version
 
 
+class PartitionedTableStore:
+    """Tables kept as one versioned folder per partition value:
+    ``<name>/<column>=<value>/v00000001, ...``. A merge rewrites only the
+    partitions its batch touches; readers take the latest complete version of
+    every partition. The partition column stays inside the data files."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def _parts(self, name: str) -> dict[str, tuple[str, int]]:
+        fs, base = self.store._fs(f"{self.store.root}/{name}")
+        out: dict[str, tuple[str, int]] = {}
+        if not fs.exists(base):
+            return out
+        for status in fs.listStatus(base):
+            part = status.getPath().getName()
+            if "=" not in part:
+                continue
+            best = 0
+            for v in fs.listStatus(status.getPath()):
+                m = _VERSION.match(v.getPath().getName())
+                if m and fs.exists(self.store._Path(v.getPath(), "_SUCCESS")):
+                    best = max(best, int(m.group(1)))
+            if best:
+                out[part.split("=", 1)[1]] = (f"{self.store.root}/{name}/{part}", best)
+        return out
+
+    def exists(self, name: str) -> bool:
+        return bool(self._parts(name))
+
+    def read(self, name: str, values: list[str] | None = None) -> DataFrame | None:
+        """The latest complete version of every partition (or of ``values`` only)."""
+        parts = self._parts(name)
+        paths = [f"{path}/v{version:08d}" for value, (path, version) in sorted(parts.items())
+                 if values is None or value in values]
+        if not paths:
+            return None
+        df = self.store.spark.read.parquet(*paths)
+        return df.drop(*[c for c in df.columns if c.startswith("__")])
+
+    def read_with_partition(self, name: str, values: list[str]) -> DataFrame | None:
+        """Like ``read`` for ``values``, keeping the partition column."""
+        parts = self._parts(name)
+        paths = [f"{path}/v{version:08d}" for value, (path, version) in sorted(parts.items()) if value in values]
+        return self.store.spark.read.parquet(*paths) if paths else None
+
+    def write(self, name: str, df: DataFrame, column: str, values: list[str]) -> None:
+        """Write ``df`` (holding only partitions ``values``) as the next version of
+        each of those partitions; a partition left without rows gets an empty
+        version."""
+        parts = self._parts(name)
+        fs, _ = self.store._fs(self.store.root)
+        stage = f"{self.store.root}/{name}/_stage-{uuid.uuid4().hex[:12]}"
+        df.withColumn("__part", F.col(column).cast("string")).write.partitionBy("__part").parquet(stage)
+        for value in values:
+            version = parts.get(value, (None, 0))[1] + 1
+            target = f"{self.store.root}/{name}/{column}={value}/v{version:08d}"
+            source = self.store._Path(f"{stage}/__part={value}")
+            fs.mkdirs(self.store._Path(f"{self.store.root}/{name}/{column}={value}"))
+            if fs.exists(source):
+                fs.rename(source, self.store._Path(target))
+            else:
+                df.limit(0).write.parquet(target)
+            fs.create(self.store._Path(target, "_SUCCESS")).close()
+        fs.delete(self.store._Path(stage), True)
+
+
 class CursorStore:
     """One high-water mark per workflow, kept in a small state table.
 

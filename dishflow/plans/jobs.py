@@ -20,7 +20,7 @@ from dishflow.operators.ids import next_base, number_rows
 from dishflow.operators.incremental import INITIAL_TIME_CURSOR, id_batch, time_batch_with_stats
 from dishflow.operators.latest import latest_version
 from dishflow.operators.merge import upsert, upsert_partial, upsert_with_ids
-from dishflow.operators.store import CursorStore, TableStore
+from dishflow.operators.store import CursorStore, PartitionedTableStore, TableStore
 from dishflow.plans import marts, warehouse as W
 from dishflow.plans.checks import ledger_range_violations
 from dishflow.plans.documents import merge_versions, parse_staged
@@ -72,6 +72,19 @@ class Jobs:
         self.store.write(table, df)
         self.after_data(table)
 
+    def _upsert_by_month(self, table: str, rows: DataFrame, keys: list[str], ts_col: str = "ts") -> None:
+        """Merge ``rows`` into a table kept per calendar month of ``ts_col``,
+        rewriting only the months the rows fall in (a key never changes month)."""
+        month = F.coalesce(F.date_format(ts_col, "yyyy-MM"), F.lit("0000-00"))
+        rows = rows.withColumn("__month", month)
+        values = [r[0] for r in rows.select("__month").distinct().collect()]
+        if not values:
+            return
+        parts = PartitionedTableStore(self.store)
+        target = parts.read_with_partition(table, values)
+        parts.write(table, upsert(target, rows, keys), "__month", values)
+        self.after_data(table)
+
     # ------------------------------------------------------------ staging
     def stage_by_id(self, workflow: str, table: str, source: DataFrame, schema) -> list[tuple[int, int, int]]:
         """Copy rows past the id cursor in capped batches until none remain.
@@ -192,7 +205,7 @@ class Jobs:
         top = batch.agg(F.max("load_seq")).first()[0]
         if top is None:
             return
-        self._write("dm_timestamps", upsert(self.store.read("dm_timestamps"), W.dm_timestamps(batch), ["order_key"]))
+        self._upsert_by_month("dm_timestamps", W.dm_timestamps(batch), ["order_key"])
         self.cursors.save("dds_dm_timestamps", str(top))
 
     def load_dm_products(self) -> None:
@@ -222,7 +235,7 @@ class Jobs:
                            .where((F.col("load_seq") > cursor) | F.col("__present").isNull()).drop("__present"))
         top = orders.agg(F.max("load_seq")).first()[0]
         rows = W.dm_orders(W.known_orders(batch, restaurants, users))
-        self._write("dm_orders", upsert(target, rows, ["order_key"]))
+        self._upsert_by_month("dm_orders", rows, ["order_key"])
         self.cursors.save("dds_dm_orders", str(top))
         # Orders this step wrote: new or changed versions and released ones.
         self.changed_orders = rows.select("order_key")

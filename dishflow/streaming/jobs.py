@@ -45,10 +45,6 @@ class StreamJobs:
         stream = read_stream(self.spark, self.root, source, self.max_files)
         run_available(stream, on_batch, f"{self.run_dir}/checkpoints/{name or source}")
 
-    def _version(self, table: str) -> int | None:
-        vs = self.store.versions(table)
-        return vs[-1] if vs else None
-
     # ------------------------------------------------------------ staging streams
     def stage_bonus_events(self, after=None) -> None:
         """Stage outbox rows and keep their product payments, flattened once,
