@@ -40,14 +40,17 @@ def _stage_id_table(spark, root, index):
 
 
 def stage_bonus_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Stage loyalty tiers past the id cursor; returns the staged table."""
     return _stage_id_table(spark, root, 0)
 
 
 def stage_bonus_users(spark: SparkSession, root: str) -> DataFrame:
+    """Stage loyalty accounts past the id cursor; returns the staged table."""
     return _stage_id_table(spark, root, 1)
 
 
 def stage_bonus_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every outbox event past the id cursor; returns the staged table."""
     return _stage_id_table(spark, root, 2)
 
 
@@ -58,16 +61,19 @@ def _stage_doc_table(spark, root, wf, table, source, schema, seq):
 
 
 def stage_restaurant_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Stage restaurant documents as canonical JSON past the time cursor."""
     return _stage_doc_table(spark, root, "stg_restaurants", "ordersystem_restaurants", "restaurant_docs",
                             schemas.RESTAURANT_DOCS, True).drop("load_seq")
 
 
 def stage_user_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Stage user documents as canonical JSON past the time cursor."""
     return _stage_doc_table(spark, root, "stg_users", "ordersystem_users", "user_docs", schemas.USER_DOCS,
                             True).drop("load_seq")
 
 
 def stage_order_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Stage order documents with stable ids and load sequences past the time cursor."""
     return _stage_doc_table(spark, root, "stg_orders", "ordersystem_orders", "order_docs", schemas.ORDER_DOCS, True)
 
 
@@ -78,15 +84,18 @@ def _stage_api_table(spark, root, table, source, field):
 
 
 def stage_couriers(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the latest courier body per id from the pages read."""
     return _stage_api_table(spark, root, "deliverysystem_couriers", "courier_feed", "_id")
 
 
 def stage_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the latest delivery body per id from the pages read."""
     return _stage_api_table(spark, root, "deliverysystem_deliveries", "delivery_feed", "delivery_id")
 
 
 # ------------------------------------------------------------------ runs
 def bonus_staging_run(spark: SparkSession, root: str) -> DataFrame:
+    """Loyalty staging run from empty state: rows and cursor per staged table."""
     jobs = _jobs(spark, root, "bonus-staging")
     jobs.run_bonus_staging()
     rows = []
@@ -97,6 +106,7 @@ def bonus_staging_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_staging_run(spark: SparkSession, root: str) -> DataFrame:
+    """Document staging run from empty state: rows and (time, key) cursor per table."""
     jobs = _jobs(spark, root, "order-staging")
     jobs.run_order_staging()
     rows = []
@@ -109,6 +119,7 @@ def order_staging_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_api_staging_run(spark: SparkSession, root: str) -> DataFrame:
+    """Courier-service staging run: objects and pages read per feed."""
     jobs = _jobs(spark, root, "api-staging")
     pages = jobs.run_api_staging()
     rows = []
@@ -130,11 +141,13 @@ DELIVERY_TABLES = ("dm_couriers", "dm_deliveries", "fct_deliveries")
 
 
 def order_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Staging and the order warehouse run: rows per warehouse table."""
     jobs = _warehouse_jobs(spark, root, "order-warehouse")
     return _summary(spark, [(t, jobs.store.read(t).count()) for t in ORDER_TABLES], "table_name string, rows bigint")
 
 
 def delivery_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Staging, the order run and the delivery warehouse run: rows per table."""
     jobs = _warehouse_jobs(spark, root, "delivery-warehouse")
     jobs.run_api_staging()
     jobs.run_delivery_warehouse()
@@ -143,6 +156,7 @@ def delivery_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marts_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Everything from empty state, then both marts: rows, totals and rewards."""
     jobs = _warehouse_jobs(spark, root, "marts")
     jobs.run_api_staging()
     jobs.run_delivery_warehouse()
@@ -155,6 +169,7 @@ def marts_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_cursors(spark: SparkSession, root: str) -> DataFrame:
+    """Cursor state after staging every source completely."""
     jobs = _jobs(spark, root, "cursors")
     jobs.run_bonus_staging()
     jobs.run_order_staging()
@@ -179,6 +194,7 @@ def refresh_and_merge(spark: SparkSession, root: str, cutoff: str = "2025-04-01
 
 # ------------------------------------------------------------------ increments and drains
 def increment_by_id(spark: SparkSession, root: str, cursor: int = -1, limit: int = 1000) -> DataFrame:
+    """The next capped batch of outbox rows past an id cursor, with the new cursor."""
     src = _src(spark, root)
     store = TableStore(spark, new_run_dir(spark, "increment-id"))
     batch, top = I.id_batch(src.bonus_outbox, cursor, limit)
@@ -191,6 +207,7 @@ def increment_by_id(spark: SparkSession, root: str, cursor: int = -1, limit: int
 
 def increment_by_time(spark: SparkSession, root: str, cursor_ts: str = "2025-03-01 00:00:00",
                       cursor_key: str = "", limit: int = 10000) -> DataFrame:
+    """The next capped batch of document versions past a (time, key) cursor."""
     src = _src(spark, root)
     store = TableStore(spark, new_run_dir(spark, "increment-time"))
     batch, top = I.time_batch(src.order_docs, cursor_ts, cursor_key, limit)
@@ -205,6 +222,7 @@ def increment_by_time(spark: SparkSession, root: str, cursor_ts: str = "2025-03-
 
 
 def drain_outbox_in_batches(spark: SparkSession, root: str, limit: int = 100_000) -> DataFrame:
+    """Outbox staged in capped id batches until empty: one row per batch."""
     jobs = _jobs(spark, root, "drain-outbox", batch_limit=limit)
     batches = jobs.stage_by_id("stg_bonus_events", "bonussystem_events", jobs.src.bonus_outbox, schemas.BONUS_OUTBOX)
     rows = [(i + 1, n, first, last) for i, (n, first, last) in enumerate(batches)]
@@ -212,6 +230,7 @@ def drain_outbox_in_batches(spark: SparkSession, root: str, limit: int = 100_000
 
 
 def drain_order_docs_in_batches(spark: SparkSession, root: str, limit: int = 10_000) -> DataFrame:
+    """Order documents staged in capped (time, key) batches until empty."""
     jobs = _jobs(spark, root, "drain-orders", batch_limit=limit)
     batches = jobs.stage_documents("stg_orders", "ordersystem_orders", jobs.src.order_docs, schemas.ORDER_DOCS, True)
     rows = [(i + 1, n, first[0], first[1], last[0], last[1]) for i, (n, first, last) in enumerate(batches)]

@@ -15,64 +15,79 @@ DEFAULT_RESTATEMENT_CUTOFF = "2025-04-07 00:00:00"
 
 
 def closed_orders_without_bonus(spark: SparkSession, root: str) -> DataFrame:
+    """Closed orders missing from the settlement because no payment matched."""
     return R.closed_orders_without_bonus(_wh(spark, root))
 
 
 def closed_orders_without_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Closed orders that no valid delivery names."""
     return R.closed_orders_without_delivery(_wh(spark, root))
 
 
 def deliveries_of_cancelled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery facts of orders whose latest status is cancelled."""
     return R.deliveries_of_cancelled_orders(_wh(spark, root))
 
 
 def product_price_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Products seen with several names, prices or restaurants, and the price chosen."""
     return R.product_price_variants(_wh(spark, root))
 
 
 def duplicate_bonus_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Orders named by several bonus transactions, and which one the sales keep."""
     return R.duplicate_bonus_transactions(_src(spark, root).bonus_outbox)
 
 
 def courier_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Couriers whose name changed between responses."""
     return R.courier_renames(_src(spark, root).courier_feed)
 
 
 def timestamp_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds in which several orders were placed."""
     return R.timestamp_collisions(_src(spark, root).order_docs)
 
 
 def weekly_delivery_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each weekly response against the deliveries of its requested week."""
     return R.weekly_delivery_windows(_src(spark, root).delivery_feed)
 
 
 def delivery_window_fetch(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Deliveries a weekly run on ``run_date`` requests."""
     return R.delivery_window_fetch(_src(spark, root).delivery_feed, run_date)
 
 
 def feed_page_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each API response was read completely, page by page."""
     src = _src(spark, root)
     return page_completeness(src.courier_feed, "couriers").unionByName(
         page_completeness(src.delivery_feed, "deliveries"))
 
 
 def late_order_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose final status came a day or more after placement."""
     return R.late_order_restatements(_src(spark, root).order_docs)
 
 
 def approx_distinct_users_restaurant_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per restaurant and month of closed orders."""
     return R.approx_distinct_users(_wh(spark, root))
 
 
 def approx_delivery_sum_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery sums per courier and month."""
     return R.approx_delivery_sum_quantiles(_wh(spark, root))
 
 
 def ledger_restated_months(spark: SparkSession, root: str,
                            cutoff: str = DEFAULT_RESTATEMENT_CUTOFF) -> DataFrame:
+    """Courier-months whose pay changes once later responses are included."""
     return R.ledger_restated_months(_src(spark, root), cutoff)
 
 
 def menu_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered items differing from the restaurant menu in force at placement."""
     src = _src(spark, root)
     return R.menu_price_drift(src.order_docs, src.restaurant_docs)
