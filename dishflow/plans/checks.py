@@ -61,7 +61,8 @@ def quarantine_delivery_feed(delivery_feed: DataFrame) -> DataFrame:
 def conform_deliveries(delivery_feed: DataFrame) -> DataFrame:
     """Every delivery response row cast to the declared delivery schema."""
     typed = W.delivery_objects(delivery_feed)
-    return typed.select("fetched_at", "body", *schemas.DELIVERY_FIELDS, "is_valid")
+    return typed.select("fetched_at", "body", "delivery_id", "order_id", "courier_id", "address", "order_ts",
+                        "rate", "sum", "tip_sum", "is_valid")
 
 
 # ------------------------------------------------------------------ couriers
