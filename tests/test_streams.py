@@ -80,3 +80,27 @@ def test_stream_ledger_equals_batch(spark, sf0001):
     cols = [c for c in want.columns if c != "id"]
     assert _rows(got, cols) == _rows(want, cols)
     assert got.select("id").distinct().count() == got.count()
+
+
+def test_ledger_stream_resumes_from_its_checkpoint(spark, sf0001):
+    names = ["order_docs", "user_docs", "restaurant_docs", "courier_feed", "delivery_feed"]
+    root = _split_copy(spark, sf0001, names, parts=2)
+    files = sorted(Path(f"{root}/delivery_feed.parquet").glob("*.parquet"))
+    held = files[-1].rename(files[-1].with_suffix(".hold"))
+    run_dir = tempfile.mkdtemp(prefix="dishflow-stream-run-")
+
+    def run():
+        s = StreamJobs(spark, root, run_dir)
+        s.stage_restaurant_docs(after=s.refresh_order_dims)
+        s.stage_user_docs(after=s.refresh_order_dims)
+        s.stage_order_docs(after=lambda touched: s.refresh_ledger(None))
+        s.stage_courier_feed(after=s.refresh_ledger)
+        s.stage_deliveries(after=s.refresh_ledger)
+        return s
+
+    run()
+    held.rename(held.with_suffix(".parquet"))
+    s = run()
+    want = Warehouse(SourceTables(spark, sf0001)).courier_ledger
+    cols = [c for c in want.columns if c != "id"]
+    assert _rows(s.store.read("dm_courier_ledger"), cols) == _rows(want, cols)
