@@ -45,32 +45,48 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
-def word_spans(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; no word crosses a row start."""
-    inside = (data != 32) & ((data < 9) | (data > 13))
-    before = np.empty_like(inside)
-    before[:1] = False
-    before[1:] = inside[:-1]
-    cut = row_starts[(row_starts > 0) & (row_starts < len(data))]
-    before[cut] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.empty_like(inside)
-    after[-1:] = False
-    after[:-1] = inside[1:]
-    after[cut - 1] = False
-    return starts, np.flatnonzero(inside & ~after) + 1
-
-
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte ranges of ``data``."""
-    size = max(CHUNK_BYTES * 2, 1 << int(len(data)).bit_length())
-    up, down = _powers(size)
-    running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=running[1:])
-    return mix64((running[ends] - running[starts]) * down[starts])
-
-
-def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def kinds_of(*groups: bytes | range) -> np.ndarray:
+    """Lookup table from byte to the number (from 1) of the group that holds it, else 0."""
+    table = np.zeros(256, np.uint8)
+    for number, group in enumerate(groups, 1):
+        table[list(group)] = number
+    return table
+
+
+WORDS = kinds_of(bytes(b for b in range(256) if b not in b" \t\n\x0b\x0c\r"))
+
+
+def word_spans(data: np.ndarray, row_starts: np.ndarray, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every longest run of bytes of one kind; kind 0
+    separates, and no run crosses a row start."""
+    kind = kinds[data]
+    change = np.ones(len(data) + 1, bool)
+    np.not_equal(kind[1:], kind[:-1], out=change[1:-1])
+    change[row_starts] = True
+    edges = np.flatnonzero(change)
+    inside = kind[edges[:-1]] > 0
+    return edges[:-1][inside], edges[1:][inside]
+
+
+class SpanHasher:
+    """64-bit hashes of any byte ranges of one text buffer."""
+
+    def __init__(self, data: np.ndarray):
+        self.up, self.down = _powers(max(CHUNK_BYTES * 2, 1 << int(len(data)).bit_length()))
+        self.running = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)], out=self.running[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix64((self.running[ends] - self.running[starts]) * self.down[starts])
+
+
+def folded(data: np.ndarray) -> np.ndarray:
+    """The letters A to Z in lower case, other bytes as they are."""
+    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+
+
+def hashed_words(column: pa.Array, lower: bool = False,
+                 kinds: np.ndarray = WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each chunk of rows: its first row, the hashes of its words in order and,
     per row, the offset of its first word (with the end appended).
 
@@ -79,11 +95,10 @@ def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, n
     data, bounds = text_bytes(column)
     for first, last in chunks(bounds):
         piece = data[bounds[first]: bounds[last]]
-        if lower:
-            piece = np.where((piece >= 65) & (piece <= 90), piece + np.uint8(32), piece)
+        piece = folded(piece) if lower else piece
         rows = bounds[first: last + 1] - bounds[first]
-        starts, ends = word_spans(piece, rows)
-        yield first, span_hashes(piece, starts, ends), np.searchsorted(starts, rows)
+        starts, ends = word_spans(piece, rows, kinds)
+        yield first, SpanHasher(piece)(starts, ends), np.searchsorted(starts, rows)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
