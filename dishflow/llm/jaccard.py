@@ -31,8 +31,9 @@ from dishflow.llm.written import written
 # differ for less than two pairs in a million.
 PUBLISHED = 48
 FILTER_BITS = 1024
-# Members of one bucket that every later member is compared with.
-PIVOTS = 16
+# The first members of a bucket are all compared with each other, later ones with the
+# first few of them.
+MEMBERS, PIVOTS = 128, 2
 
 
 @lru_cache(maxsize=256)
@@ -96,33 +97,36 @@ def _signatures(width: int, percent: int):
     return run
 
 
-def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a sorted (key, id) stream: every member of a key with the key's
-    first ``PIVOTS`` members. The open key's first members carry over to the next batch."""
-    held_key, held = None, np.zeros(0, np.int64)
-    seen = 0
-    for batch in batches:
-        key, member = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        if not len(key):
-            continue
-        if held_key is not None and key[0] == held_key:
-            past, n_before = held, len(held)
-        else:
-            past, n_before, seen = np.zeros(0, np.int64), 0, 0
-        key = np.concatenate([np.full(n_before, key[0]), key])
-        member = np.concatenate([past, member])
-        start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        run = np.repeat(start, np.diff(np.r_[start, len(key)]))
-        place = np.arange(len(key)) - run
-        new = np.arange(len(key)) >= n_before
-        for pivot in range(PIVOTS):
-            late = np.flatnonzero(new & (place > pivot))
-            if not len(late) and not (place > pivot).any():
-                break
-            if len(late):
-                a, b = member[run[late] + pivot], member[late]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        held_key, held = key[-1], member[start[-1]: start[-1] + PIVOTS]
+def _bucket_pairs(members: int, pivots: int):
+    """Pairs to compare from a stream sorted by key and id. The first members of
+    the last key carry over to the next batch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_key, held, passed = None, np.zeros(0, np.int64), 0
+        for batch in batches:
+            key, member = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            if not len(key):
+                continue
+            if held_key is not None and key[0] == held_key:
+                past, n_before = held, len(held)
+            else:
+                past, n_before, passed = np.zeros(0, np.int64), 0, 0
+            key = np.concatenate([np.full(n_before, key[0]), key])
+            member = np.concatenate([past, member])
+            start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            run = np.repeat(start, np.diff(np.r_[start, len(key)]))
+            place = np.arange(len(key)) - run
+            new = np.arange(len(key)) >= n_before
+            place[n_before: start[1] if len(start) > 1 else None] += passed
+            for pivot in range(min(members - 1, int(place.max()))):
+                late = np.flatnonzero(new & (place > pivot) & ((place < members) | (pivot < pivots)))
+                if len(late):
+                    a, b = member[run[late] + pivot], member[late]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            if len(start) > 1:
+                passed = 0
+            passed += max(len(key) - start[-1] - members, 0)
+            held_key, held = key[-1], member[start[-1]: start[-1] + members]
+    return run
 
 
 def _sets(width: int):
@@ -160,7 +164,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                              width: int = 5, percent: int = 75) -> DataFrame:
+                              width: int = 5, percent: int = 75, members: int = MEMBERS, pivots: int = PIVOTS) -> DataFrame:
     """Group documents that reach each other through links of n-gram similarity.
 
     The letters A to Z are folded to lower case; a document's set holds its
@@ -175,9 +179,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     are repeated. Other columns of ``docs`` do not matter.
 
     Equal sets are folded into one representative before anything is compared.
-    A bucket of equal sketch words compares all its members with its first
-    sixteen, so its cost is linear; a link missed there by a document unlike all of
-    these is found in the smaller buckets of the n-grams that only the two share.
+    In a bucket of equal sketch words the first ``members`` are compared with each
+    other and the rest with the first ``pivots``, so its cost is linear. Two documents that link
+    with each other but with neither of those share n-grams that these lack, and meet in
+    the smaller buckets of such n-grams.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = written(source.mapInArrow(_signatures(width, percent),
@@ -188,7 +193,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     entries = classes.select(F.explode("keys").alias("key"), "id")
     pairs = (entries.repartition("key").sortWithinPartitions("key", "id")
-             .mapInArrow(_bucket_pairs, "a long, b long").distinct())
+             .mapInArrow(_bucket_pairs(members, pivots), "a long, b long").distinct())
     side = {c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab"}
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
