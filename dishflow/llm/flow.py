@@ -32,7 +32,7 @@ class FlowGraph:
         while queue:
             node = queue.popleft()
             queued.discard(node)
-            for arc in self.arcs[node]:
+            for arc in self.arcs.get(node, ()):
                 head, reach = self.ends[arc][1], found[node] + self.cost[arc]
                 if self.room[arc] > 0 and reach < found.get(head, reach + 1):
                     found[head] = reach
