@@ -18,8 +18,23 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+END_OF_TEXT = "end of text"
+
+
+def _whole(text: Column) -> Column:
+    """The value of a JSON text that ends where its value ends.
+
+    The parser stops after the first value and ignores what follows, so the text is
+    read as a field with another one behind it: that one is only found when
+    nothing but the value stood before it.
+    """
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{END_OF_TEXT}":1}}'))
+    read = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<v: variant, `{END_OF_TEXT}`: int>")
+    return F.get(F.filter(F.array(read), lambda r: r[END_OF_TEXT] == 1), F.lit(0))["v"]
+
+
 def parse(text: Column | str) -> Column:
-    """Variant of a JSON text; NULL when the text is NULL or malformed.
+    """Variant of a JSON text; NULL when the text is NULL, malformed or followed by more text.
 
     Put the result in a column and read fields from that column. The
     ``spark_partition_id`` guard marks the expression non-deterministic, so
@@ -27,7 +42,7 @@ def parse(text: Column | str) -> Column:
     row, instead of copying the parse into every filter and field read that
     uses it (measured: about twice as fast with four fields read).
     """
-    return F.when(F.spark_partition_id() >= 0, F.try_parse_json(_c(text)))
+    return F.when(F.spark_partition_id() >= 0, _whole(_c(text)))
 
 
 def is_object(variant: Column) -> Column:
@@ -112,8 +127,3 @@ def canonical_row_json(schema: T.StructType, columns: list[str] | None = None) -
     row_type = T.StructType([schema[n] for n in names])
     struct = F.struct(*[F.col(n) for n in names])
     return F.to_json(canonical_value(struct, row_type), {"ignoreNullFields": "false"})
-
-
-def canonical_text(text: Column | str) -> Column:
-    """Canonical form of a JSON text: keys sorted, non-ASCII unescaped."""
-    return F.to_json(parse(text))

@@ -16,10 +16,6 @@ def to_money(col: Column) -> Column:
     return col.cast(MONEY)
 
 
-def to_rating(col: Column) -> Column:
-    return col.cast(RATING)
-
-
 def dec(value: str | int | float) -> Column:
     """An exact decimal literal (never a double)."""
     return F.lit(Decimal(str(value)))

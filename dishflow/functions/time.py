@@ -32,11 +32,6 @@ def parse_ts_text(col: Column | str) -> Column:
     return F.when(c.rlike(TS_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def seconds_text(col: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text of a timestamp, fraction dropped."""
-    return F.date_format(_c(col), SECONDS_FORMAT)
-
-
 def micros_text(col: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss.SSSSSS' text of a timestamp."""
     return F.date_format(_c(col), MICROS_FORMAT)

@@ -46,6 +46,17 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     return untouched.unionByName(batch)
 
 
+def replace_keys(target: DataFrame | None, rows: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put ``rows`` in place of everything the target holds for the ``changed`` keys.
+
+    A changed key without a row leaves the table: its newest version no longer
+    qualifies. ``changed`` covers the keys of ``rows``.
+    """
+    if target is None:
+        return rows
+    return target.join(changed, list(keys), "left_anti").select(*target.columns).unionByName(_align(rows, target))
+
+
 def upsert_partial(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                    update_columns: Sequence[str]) -> DataFrame:
     """Merge where only ``update_columns`` take the incoming value.

@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dishflow import schemas
 
@@ -91,7 +90,9 @@ class PartitionedTableStore:
     def __init__(self, store: TableStore):
         self.store = store
 
-    def _parts(self, name: str) -> dict[str, tuple[str, int]]:
+    def _parts(self, name: str, complete: bool = True) -> dict[str, tuple[str, int]]:
+        """Folder and highest version of every partition; with ``complete`` only
+        versions that have their marker count."""
         fs, base = self.store._fs(f"{self.store.root}/{name}")
         out: dict[str, tuple[str, int]] = {}
         if not fs.exists(base):
@@ -103,7 +104,7 @@ class PartitionedTableStore:
             best = 0
             for v in fs.listStatus(status.getPath()):
                 m = _VERSION.match(v.getPath().getName())
-                if m and fs.exists(self.store._Path(v.getPath(), "_SUCCESS")):
+                if m and (not complete or fs.exists(self.store._Path(v.getPath(), "_SUCCESS"))):
                     best = max(best, int(m.group(1)))
             if best:
                 out[part.split("=", 1)[1]] = (f"{self.store.root}/{name}/{part}", best)
@@ -122,17 +123,19 @@ class PartitionedTableStore:
         df = self.store.spark.read.parquet(*paths)
         return df.drop(*[c for c in df.columns if c.startswith("__")])
 
-    def read_with_partition(self, name: str, values: list[str]) -> DataFrame | None:
-        """Like ``read`` for ``values``, keeping the partition column."""
+    def read_with_partition(self, name: str, values: list[str] | None = None) -> DataFrame | None:
+        """Like ``read``, keeping the partition column."""
         parts = self._parts(name)
-        paths = [f"{path}/v{version:08d}" for value, (path, version) in sorted(parts.items()) if value in values]
+        paths = [f"{path}/v{version:08d}" for value, (path, version) in sorted(parts.items())
+                 if values is None or value in values]
         return self.store.spark.read.parquet(*paths) if paths else None
 
     def write(self, name: str, df: DataFrame, column: str, values: list[str]) -> None:
         """Write ``df`` (holding only partitions ``values``) as the next version of
         each of those partitions; a partition left without rows gets an empty
-        version."""
-        parts = self._parts(name)
+        version. Versions are numbered past every existing folder, so one that a
+        stopped write left without its marker is passed over and never written into."""
+        parts = self._parts(name, complete=False)
         fs, _ = self.store._fs(self.store.root)
         stage = f"{self.store.root}/{name}/_stage-{uuid.uuid4().hex[:12]}"
         df.withColumn("__part", F.col(column).cast("string")).write.partitionBy("__part").parquet(stage)
@@ -142,7 +145,8 @@ class PartitionedTableStore:
             source = self.store._Path(f"{stage}/__part={value}")
             fs.mkdirs(self.store._Path(f"{self.store.root}/{name}/{column}={value}"))
             if fs.exists(source):
-                fs.rename(source, self.store._Path(target))
+                if not fs.rename(source, self.store._Path(target)):
+                    raise OSError(f"could not move {source} to {target}")
             else:
                 df.limit(0).write.parquet(target)
             fs.create(self.store._Path(target, "_SUCCESS")).close()
@@ -158,7 +162,7 @@ class CursorStore:
     (one row per workflow); each save writes it whole as a new version.
     """
 
-    TABLE = "srv_wf_settings"
+    TABLE = "load_cursors"
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -187,6 +191,3 @@ class CursorStore:
                          .coalesce(1))
         self._values = values
 
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -202,3 +202,17 @@ def orphan_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame, d
     return (o.select("order_key", "final_status", F.col("__r").isNull().alias("missing_restaurant"),
                      F.col("__u").isNull().alias("missing_user"))
              .where(F.col("missing_restaurant") | F.col("missing_user")))
+
+
+def incomplete_documents(users: DataFrame, restaurants: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per latest user or restaurant document and required field that it lacks,
+    with the number of orders that name it. These are the documents that the user and
+    restaurant dimensions leave out."""
+    parts = []
+    for source, docs, fields, reference in (("users", users, ("name", "login"), "user.id"), ("restaurants", restaurants, ("name",), "restaurant.id")):
+        rules = F.array(*[F.when(F.col(f).isNull(), F.lit(f"missing:{f}")) for f in fields])
+        lacking = docs.select(F.lit(source).alias("source"), F.col("_id").alias("object_id"), F.explode(rules).alias("rule"), "update_ts")
+        named = orders.groupBy(F.col(reference).alias("object_id")).agg(F.count("*").alias("orders"))
+        parts.append(lacking.where("rule is not null").join(named, "object_id", "left").select(
+            "source", "object_id", "rule", "update_ts", F.coalesce("orders", F.lit(0)).cast("long").alias("orders")))
+    return parts[0].unionByName(parts[1])

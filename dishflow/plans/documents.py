@@ -65,7 +65,7 @@ def merge_versions(target: DataFrame | None, versions: DataFrame, with_load_seq:
     if target is None:
         rows = number_rows(versions, ["object_id"], 1, id_col)
         if with_load_seq:
-            rows = number_rows(rows, ["object_id"], 1, "load_seq")
+            rows = rows.withColumn("load_seq", F.col(id_col))
         return rows.select(id_col, *cols, *(["load_seq"] if with_load_seq else []))
     old = target.select("object_id", F.col(id_col).alias("__old_id"), F.col("update_ts").alias("__old_ts"))
     cand = versions.join(old, "object_id", "left")

@@ -19,7 +19,7 @@ from dishflow.operators.conform import conform_to_schema
 from dishflow.operators.ids import next_base, number_rows
 from dishflow.operators.incremental import INITIAL_TIME_CURSOR, id_batch, time_batch_with_stats
 from dishflow.operators.latest import latest_version
-from dishflow.operators.merge import upsert, upsert_partial, upsert_with_ids
+from dishflow.operators.merge import replace_keys, upsert, upsert_partial, upsert_with_ids
 from dishflow.operators.store import CursorStore, PartitionedTableStore, TableStore
 from dishflow.plans import marts, warehouse as W
 from dishflow.plans.checks import ledger_range_violations
@@ -40,10 +40,14 @@ API_SOURCES = (("deliverysystem_couriers", "courier_feed", "_id"),
                ("deliverysystem_deliveries", "delivery_feed", "delivery_id"))
 
 
-def pair_cursor(value: str | None) -> tuple:
-    """Parse a 'yyyy-MM-dd HH:mm:ss.SSSSSS|<key>' cursor."""
+# Before any document.
+FIRST_TIME = "0001-01-01 00:00:00"
+
+
+def pair_cursor(value: str | None, start=INITIAL_TIME_CURSOR) -> tuple:
+    """Parse a 'yyyy-MM-dd HH:mm:ss.SSSSSS|<key>' cursor; ``start`` holds before the first load."""
     if not value:
-        return INITIAL_TIME_CURSOR, ""
+        return start, ""
     ts, key = value.split("|", 1)
     return ts, key
 
@@ -58,31 +62,40 @@ class Jobs:
     """All load steps over one ``TableStore``; ``src`` exposes the raw sources."""
 
     def __init__(self, store: TableStore, src, batch_limit: int | None = None,
-                 after_data: Callable[[str], None] | None = None):
+                 after_data: Callable[[str], None] | None = None, documents_from=FIRST_TIME):
         self.store = store
         self.cursors = CursorStore(store)
         self.src = src
         self.batch_limit = batch_limit
+        # Documents updated up to this time are not loaded.
+        self.documents_from = documents_from
         # Called between a table write and its cursor save (fault injection in tests).
         self.after_data = after_data or (lambda table: None)
-        self.changed_orders: DataFrame | None = None
+        # Keep the orders that each load wrote in a table, until whoever follows clears it.
+        self.track_changed_orders = False
         self.changed_deliveries: DataFrame | None = None
 
     def _write(self, table: str, df: DataFrame) -> None:
         self.store.write(table, df)
         self.after_data(table)
 
-    def _upsert_by_month(self, table: str, rows: DataFrame, keys: list[str], ts_col: str = "ts") -> None:
-        """Merge ``rows`` into a table kept per calendar month of ``ts_col``,
-        rewriting only the months the rows fall in (a key never changes month)."""
+    def _replace_by_month(self, table: str, rows: DataFrame, changed: DataFrame, keys: list[str],
+                          ts_col: str = "ts") -> None:
+        """Put ``rows`` in place of the ``changed`` keys in a table kept per calendar month
+        of ``ts_col``. Only the months that lose or gain rows are rewritten; a key that moved
+        to another month leaves its old one."""
         month = F.coalesce(F.date_format(ts_col, "yyyy-MM"), F.lit("0000-00"))
         rows = rows.withColumn("__month", month)
-        values = [r[0] for r in rows.select("__month").distinct().collect()]
+        parts = PartitionedTableStore(self.store)
+        whole = parts.read_with_partition(table)
+        months = rows.select("__month")
+        if whole is not None:
+            months = months.union(whole.select("__month", *keys).join(changed, keys, "left_semi").select("__month"))
+        values = [r[0] for r in months.distinct().collect()]
         if not values:
             return
-        parts = PartitionedTableStore(self.store)
         target = parts.read_with_partition(table, values)
-        parts.write(table, upsert(target, rows, keys), "__month", values)
+        parts.write(table, replace_keys(target, rows, changed, keys), "__month", values)
         self.after_data(table)
 
     # ------------------------------------------------------------ staging
@@ -114,7 +127,7 @@ class Jobs:
         Returns (rows, first pair, last pair) per non-empty batch."""
         batches = []
         while True:
-            cursor_ts, cursor_key = pair_cursor(self.cursors.get(workflow))
+            cursor_ts, cursor_key = pair_cursor(self.cursors.get(workflow), self.documents_from)
             batch, stats = time_batch_with_stats(docs, cursor_ts, cursor_key, self.batch_limit)
             if stats is None:
                 return batches
@@ -124,12 +137,18 @@ class Jobs:
             if self.batch_limit is None:
                 return batches
 
-    def stage_api(self, table: str, feed: DataFrame, id_field: str) -> DataFrame:
-        """Land the latest body per object from the responses read; a body
-        fetched earlier never replaces a newer one. Returns the pages read."""
-        pages = read_pages(feed)
-        rows = feed.join(pages, ["fetched_at", "page_offset"], "left_semi")
-        self.merge_api_objects(table, rows, id_field)
+    def stage_api(self, table: str, feed: DataFrame, id_field: str, stop_at_gap: bool = False) -> DataFrame:
+        """Land the latest body per object from all responses; a body
+        fetched earlier never replaces a newer one. Returns the pages read.
+
+        With ``stop_at_gap`` only the pages that a sequential reader gets are taken:
+        those before the first missing one of each response."""
+        if stop_at_gap:
+            pages = read_pages(feed)
+            feed = feed.join(pages, ["fetched_at", "page_offset"], "left_semi")
+        else:
+            pages = feed.select("fetched_at", "page_offset").distinct()
+        self.merge_api_objects(table, feed, id_field)
         return pages
 
     def merge_api_objects(self, table: str, rows: DataFrame, id_field: str) -> None:
@@ -160,8 +179,8 @@ class Jobs:
         return {table: self.stage_documents(wf, table, getattr(self.src, source), schema, seq)
                 for wf, table, source, schema, seq in DOCUMENT_SOURCES}
 
-    def run_api_staging(self) -> dict:
-        return {table: self.stage_api(table, getattr(self.src, source), id_field)
+    def run_api_staging(self, stop_at_gap: bool = False) -> dict:
+        return {table: self.stage_api(table, getattr(self.src, source), id_field, stop_at_gap)
                 for table, source, id_field in API_SOURCES}
 
     # ------------------------------------------------------------ warehouse: orders
@@ -181,15 +200,16 @@ class Jobs:
         batch, top = self._changed("ordersystem_users", "dds_dm_users", schemas.USER_DOCS)
         if batch is None:
             return
-        self._write("dm_users", upsert(self.store.read("dm_users"), W.dm_users(batch), ["user_id"]))
+        self._write("dm_users", replace_keys(self.store.read("dm_users"), W.dm_users(batch),
+                                             batch.select(F.col("_id").alias("user_id")), ["user_id"]))
         self.cursors.save("dds_dm_users", str(top))
 
     def load_dm_restaurants(self) -> None:
         batch, top = self._changed("ordersystem_restaurants", "dds_dm_restaurants", schemas.RESTAURANT_DOCS)
         if batch is None:
             return
-        self._write("dm_restaurants", upsert(self.store.read("dm_restaurants"), W.dm_restaurants(batch),
-                                             ["restaurant_id"]))
+        self._write("dm_restaurants", replace_keys(self.store.read("dm_restaurants"), W.dm_restaurants(batch),
+                                                   batch.select(F.col("_id").alias("restaurant_id")), ["restaurant_id"]))
         self.cursors.save("dds_dm_restaurants", str(top))
 
     def _staged_orders(self) -> DataFrame | None:
@@ -205,7 +225,8 @@ class Jobs:
         top = batch.agg(F.max("load_seq")).first()[0]
         if top is None:
             return
-        self._upsert_by_month("dm_timestamps", W.dm_timestamps(batch), ["order_key"])
+        self._replace_by_month("dm_timestamps", W.dm_timestamps(batch), batch.select(F.col("_id").alias("order_key")),
+                               ["order_key"])
         self.cursors.save("dds_dm_timestamps", str(top))
 
     def load_dm_products(self) -> None:
@@ -220,7 +241,7 @@ class Jobs:
     def load_dm_orders(self) -> None:
         """Orders past the load-sequence cursor, plus every staged order still
         missing from the dimension (held back earlier for an unknown user or
-        restaurant)."""
+        restaurant). Orders whose user or restaurant has left its dimension leave too."""
         orders = self._staged_orders()
         restaurants, users = self.store.read("dm_restaurants"), self.store.read("dm_users")
         if orders is None or restaurants is None or users is None:
@@ -235,10 +256,18 @@ class Jobs:
                            .where((F.col("load_seq") > cursor) | F.col("__present").isNull()).drop("__present"))
         top = orders.agg(F.max("load_seq")).first()[0]
         rows = W.dm_orders(W.known_orders(batch, restaurants, users))
-        self._upsert_by_month("dm_orders", rows, ["order_key"])
+        changed = batch.select(F.col("_id").alias("order_key"))
+        if target is not None:
+            kept = target.join(users.select(F.col("user_id").alias("user_key")), "user_key", "left_semi").join(
+                restaurants.select(F.col("restaurant_id").alias("restaurant_key")), "restaurant_key", "left_semi")
+            changed = changed.union(target.select("order_key").join(kept.select("order_key"), "order_key", "left_anti"))
+        if self.track_changed_orders:
+            # Saved first: after a stop behind the next write, these orders count as known.
+            written = rows.select("order_key")
+            waiting = self.store.read("changed_orders")
+            self.store.write("changed_orders", written if waiting is None else waiting.union(written).distinct())
+        self._replace_by_month("dm_orders", rows, changed, ["order_key"])
         self.cursors.save("dds_dm_orders", str(top))
-        # Orders this step wrote: new or changed versions and released ones.
-        self.changed_orders = rows.select("order_key")
 
     def load_fct_product_sales(self) -> None:
         """Full recompute of sales, merged on (order, product); rows of orders
@@ -282,14 +311,18 @@ class Jobs:
         chosen = staged
         if touched is not None and old_fct is not None:
             keys = touched.select(F.col("delivery_key").alias("object_id"))
-            pending = staged.join(old_fct.select(F.col("delivery_key").alias("object_id")), "object_id", "left_anti")
+            known = old_fct.join(orders.select("order_key"), "order_key", "left_semi").select(F.col("delivery_key").alias("object_id"))
+            pending = staged.join(known, "object_id", "left_anti")
             chosen = staged.join(keys, "object_id", "left_semi").unionByName(pending).distinct()
         typed = W.delivery_objects(chosen.select("fetched_at", F.lit(0).alias("page_offset"),
                                                  F.col("object_value").alias("body")))
         resolved = W.resolved_deliveries(typed, couriers, orders, stamps)
+        gone = chosen.select(F.col("object_id").alias("delivery_key")).join(resolved.select("delivery_key"), "delivery_key", "left_anti")
         target = None
         if old_dm is not None and old_fct is not None:
             target = old_dm.join(old_fct.select("delivery_key", "rate", "sum", "tip_sum"), "delivery_key")
+            # A delivery whose newest row is no longer valid or resolved leaves both tables.
+            target = target.join(gone, "delivery_key", "left_anti")
         merged = upsert_with_ids(target, resolved, ["delivery_key"])
         # Resolve once, then cut both tables from the written result.
         self._write("deliveries_resolved", merged)
@@ -299,7 +332,7 @@ class Jobs:
         written = resolved_rows.join(resolved.select("delivery_key"), "delivery_key", "left_semi")
         changed = written.select("delivery_key", "courier_key", "ts")
         if old_fct is not None:
-            replaced = old_fct.join(resolved.select("delivery_key"), "delivery_key", "left_semi")
+            replaced = old_fct.join(chosen.select(F.col("object_id").alias("delivery_key")), "delivery_key", "left_semi")
             changed = changed.unionByName(replaced.select("delivery_key", "courier_key", "ts"))
         self.changed_deliveries = changed
         self.cursors.save("dds_deliveries", str(staged.agg(F.max("id")).first()[0]))

@@ -78,7 +78,7 @@ class Warehouse:
 
     @cached_property
     def fct_product_sales(self) -> DataFrame:
-        return W.fct_product_sales(self.known_orders, self.dm_products, self.bonus_payments)
+        return W.fct_product_sales(self.known_orders, None, self.bonus_payments)
 
     @cached_property
     def dm_couriers(self) -> DataFrame:

@@ -150,13 +150,14 @@ def late_order_restatements(order_docs: DataFrame) -> DataFrame:
                        F.to_date("date").alias("settlement_date"))
 
 
-def approx_distinct_users(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per restaurant and month of closed orders (HyperLogLog++,
-    relative standard deviation ``rsd``); partial sketches merge map-side."""
+def approx_distinct_users(wh: Warehouse, log_registers: int = 14) -> DataFrame:
+    """Distinct customers per restaurant and month of closed orders, from HyperLogLog
+    sketches of 2**``log_registers`` registers that merge before the shuffle. Small groups are
+    counted exactly; the relative standard error of large ones is below one per cent."""
     closed = wh.dm_orders.where(F.col("order_status") == "CLOSED")
     return (closed.groupBy("restaurant_key", F.year("ts").alias("year"), F.month("ts").alias("month"))
                   .agg(F.count(F.lit(1)).cast("long").alias("orders"),
-                       F.approx_count_distinct("user_key", rsd).cast("double").alias("users_est")))
+                       F.hll_sketch_estimate(F.hll_sketch_agg("user_key", log_registers)).cast("double").alias("users_est")))
 
 
 def approx_delivery_sum_quantiles(wh: Warehouse, accuracy: int = 1000) -> DataFrame:

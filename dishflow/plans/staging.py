@@ -6,7 +6,7 @@ canonical form of the body the service returned. All functions are pure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,25 +17,6 @@ from dishflow.operators.ids import number_rows
 from dishflow.operators.latest import latest_per_key, latest_version
 
 
-def stage_ranks(rank_tiers: DataFrame) -> DataFrame:
-    """Loyalty tiers with declared decimal types; values pass through unchanged."""
-    return conform_to_schema(rank_tiers, schemas.RANK_TIERS)
-
-
-def stage_bonus_users(loyalty_users: DataFrame) -> DataFrame:
-    return conform_to_schema(loyalty_users, schemas.LOYALTY_USERS)
-
-
-def stage_bonus_events(bonus_outbox: DataFrame) -> DataFrame:
-    """Every outbox event of every type, payload untouched."""
-    return conform_to_schema(bonus_outbox, schemas.BONUS_OUTBOX)
-
-
-def document_json(docs: DataFrame, schema: T.StructType) -> DataFrame:
-    """``docs`` plus ``object_value``: the whole document as canonical JSON."""
-    return docs.withColumn("object_value", J.canonical_row_json(schema))
-
-
 def canonical_documents(order_docs: DataFrame) -> DataFrame:
     """Canonical JSON of every distinct document version (copies give one row)."""
     versions = order_docs.dropDuplicates(["_id", "update_ts"])
@@ -57,26 +38,28 @@ def stage_documents(docs: DataFrame, schema: T.StructType, id_base: int = 1,
     return rows.select(*cols)
 
 
+def _parsed_objects(feed: DataFrame, id_field: str) -> tuple[DataFrame, Column, Column]:
+    parsed = feed.withColumn("v", J.parse("body"))
+    key = J.field_text(F.col("v"), id_field)
+    return parsed, key, J.is_object(F.col("v")) & J.field_is_string(F.col("v"), id_field) & (F.length(key) > 0)
+
+
 def readable_objects(feed: DataFrame, id_field: str) -> DataFrame:
     """API rows whose body is a JSON object with a non-empty string ``id_field``.
 
     Adds the parsed body ``v`` and its key ``object_id``.
     """
-    v = J.parse("body")
-    parsed = feed.withColumn("v", v)
-    key = J.field_text(F.col("v"), id_field)
-    readable = J.is_object(F.col("v")) & J.field_is_string(F.col("v"), id_field) & (F.length(key) > 0)
+    parsed, key, readable = _parsed_objects(feed, id_field)
     return parsed.where(readable).withColumn("object_id", key)
 
 
+def unreadable_objects(feed: DataFrame, id_field: str) -> DataFrame:
+    """The other API rows, with the feed's own columns."""
+    parsed, _, readable = _parsed_objects(feed, id_field)
+    return parsed.where(~F.coalesce(readable, F.lit(False))).drop("v")
+
+
 def latest_objects(readable: DataFrame) -> DataFrame:
     """Per object, the row of the most recent response (ties: later page, then body)."""
     return latest_per_key(readable, ["object_id"],
                           [F.desc("fetched_at"), F.desc("page_offset"), F.desc("body")])
-
-
-def stage_api_objects(feed: DataFrame, id_field: str, id_base: int = 1) -> DataFrame:
-    """One staged row per object key, body of its latest response as canonical JSON."""
-    latest = latest_objects(readable_objects(feed, id_field))
-    rows = latest.select("object_id", F.to_json(F.col("v")).alias("object_value"))
-    return number_rows(rows, ["object_id"], id_base).select("id", "object_id", "object_value")

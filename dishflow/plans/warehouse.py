@@ -126,12 +126,13 @@ def usable_payments(payments: DataFrame) -> DataFrame:
     return latest_per_key(ok, ["order_id", "product_id"], [F.desc("event_id"), F.desc("pos")])
 
 
-def fct_product_sales(sale_orders: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
+def fct_product_sales(sale_orders: DataFrame, products: DataFrame | None, payments: DataFrame) -> DataFrame:
     """Sales facts: items of ``sale_orders`` (known, not cancelled) matched to payments.
 
     A repeated item keeps its last position. The item-payment join is the
     largest join of the warehouse and runs as a shuffle join on
-    (order, product); the product check is a semi join.
+    (order, product). ``products`` holds the products known so far; None when they were
+    derived from these very orders, so that each item has its product.
     """
     items = order_items(sale_orders.where(F.col("final_status") != "CANCELLED"))
     items = latest_per_key(items.where(F.col("product_id").isNotNull()), ["order_key", "product_id"],
@@ -139,8 +140,9 @@ def fct_product_sales(sale_orders: DataFrame, products: DataFrame, payments: Dat
     pay = usable_payments(payments).select(F.col("order_id").alias("order_key"), "product_id",
                                            "bonus_payment", "bonus_grant")
     matched = items.join(pay, ["order_key", "product_id"], "inner")
-    matched = lookup(matched, products.select(F.col("product_id").alias("__pid")),
-                     F.col("product_id") == F.col("__pid"), "left_semi")
+    if products is not None:
+        matched = lookup(matched, products.select(F.col("product_id").alias("__pid")),
+                         F.col("product_id") == F.col("__pid"), "left_semi")
     return matched.select("order_key", F.col("product_id").alias("product_key"),
                           F.col("quantity").alias("count"), to_money(F.col("price")).alias("price"),
                           to_money(F.col("price") * F.col("quantity")).alias("total_sum"),

@@ -63,3 +63,9 @@ def orphan_orders_report(spark: SparkSession, root: str) -> DataFrame:
     """Orders held back from the order dimension, with the missing references."""
     wh = _wh(spark, root)
     return C.orphan_orders(wh.orders, wh.dm_restaurants, wh.dm_users, wh.dm_orders)
+
+
+def check_user_restaurant_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Users and restaurants left out of the warehouse for a missing field, with their orders."""
+    wh = _wh(spark, root)
+    return C.incomplete_documents(wh.users, wh.restaurants, wh.orders)

@@ -23,8 +23,18 @@ from dishflow.session import new_run_dir
 EVENT_ORDER = ("ts", "event_id", "event_type", "value", "props")
 
 
-def _jobs(spark: SparkSession, root: str, name: str, batch_limit: int | None = None) -> Jobs:
-    return Jobs(TableStore(spark, new_run_dir(spark, name)), _src(spark, root), batch_limit)
+def _jobs(spark: SparkSession, root: str, name: str, batch_limit: int | None = None, **options) -> Jobs:
+    return Jobs(TableStore(spark, new_run_dir(spark, name)), _src(spark, root), batch_limit, **options)
+
+
+def _staged(jobs: Jobs, table: str, schema) -> DataFrame:
+    """A staged table; an empty one when its source had no rows."""
+    found = jobs.store.read(table)
+    return jobs.store.spark.createDataFrame([], schema) if found is None else found
+
+
+STAGED_DOCUMENTS = "id long, object_id string, object_value string, update_ts timestamp_ntz, load_seq long"
+STAGED_OBJECTS = "id long, object_id string, object_value string, fetched_at timestamp_ntz"
 
 
 def _summary(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
@@ -36,7 +46,7 @@ def _stage_id_table(spark, root, index):
     jobs = _jobs(spark, root, "stage")
     wf, table, source, schema = ID_SOURCES[index]
     jobs.stage_by_id(wf, table, getattr(jobs.src, source), schema)
-    return jobs.store.read(table)
+    return _staged(jobs, table, schema)
 
 
 def stage_bonus_ranks(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +67,7 @@ def stage_bonus_events(spark: SparkSession, root: str) -> DataFrame:
 def _stage_doc_table(spark, root, wf, table, source, schema, seq):
     jobs = _jobs(spark, root, "stage")
     jobs.stage_documents(wf, table, getattr(jobs.src, source), schema, seq)
-    return jobs.store.read(table)
+    return _staged(jobs, table, STAGED_DOCUMENTS)
 
 
 def stage_restaurant_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -80,16 +90,16 @@ def stage_order_docs(spark: SparkSession, root: str) -> DataFrame:
 def _stage_api_table(spark, root, table, source, field):
     jobs = _jobs(spark, root, "stage")
     jobs.stage_api(table, getattr(jobs.src, source), field)
-    return jobs.store.read(table).select("id", "object_id", "object_value")
+    return _staged(jobs, table, STAGED_OBJECTS).select("id", "object_id", "object_value")
 
 
 def stage_couriers(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the latest courier body per id from the pages read."""
+    """Stage the latest courier body per id from all pages."""
     return _stage_api_table(spark, root, "deliverysystem_couriers", "courier_feed", "_id")
 
 
 def stage_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the latest delivery body per id from the pages read."""
+    """Stage the latest delivery body per id from all pages."""
     return _stage_api_table(spark, root, "deliverysystem_deliveries", "delivery_feed", "delivery_id")
 
 
@@ -107,7 +117,7 @@ def bonus_staging_run(spark: SparkSession, root: str) -> DataFrame:
 
 def order_staging_run(spark: SparkSession, root: str) -> DataFrame:
     """Document staging run from empty state: rows and (time, key) cursor per table."""
-    jobs = _jobs(spark, root, "order-staging")
+    jobs = _jobs(spark, root, "order-staging", documents_from=I.INITIAL_TIME_CURSOR)
     jobs.run_order_staging()
     rows = []
     for wf, table, _, _, _ in DOCUMENT_SOURCES:
@@ -121,7 +131,7 @@ def order_staging_run(spark: SparkSession, root: str) -> DataFrame:
 def delivery_api_staging_run(spark: SparkSession, root: str) -> DataFrame:
     """Courier-service staging run: objects and pages read per feed."""
     jobs = _jobs(spark, root, "api-staging")
-    pages = jobs.run_api_staging()
+    pages = jobs.run_api_staging(stop_at_gap=True)
     rows = []
     for table, _, _ in API_SOURCES:
         rows.append((table, jobs.store.read(table).count(), pages[table].count()))
@@ -231,7 +241,7 @@ def drain_outbox_in_batches(spark: SparkSession, root: str, limit: int = 100_000
 
 def drain_order_docs_in_batches(spark: SparkSession, root: str, limit: int = 10_000) -> DataFrame:
     """Order documents staged in capped (time, key) batches until empty."""
-    jobs = _jobs(spark, root, "drain-orders", batch_limit=limit)
+    jobs = _jobs(spark, root, "drain-orders", batch_limit=limit, documents_from=I.INITIAL_TIME_CURSOR)
     batches = jobs.stage_documents("stg_orders", "ordersystem_orders", jobs.src.order_docs, schemas.ORDER_DOCS, True)
     rows = [(i + 1, n, first[0], first[1], last[0], last[1]) for i, (n, first, last) in enumerate(batches)]
     return _summary(spark, rows, "batch_no int, rows bigint, first_ts timestamp_ntz, first_key string, "

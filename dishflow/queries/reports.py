@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dishflow.plans import histories
 from dishflow.plans import reports as R
 from dishflow.plans.feeds import page_completeness
 from dishflow.queries.warehouse import _src, _wh
@@ -91,3 +92,14 @@ def menu_price_drift(spark: SparkSession, root: str) -> DataFrame:
     """Ordered items differing from the restaurant menu in force at placement."""
     src = _src(spark, root)
     return R.menu_price_drift(src.order_docs, src.restaurant_docs)
+
+
+def loyalty_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each loyalty account's tier over time, to check bonus shares against the tier then in force."""
+    src = _src(spark, root)
+    return histories.rank_history(src.bonus_outbox, src.rank_tiers)
+
+
+def restaurant_menu_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every dish's name, price and category over time from all restaurant document versions."""
+    return histories.menu_history(_src(spark, root).restaurant_docs)

@@ -43,12 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
     It is read from ``spark.checkpoint.dir``. Only when the session names
-    none (a local run) is a private folder made and registered.
+    none is a private folder made and registered, and only in a local run: on a
+    cluster, other machines would not see it.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="dishflow-")
     sc.setCheckpointDir(local)
     return local

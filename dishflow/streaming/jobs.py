@@ -22,7 +22,7 @@ from dishflow.plans import marts
 from dishflow.plans import warehouse as W
 from dishflow.plans.documents import parse_staged
 from dishflow.plans.jobs import Jobs
-from dishflow.plans.staging import readable_objects
+from dishflow.plans.staging import readable_objects, unreadable_objects
 from dishflow.sources import SourceTables
 from dishflow.streaming.upsert import read_stream, run_available
 
@@ -40,6 +40,7 @@ class StreamJobs:
         self.store = TableStore(spark, f"{self.run_dir}/tables")
         self.sources = SourceTables(spark, root)
         self.jobs = Jobs(self.store, self.sources)
+        self.jobs.track_changed_orders = True
 
     def _run(self, source: str, on_batch, name: str | None = None) -> None:
         stream = read_stream(self.spark, self.root, source, self.max_files)
@@ -79,8 +80,7 @@ class StreamJobs:
     def stage_deliveries(self, after=None) -> None:
         """Latest body per delivery; unreadable rows go to a quarantine table."""
         def on_batch(batch: DataFrame, epoch: int) -> None:
-            readable = readable_objects(batch, "delivery_id").select("fetched_at", "page_offset", "body")
-            bad = batch.join(readable, ["fetched_at", "page_offset", "body"], "left_anti")
+            bad = unreadable_objects(batch, "delivery_id")
             if bad.limit(1).count():
                 old = self.store.read("deliveries_quarantine")
                 self.store.write("deliveries_quarantine", bad if old is None else old.unionByName(bad).distinct())
@@ -115,11 +115,10 @@ class StreamJobs:
         self.jobs.load_dm_users()
         self.jobs.load_dm_restaurants()
         self.jobs.load_dm_timestamps()
-        self.jobs.changed_orders = None
         self.jobs.load_dm_orders()
 
     def _touched_orders(self, touched: DataFrame | None) -> DataFrame | None:
-        parts = [df for df in (touched, self.jobs.changed_orders) if df is not None]
+        parts = [df for df in (touched, self.store.read("changed_orders")) if df is not None]
         if not parts:
             return None
         keys = parts[0]
@@ -127,7 +126,17 @@ class StreamJobs:
             keys = keys.unionByName(p)
         return keys.distinct()
 
-    def refresh_sales(self, touched: DataFrame | None = None) -> DataFrame | None:
+    def _clear_changed_orders(self) -> None:
+        """Everything that follows from the changed orders is written."""
+        waiting = self.store.read("changed_orders")
+        if waiting is not None:
+            self.store.write("changed_orders", waiting.limit(0))
+
+    def refresh_sales(self, touched: DataFrame | None = None) -> None:
+        self._refresh_sales(touched)
+        self._clear_changed_orders()
+
+    def _refresh_sales(self, touched: DataFrame | None) -> DataFrame | None:
         """Dimensions, then sales of the orders this micro-batch touched (its
         own orders, orders its payments name, orders newly released into the
         order dimension), merged on (order, product). Returns those orders."""
@@ -150,7 +159,7 @@ class StreamJobs:
     def refresh_settlement(self, touched: DataFrame | None = None) -> None:
         """Sales of touched orders, then every restaurant-day holding one of them
         recomputed whole and swapped in."""
-        keys = self.refresh_sales(touched)
+        keys = self._refresh_sales(touched)
         orders, sales = self.store.read("dm_orders"), self.store.read("fct_product_sales")
         if keys is None or orders is None or sales is None:
             return
@@ -160,6 +169,7 @@ class StreamJobs:
                                & (F.to_date(orders.ts) == days.settlement_date), "left_semi")
         fresh = marts.settlement_report(in_scope, sales, self.store.read("dm_restaurants"))
         self._swap("dm_settlement_report", fresh, days, Jobs.SETTLEMENT_KEYS, ["restaurant_name"])
+        self._clear_changed_orders()
 
     def refresh_ledger(self, touched: DataFrame | None = None) -> None:
         """Order and courier dimensions, the deliveries this micro-batch touched
@@ -169,6 +179,7 @@ class StreamJobs:
         if responses is None:
             return
         self.refresh_order_dims()
+        self._clear_changed_orders()
         self.jobs.src = _WithCouriers(self.sources, responses)
         self.jobs.load_dm_couriers()
         self.jobs.load_deliveries(touched)
