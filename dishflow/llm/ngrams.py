@@ -61,9 +61,13 @@ def _dealt(buckets: int):
 def _count(keys: np.ndarray) -> np.ndarray:
     """How often each key occurs, at its places."""
     order = np.argsort(keys)
-    edges = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]], True])
+    edges = np.ones(len(keys) + 1, bool)
+    ordered = keys[order]
+    np.not_equal(ordered[1:], ordered[:-1], out=edges[1:-1])
+    del ordered
+    sizes = np.diff(np.flatnonzero(edges)).astype(np.int32)
     out = np.empty(len(keys), np.int32)
-    out[order] = np.repeat(np.diff(edges), np.diff(edges))
+    out[order] = np.repeat(sizes, sizes)
     return out
 
 
@@ -74,15 +78,18 @@ def word_terms(word: np.ndarray, before: np.ndarray, after: np.ndarray, late: np
     here when the pair that it ends is unseen. N-grams that occur once are unseen.
     """
     wide = word.astype(np.uint64) << np.uint64(32)
-    single = np.log(_count(word))
-    first = _count(wide | before)
-    second = _count(wide | after)
-    triple = _count(mix64(wide | before) ^ after.astype(np.uint64))
-    by_three = (triple >= SEEN) & (before != EDGE)
-    next_word = np.where(by_three, np.log(triple) - np.log(first), np.where(before != EDGE, BACKOFF, 0.0) + np.log(second) - single)
-    terms = np.where((after != EDGE) & (second >= SEEN), next_word, 0.0)
-    steps = BACKOFF * ((before != EDGE).astype(int) + late)
-    return terms + np.where((before == EDGE) | (first < SEEN), steps + single - np.log(total), 0.0)
+    single, first, second = _count(word), _count(wide | before), _count(wide | after)
+    triple = _count(mix64(wide | before) ^ after)
+    del wide
+    terms = np.zeros(len(word))
+    scored = (after != EDGE) & (second >= SEEN)
+    three = scored & (before != EDGE) & (triple >= SEEN)
+    terms[three] = np.log(triple[three]) - np.log(first[three])
+    two = scored & ~three
+    terms[two] = np.log(second[two]) - np.log(single[two]) + BACKOFF * (before[two] != EDGE)
+    one = (before == EDGE) | (first < SEEN)
+    terms[one] += np.log(single[one]) - np.log(total) + BACKOFF * ((before[one] != EDGE).astype(int) + late[one])
+    return terms
 
 
 def _summed(total: int):
