@@ -22,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_COSTS = (0, 1, 2, 4)
 WIDE = "*"
 SLICES = 4096
+NEW_COLUMNS = ("mix_size", "mix_source_size", "mix_target", "mix_times")
 
 
 def word_count(text: Column | str) -> Column:
@@ -76,13 +77,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], id_col: st
     Within a source, uses follow the flow's share of each group of texts; the last
     use is given in a seeded random order until the target is met, and one document
     of fitting size closes most of what is left. Rows that repeat id, text and source are
-    taken alike. Null and empty texts have size 0. An empty table gives no rows.
+    taken alike. Null and empty texts have size 0. An empty table gives no rows. Columns of
+    ``docs`` that have the names of new ones are replaced.
 
     Driver memory and broadcasts grow with the square of the number of sources (texts
     found in three or more share one group) and not with the documents.
     """
-    text, source = F.col(text_col), F.col(source_col)
     names = docs.columns
+    inner = {c: f"in_{k}" for k, c in enumerate(names)}
+    docs = docs.toDF(*inner.values())
+    id_col, text_col, source_col = inner[id_col], inner[text_col], inner[source_col]
+    text, source = F.col(text_col), F.col(source_col)
     seeded = (F.xxhash64(F.lit(seed), F.col(id_col), text) / F.lit(2.0**64)) + 0.5
     marked = docs.select("*", word_count(text_col).alias("mix_size"), F.xxhash64(text).alias("__text"), seeded.alias("__draw"))
     rows = written(marked.select(source.alias("source"), "mix_size", "__text", "__draw").where("mix_size > 0"), "sizes")
@@ -128,7 +133,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], id_col: st
     own = with_share(marked, source_col).join(sources, source.eqNullSafe(F.col("name")), "left")
     extra = (F.col("__key") <= F.col("cut")) | ((F.col("__text") == F.col("more_text")) & (F.col("__draw") == F.col("more_draw")))
     times = F.when(F.col("mix_size") == 0, 0).otherwise(F.col("__base") + F.coalesce(extra, F.lit(False)).cast("int"))
-    return own.select(*[F.col(f"`{c}`") for c in names], "mix_size", F.coalesce("mix_source_size", F.lit(0)).cast("long").alias("mix_source_size"),
+    return own.select(*[F.col(i).alias(c) for c, i in inner.items() if c not in NEW_COLUMNS], "mix_size", F.coalesce("mix_source_size", F.lit(0)).cast("long").alias("mix_source_size"),
                       F.coalesce("mix_target", F.lit(0.0)).alias("mix_target"), times.alias("mix_times"))
 
 

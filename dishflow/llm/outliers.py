@@ -33,6 +33,7 @@ MEASURES: dict[str, tuple[str, float]] = {
 CHI2_MEDIAN = 4.351
 CHI2_ONE_IN_A_MILLION = 35.89
 CENTRAL = 0.75
+NEW_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")
 STEPS = 3
 
 
@@ -111,7 +112,8 @@ def quality_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     Groups are language and source; one with fewer than ``least_group`` documents to
     learn from is judged with its language, or with all documents. Null and empty texts have no
     words and fail; a null language or source is a value like any other; an empty table
-    gives no rows. Equal rows get equal verdicts.
+    gives no rows. Equal rows get equal verdicts. Columns of ``docs`` that have the names of
+    new ones are replaced.
     """
     given = docs.withColumnsRenamed({c: f"in_{c}" for c in docs.columns})
     lang, source = F.col(f"in_{lang_col}"), F.col(f"in_{source_col}")
@@ -145,7 +147,8 @@ def quality_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     scale = sound.join(model, "group").groupBy("group").agg(F.greatest(median(_distance(names)) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
     judged = stats.join(groups, "by_source", "left").join(model.join(scale, "group"), "group", "left")
     distance = F.when(~F.col("base_failed"), _distance(names) / F.col("scale"))
-    back = [F.col("kept_text" if c == text_col else f"in_{c}").alias(c) for c in docs.columns if keep_text or c != text_col]
+    back = [F.col("kept_text" if c == text_col else f"in_{c}").alias(c) for c in docs.columns
+            if (keep_text or c != text_col) and c not in NEW_COLUMNS]
     return judged.withColumn("distance", distance).select(
         *back, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CHI2_ONE_IN_A_MILLION)).alias("kept"))
