@@ -22,15 +22,27 @@ from dishflow.llm.written import written
 LEAST_SHARE = 0.4
 
 
+MAIN = ("doc_id", "text", "lang", "source")
+
+
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Give columns that no stage reads names that no stage uses; also returns how to undo it."""
+    extra = {c: f"extra_{k}" for k, c in enumerate(docs.columns) if c not in MAIN}
+    return docs.withColumnsRenamed(extra), {new: old for old, new in extra.items()}
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are mainly in one known language."""
+    docs, names = _apart(docs)
     found = identify_languages(docs, train_language_model(docs), "text", *docs.columns)
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)).select(*docs.columns)
+    kept = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE))
+    return kept.select(*docs.columns).withColumnsRenamed(names)
 
 
 def of_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose statistics are not outliers in their language and source."""
-    return quality_outliers(docs, keep_text=True).where("kept").select(*docs.columns)
+    docs, names = _apart(docs)
+    return quality_outliers(docs, keep_text=True).where("kept").select(*docs.columns).withColumnsRenamed(names)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +54,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents until every source has its share of the words."""
+    docs, names = _apart(docs)
     uses = mix_sources(docs, source_weights(docs)).where("mix_times > 0")
-    return uses.withColumn("use", F.explode(F.sequence(F.lit(1), F.col("mix_times")))).select(*docs.columns)
+    repeated = uses.withColumn("use", F.explode(F.sequence(F.lit(1), F.col("mix_times"))))
+    return repeated.select(*docs.columns).withColumnsRenamed(names)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
