@@ -75,6 +75,10 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
                    ).drop("__text", "__words", "__lines", text_col)
 
 
+def _median(value: Column | str) -> Column:
+    return F.percentile_approx(value, 0.5, 10_000)
+
+
 def _distance(names: list[str]) -> Column:
     """Squared Mahalanobis distance from the columns of a model (see ``_model``)."""
     solved: list[Column] = []
@@ -133,18 +137,17 @@ def quality_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                      .select("by_source", group.alias("group")), "groups")
     sound = stats.where("not base_failed").select("by_source", *names).join(groups, "by_source")
 
-    median = lambda c: F.percentile_approx(c, 0.5, 10_000)
-    centre = written(sound.groupBy("group").agg(*[median(n).alias(f"mean_{i}") for i, n in enumerate(names)]), "centre")
+    centre = written(sound.groupBy("group").agg(*[_median(n).alias(f"mean_{i}") for i, n in enumerate(names)]), "centre")
     spread = sound.join(centre, "group").groupBy("group").agg(
         *[F.first(f"mean_{i}").alias(f"mean_{i}") for i in range(len(names))],
-        *[F.greatest(1.4826 * median(F.abs(F.col(n) - F.col(f"mean_{i}"))), F.lit(floors[i])).alias(f"l_{i}_{i}") for i, n in enumerate(names)])
+        *[F.greatest(1.4826 * _median(F.abs(F.col(n) - F.col(f"mean_{i}"))), F.lit(floors[i])).alias(f"l_{i}_{i}") for i, n in enumerate(names)])
     model = written(spread.withColumns({f"l_{i}_{j}": F.lit(0.0) for i in range(len(names)) for j in range(i)}), "model")
     for _ in range(STEPS):
         near = sound.join(model, "group").select("group", *names, _distance(names).alias("d"))
         limit = near.groupBy("group").agg(F.percentile_approx("d", CENTRAL, 10_000).alias("limit"))
         model = written(_model(near.join(limit, "group").where("d <= limit"), names, floors), "model")
     # The covariance of the central part is too small for the whole; the median distance tells by how much.
-    scale = sound.join(model, "group").groupBy("group").agg(F.greatest(median(_distance(names)) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    scale = sound.join(model, "group").groupBy("group").agg(F.greatest(_median(_distance(names)) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
     judged = stats.join(groups, "by_source", "left").join(model.join(scale, "group"), "group", "left")
     distance = F.when(~F.col("base_failed"), _distance(names) / F.col("scale"))
     back = [F.col("kept_text" if c == text_col else f"in_{c}").alias(c) for c in docs.columns
