@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dishflow.schemas import MONEY, RATING
+from dishflow.schemas import MONEY
 
 
 def to_money(col: Column) -> Column:

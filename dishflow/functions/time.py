@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dishflow.schemas import MICROS_FORMAT, SECONDS_FORMAT
+from dishflow.schemas import MICROS_FORMAT
 
 # Text accepted as a timestamp by the courier service contract.
 TS_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from dishflow import schemas
 from dishflow.functions import json as J
-from dishflow.operators.conform import conform_to_schema
 from dishflow.operators.ids import number_rows
 from dishflow.operators.latest import latest_per_key, latest_version
 
