@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishflow.llm.components import connected_components
-from dishflow.llm.lattice import mix64
+from dishflow.llm.lattice import MIX, mix64
 from dishflow.llm.words import hashed_words, windows
 from dishflow.llm.written import written
 
-# Sketch words that a document publishes at most. Shorter sketches are
-# published whole and miss nothing. Of longer ones, two documents just at the
+# Sketch words that a document of 128 n-grams or more publishes. Shorter sketches
+# are published whole and miss nothing. Of longer ones, two documents just at the
 # threshold share a quarter or more of the words, so that all of these
 # differ for less than two pairs in a million.
 PUBLISHED = 48
@@ -37,12 +37,14 @@ MEMBERS, PIVOTS = 128, 2
 
 
 @lru_cache(maxsize=256)
-def sketch_length(band: int, percent: int) -> int:
-    """Words in the sketches of documents of 2**band to 2**(band + 1) - 1 n-grams."""
+def sketch_length(band: int, percent: int) -> tuple[int, int]:
+    """Words in the sketches of documents of 2**band to 2**(band + 1) - 1 n-grams, and how many are published."""
     small = 2 ** (band + 1) - 1
     large = small * 100 // percent
     differ = (small + large) * (100 - percent) // (100 + percent)
-    return differ + 1 if differ < PUBLISHED else max(PUBLISHED, differ * 3 // 4)
+    if differ < PUBLISHED:
+        return differ * 5 // 4 + 1, differ * 5 // 4 + 1
+    return max(PUBLISHED, differ * 3 // 4), PUBLISHED
 
 
 def ngram_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -54,18 +56,23 @@ def ngram_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(windows(words, width))
 
 
-def _band_keys(grams: np.ndarray, band: int, percent: int) -> np.ndarray:
-    length = sketch_length(band, percent)
+def _band_keys(grams: np.ndarray, band: int, percent: int, differ: int) -> np.ndarray:
+    """Keys under which a set meets all of a band that differ from it in ``differ`` n-grams at most.
+
+    Words without an n-gram are no keys. Where too few others remain for one to be
+    equal, as happens to small sets, each n-gram is a key too.
+    """
+    length, published = sketch_length(band, percent)
     place = (grams >> np.uint64(20)) % np.uint64(length)
-    taken = place < PUBLISHED
+    taken = place < published
     place, grams = place[taken], grams[taken]
     order = np.argsort(place, kind="stable")
     place = place[order]
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
-    if len(first) == 0:
-        return grams
-    word = np.bitwise_xor.reduceat(grams[order], first)
-    return mix64(word + place[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band))
+    words = np.bitwise_xor.reduceat(grams[order], first) + place[first] * MIX if len(first) else grams[:0]
+    if length == published and len(first) <= differ:
+        words = np.concatenate([words, grams ^ MIX])
+    return mix64(words + np.uint64(band))
 
 
 def signature(grams: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarray, np.ndarray]:
@@ -73,9 +80,10 @@ def signature(grams: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarra
     n = len(grams)
     bits = np.bincount((grams & np.uint64(FILTER_BITS - 1)).astype(np.int64), minlength=FILTER_BITS) & 1
     band = n.bit_length() - 1
-    keys = _band_keys(grams, band, percent)
+    keys = _band_keys(grams, band, percent, n * (100 - percent) // percent)
     if band and -(-n * percent // 100) < 2 ** band:
-        keys = np.concatenate([keys, _band_keys(grams, band - 1, percent)])
+        differ = (n + 2 ** band - 1) * (100 - percent) // (100 + percent)
+        keys = np.concatenate([keys, _band_keys(grams, band - 1, percent, differ)])
     total = np.add.reduce(mix64(grams ^ np.uint64(0x6A09E667F3BCC909)))
     return n, int(np.bitwise_xor.reduce(grams).view(np.int64)), int(total.view(np.int64)), \
         np.packbits(bits.astype(np.uint8)).view(np.int64), keys.view(np.int64)

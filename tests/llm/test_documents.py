@@ -4,10 +4,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dishflow.llm.jaccard import near_duplicate_components
+from dishflow.llm.jaccard import near_duplicate_components, signature
 from dishflow.llm.mixing import mix_sources, plan_flow, source_targets
 from dishflow.llm.ngrams import backoff_scores
 from dishflow.llm.outliers import quality_outliers
@@ -51,6 +52,15 @@ def test_components_equal_all_pairs(docs):
     assert got == Counter((i, len(s), group.get(i)) for i, s in rows)
 
 
+def test_linked_sets_of_every_small_size_meet():
+    draw = np.random.default_rng(0)
+    for n in range(1, 80):
+        for _ in range(60):
+            grams = np.unique(draw.integers(0, 2**63, n * 100 // 75, dtype=np.uint64))
+            part = np.sort(draw.permutation(grams)[:n])
+            assert len(np.intersect1d(signature(part, 75)[4], signature(grams, 75)[4])), n
+
+
 def test_large_bucket_keeps_its_links(spark):
     base = prose(5, 120)
     rows = [(k, " ".join([*base[:k % 120], f"e{k}", *base[k % 120 + 1:]])) for k in range(300)]
@@ -119,7 +129,6 @@ def test_flow_prefers_texts_not_yet_used():
 
 
 def test_packing_is_gapless_and_round_trips(docs):
-    import numpy as np
     from dishflow.llm.packing import byte_level_encoding
     import os
     import zlib
