@@ -31,9 +31,9 @@ from dishflow.llm.written import written
 # differ for less than two pairs in a million.
 PUBLISHED = 48
 FILTER_BITS = 1024
-# The first members of a bucket are all compared with each other, later ones with the
-# first few of them.
-MEMBERS, PIVOTS = 128, 2
+# Members of a bucket of at most this size are all compared with each other. In a larger
+# one, later members meet the first few, and all are dealt to smaller buckets.
+MEMBERS, PIVOTS = 16, 2
 
 
 @lru_cache(maxsize=256)
@@ -75,8 +75,12 @@ def _band_keys(grams: np.ndarray, band: int, percent: int, differ: int) -> np.nd
     return mix64(words + np.uint64(band))
 
 
-def signature(grams: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarray, np.ndarray]:
-    """Set size, two whole-set hashes, parity bits and sketch words of a non-empty set."""
+def signature(grams: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarray, np.ndarray, np.ndarray]:
+    """Set size, two whole-set hashes, parity bits, keys and their marks of a non-empty set.
+
+    A key's mark is the n-gram that follows the key in the order of hashes, a sample that two
+    sets share as often as they share n-grams.
+    """
     n = len(grams)
     bits = np.bincount((grams & np.uint64(FILTER_BITS - 1)).astype(np.int64), minlength=FILTER_BITS) & 1
     band = n.bit_length() - 1
@@ -86,7 +90,8 @@ def signature(grams: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarra
         keys = np.concatenate([keys, _band_keys(grams, band - 1, percent, differ)])
     total = np.add.reduce(mix64(grams ^ np.uint64(0x6A09E667F3BCC909)))
     return n, int(np.bitwise_xor.reduce(grams).view(np.int64)), int(total.view(np.int64)), \
-        np.packbits(bits.astype(np.uint8)).view(np.int64), keys.view(np.int64)
+        np.packbits(bits.astype(np.uint8)).view(np.int64), keys.view(np.int64), \
+        (grams[np.searchsorted(grams, keys) % n] >> np.uint64(33)).astype(np.int32)
 
 
 def _signatures(width: int, percent: int):
@@ -97,43 +102,51 @@ def _signatures(width: int, percent: int):
                 out = []
                 for k in range(len(rows) - 1):
                     grams = ngram_set(words[rows[k]: rows[k + 1]], width)
-                    out.append(signature(grams, percent) if len(grams) else (0, None, None, None, None))
+                    out.append(signature(grams, percent) if len(grams) else (0, None, None, None, None, None))
                 columns = [ids.slice(first, len(out))] + [
                     pa.array([r[i] for r in out], t) for i, t in
-                    enumerate((pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "h1", "h2", "bits", "keys"])
+                    enumerate((pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "h1", "h2", "bits", "keys", "marks"])
     return run
 
 
 def _bucket_pairs(members: int, pivots: int):
-    """Pairs to compare from a stream sorted by key and id. The first members of
-    the last key carry over to the next batch."""
+    """Pairs to compare from a stream of keys, ids and marks sorted by key and id.
+
+    Members of a bucket that is too large to compare all follow as ``crowded`` rows: a
+    key made of the old one and the mark, and the id. The first members of the last
+    key carry over to the next batch.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_key, held, passed = None, np.zeros(0, np.int64), 0
+        def rows(a: np.ndarray, b: np.ndarray, crowded: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), crowded))], ["a", "b", "crowded"])
+
+        held, passed = np.zeros((3, 0), np.int64), 0
         for batch in batches:
-            key, member = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            if not len(key):
+            new = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
+            if not new.shape[1]:
                 continue
-            if held_key is not None and key[0] == held_key:
-                past, n_before = held, len(held)
-            else:
-                past, n_before, passed = np.zeros(0, np.int64), 0, 0
-            key = np.concatenate([np.full(n_before, key[0]), key])
-            member = np.concatenate([past, member])
+            if not held.shape[1] or held[0, 0] != new[0, 0]:
+                held, passed = held[:, :0], 0
+            before = held.shape[1]
+            key, member, mark = np.concatenate([held, new], axis=1)
             start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            run = np.repeat(start, np.diff(np.r_[start, len(key)]))
-            place = np.arange(len(key)) - run
-            new = np.arange(len(key)) >= n_before
-            place[n_before: start[1] if len(start) > 1 else None] += passed
+            first = np.repeat(start, np.diff(np.r_[start, len(key)]))
+            place = np.arange(len(key)) - first
+            place[before: start[1] if len(start) > 1 else None] += passed
+            fresh = np.arange(len(key)) >= before
             for pivot in range(min(members - 1, int(place.max()))):
-                late = np.flatnonzero(new & (place > pivot) & ((place < members) | (pivot < pivots)))
+                late = np.flatnonzero(fresh & (place > pivot) & ((place < members) | (pivot < pivots)))
                 if len(late):
-                    a, b = member[run[late] + pivot], member[late]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            if len(start) > 1:
-                passed = 0
-            passed += max(len(key) - start[-1] - members, 0)
-            held_key, held = key[-1], member[start[-1]: start[-1] + members]
+                    a, b = member[first[late] + pivot], member[late]
+                    yield rows(np.minimum(a, b), np.maximum(a, b), False)
+            opened = first[fresh & (place == members)]
+            crowd = np.concatenate([(opened[:, None] + np.arange(members)).ravel(), np.flatnonzero(fresh & (place >= members))])
+            if len(crowd):
+                finer = mix64(key[crowd].view(np.uint64) ^ (mark[crowd].view(np.uint64) * MIX))
+                yield rows(finer.view(np.int64), member[crowd], True)
+            passed = (passed if len(start) == 1 else 0) + max(len(key) - start[-1] - members, 0)
+            held = np.stack([key, member, mark])[:, start[-1]: start[-1] + members]
     return run
 
 
@@ -187,21 +200,27 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     are repeated. Other columns of ``docs`` do not matter.
 
     Equal sets are folded into one representative before anything is compared.
-    In a bucket of equal sketch words the first ``members`` are compared with each
-    other and the rest with the first ``pivots``, so its cost is linear. Two documents that link
-    with each other but with neither of those share n-grams that these lack, and meet in
-    the smaller buckets of such n-grams.
+    In a bucket of equal sketch words up to ``members`` are all compared with each
+    other. In a larger one the rest is compared with the first ``pivots``, and all are dealt
+    to smaller buckets by an n-gram sampled from each, so that its cost stays linear:
+    copies of one text link through the first ones, and documents that share a common passage
+    part by what else they hold.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = written(source.mapInArrow(_signatures(width, percent),
-                                     "id long, n long, h1 long, h2 long, bits array<long>, keys array<long>"), "shingles")
+                                     "id long, n long, h1 long, h2 long, bits array<long>, keys array<long>, marks array<int>"), "shingles")
     known = rows.where("id is not null and n > 0")
-    classes = written(known.groupBy("n", "h1", "h2").agg(F.min(F.struct("id", "bits", "keys")).alias("first"))
-                      .select(F.col("first.id").alias("id"), "n", "h1", "h2", "first.bits", "first.keys"), "classes")
+    classes = written(known.groupBy("n", "h1", "h2").agg(F.min(F.struct("id", "bits", "keys", "marks")).alias("first"))
+                      .select(F.col("first.id").alias("id"), "n", "h1", "h2", "first.bits", "first.keys", "first.marks"), "classes")
+
+    def met(entries: DataFrame) -> DataFrame:
+        return entries.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
+            _bucket_pairs(members, pivots), "a long, b long, crowded boolean")
 
-    entries = classes.select(F.explode("keys").alias("key"), "id")
-    pairs = (entries.repartition("key").sortWithinPartitions("key", "id")
-             .mapInArrow(_bucket_pairs(members, pivots), "a long, b long").distinct())
+    entries = classes.select("id", F.explode(F.arrays_zip("keys", "marks")).alias("entry"))
+    wide = written(met(entries.select("entry.keys", "id", "entry.marks").toDF("key", "id", "mark")), "met")
+    finer = met(wide.where("crowded").select(F.col("a").alias("key"), F.col("b").alias("id"), F.lit(0).alias("mark")))
+    pairs = wide.union(finer).where("not crowded").select("a", "b").distinct()
     side = {c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab"}
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")

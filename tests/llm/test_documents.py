@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dishflow.llm.jaccard import near_duplicate_components, signature
+from dishflow.llm.jaccard import _bucket_pairs, near_duplicate_components, signature
 from dishflow.llm.mixing import mix_sources, plan_flow, source_targets
 from dishflow.llm.ngrams import backoff_scores
 from dishflow.llm.outliers import quality_outliers
@@ -61,6 +62,24 @@ def test_linked_sets_of_every_small_size_meet():
             assert len(np.intersect1d(signature(part, 75)[4], signature(grams, 75)[4])), n
 
 
+@pytest.mark.parametrize("rows", [1, 7, 50, 400])
+def test_bucket_pairs_do_not_depend_on_batches(rows):
+    key, ids = np.sort(np.random.default_rng(0).integers(0, 12, 400) ** 2), np.arange(400)
+    stream = pa.table({"key": key, "id": ids, "mark": np.zeros(400, np.int32)}).to_batches(max_chunksize=rows)
+    found = [tuple(r.values()) for b in _bucket_pairs(8, 2)(iter(stream)) for r in b.to_pylist()]
+    groups = [ids[key == k].tolist() for k in np.unique(key)]
+    pairs = [(g[i], g[j]) for g in groups for j in range(len(g)) for i in range(j) if j < 8 or i < 2]
+    assert sorted((a, b) for a, b, crowded in found if not crowded) == sorted(pairs)
+    assert sorted(b for _, b, crowded in found if crowded) == sorted(i for g in groups if len(g) > 8 for i in g)
+
+
+def test_links_among_many_documents_with_a_common_passage(spark):
+    passage = prose(9, 40)
+    rows = [(2 * k + copy, " ".join([*passage, *(f"d{k}x{j}" for j in range(40)), f"end{copy}"])) for k in range(400) for copy in (0, 1)]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found.collect())
+
+
 def test_large_bucket_keeps_its_links(spark):
     base = prose(5, 120)
     rows = [(k, " ".join([*base[:k % 120], f"e{k}", *base[k % 120 + 1:]])) for k in range(300)]
