@@ -33,7 +33,7 @@ PUBLISHED = 48
 FILTER_BITS = 1024
 # Members of a bucket of at most this size are all compared with each other. In a larger
 # one, later members meet the first few, and all are dealt to smaller buckets.
-MEMBERS, PIVOTS = 16, 2
+MEMBERS, PIVOTS = 16, 8
 
 
 @lru_cache(maxsize=256)
@@ -204,7 +204,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     other. In a larger one the rest is compared with the first ``pivots``, and all are dealt
     to smaller buckets by an n-gram sampled from each, so that its cost stays linear:
     copies of one text link through the first ones, and documents that share a common passage
-    part by what else they hold.
+    part by what else they hold. Not every link is certain to be found in such a bucket: two
+    short documents that are similar by a very common passage alone can stay apart.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = written(source.mapInArrow(_signatures(width, percent),
