@@ -8,6 +8,10 @@ Two documents of similarity ``t`` differ in at most ``(1 - t) / (1 + t)`` of
 their summed sizes: with more sketch words than that, at least one word is
 equal (pigeonhole), and equal words are found by a hash join. Documents are
 banded by set size, so that a band's sketch length fits its sizes.
+
+A passage that very many documents share fills buckets whose members cannot all
+be compared. Documents that could have links in such buckets alone are searched
+once more by their rarest n-grams, across the groups found so far.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishflow.llm.components import connected_components
@@ -32,7 +36,7 @@ from dishflow.llm.written import written
 PUBLISHED = 48
 FILTER_BITS = 1024
 # Members of a bucket of at most this size are all compared with each other. In a larger
-# one, later members meet the first few, and all are dealt to smaller buckets.
+# one, later members meet the first few, and the search by n-grams finds the other links.
 MEMBERS, PIVOTS = 16, 8
 
 
@@ -56,8 +60,9 @@ def ngram_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(windows(words, width))
 
 
-def _band_keys(grams: np.ndarray, band: int, percent: int, differ: int) -> np.ndarray:
-    """Keys under which a set meets all of a band that differ from it in ``differ`` n-grams at most.
+def _band_keys(grams: np.ndarray, band: int, percent: int, differ: int) -> tuple[np.ndarray, int]:
+    """Keys under which a set meets all of a band that differ from it in ``differ`` n-grams at most,
+    and the least number of keys that it shares with each of them.
 
     Words without an n-gram are no keys. Where too few others remain for one to be
     equal, as happens to small sets, each n-gram is a key too.
@@ -72,26 +77,23 @@ def _band_keys(grams: np.ndarray, band: int, percent: int, differ: int) -> np.nd
     words = np.bitwise_xor.reduceat(grams[order], first) + place[first] * MIX if len(first) else grams[:0]
     if length == published and len(first) <= differ:
         words = np.concatenate([words, grams ^ MIX])
-    return mix64(words + np.uint64(band))
-
+    shared = max(len(first) - differ, 1) if length == published else 1
+    return mix64(words + np.uint64(band)), shared
 
-def signature(grams: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarray, np.ndarray, np.ndarray]:
-    """Set size, two whole-set hashes, parity bits, keys and their marks of a non-empty set.
 
-    A key's mark is the n-gram that follows the key in the order of hashes, a sample that two
-    sets share as often as they share n-grams.
-    """
+def signature(grams: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarray, np.ndarray, int]:
+    """Set size, two whole-set hashes, parity bits, keys, and the least number of keys shared with a link."""
     n = len(grams)
     bits = np.bincount((grams & np.uint64(FILTER_BITS - 1)).astype(np.int64), minlength=FILTER_BITS) & 1
     band = n.bit_length() - 1
-    keys = _band_keys(grams, band, percent, n * (100 - percent) // percent)
+    keys, shared = _band_keys(grams, band, percent, n * (100 - percent) // percent)
     if band and -(-n * percent // 100) < 2 ** band:
         differ = (n + 2 ** band - 1) * (100 - percent) // (100 + percent)
-        keys = np.concatenate([keys, _band_keys(grams, band - 1, percent, differ)])
+        lower, fewer = _band_keys(grams, band - 1, percent, differ)
+        keys, shared = np.concatenate([keys, lower]), min(shared, fewer)
     total = np.add.reduce(mix64(grams ^ np.uint64(0x6A09E667F3BCC909)))
     return n, int(np.bitwise_xor.reduce(grams).view(np.int64)), int(total.view(np.int64)), \
-        np.packbits(bits.astype(np.uint8)).view(np.int64), keys.view(np.int64), \
-        (grams[np.searchsorted(grams, keys) % n] >> np.uint64(33)).astype(np.int32)
+        np.packbits(bits.astype(np.uint8)).view(np.int64), keys.view(np.int64), shared
 
 
 def _signatures(width: int, percent: int):
@@ -105,31 +107,30 @@ def _signatures(width: int, percent: int):
                     out.append(signature(grams, percent) if len(grams) else (0, None, None, None, None, None))
                 columns = [ids.slice(first, len(out))] + [
                     pa.array([r[i] for r in out], t) for i, t in
-                    enumerate((pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "h1", "h2", "bits", "keys", "marks"])
+                    enumerate((pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "h1", "h2", "bits", "keys", "shared"])
     return run
 
 
 def _bucket_pairs(members: int, pivots: int):
-    """Pairs to compare from a stream of keys, ids and marks sorted by key and id.
+    """Pairs to compare from a stream of keys and ids sorted by both.
 
-    Members of a bucket that is too large to compare all follow as ``crowded`` rows: a
-    key made of the old one and the mark, and the id. The first members of the last
-    key carry over to the next batch.
+    Each member of a bucket that is too large to compare all is also paired with itself.
+    The first members of the last key carry over to the next batch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(a: np.ndarray, b: np.ndarray, crowded: bool) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), crowded))], ["a", "b", "crowded"])
+        def rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-        held, passed = np.zeros((3, 0), np.int64), 0
+        held, passed = np.zeros((2, 0), np.int64), 0
         for batch in batches:
-            new = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
+            new = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
             if not new.shape[1]:
                 continue
             if not held.shape[1] or held[0, 0] != new[0, 0]:
                 held, passed = held[:, :0], 0
             before = held.shape[1]
-            key, member, mark = np.concatenate([held, new], axis=1)
+            key, member = np.concatenate([held, new], axis=1)
             start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             first = np.repeat(start, np.diff(np.r_[start, len(key)]))
             place = np.arange(len(key)) - first
@@ -138,15 +139,13 @@ def _bucket_pairs(members: int, pivots: int):
             for pivot in range(min(members - 1, int(place.max()))):
                 late = np.flatnonzero(fresh & (place > pivot) & ((place < members) | (pivot < pivots)))
                 if len(late):
-                    a, b = member[first[late] + pivot], member[late]
-                    yield rows(np.minimum(a, b), np.maximum(a, b), False)
+                    yield rows(member[first[late] + pivot], member[late])
             opened = first[fresh & (place == members)]
-            crowd = np.concatenate([(opened[:, None] + np.arange(members)).ravel(), np.flatnonzero(fresh & (place >= members))])
+            crowd = member[np.concatenate([(opened[:, None] + np.arange(members)).ravel(), np.flatnonzero(fresh & (place >= members))])]
             if len(crowd):
-                finer = mix64(key[crowd].view(np.uint64) ^ (mark[crowd].view(np.uint64) * MIX))
-                yield rows(finer.view(np.int64), member[crowd], True)
+                yield rows(crowd, crowd)
             passed = (passed if len(start) == 1 else 0) + max(len(key) - start[-1] - members, 0)
-            held = np.stack([key, member, mark])[:, start[-1]: start[-1] + members]
+            held = np.stack([key, member])[:, start[-1]: start[-1] + members]
     return run
 
 
@@ -184,6 +183,45 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _verified(percent), "a long, b long")
 
 
+def _similar(percent: int) -> Column:
+    """Whether sizes and parity bits of the sets a and b allow a link."""
+    differ = sum(F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(FILTER_BITS // 64))
+    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    return (small * 100 >= large * percent) & (differ * (100 + percent) <= (small + large) * (100 - percent))
+
+
+def _single_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            ids, sets = (c.slice(at, 1000) for c in batch.columns)
+            grams = [np.frombuffer(s.as_buffer(), np.int64) for s in sets]
+            rows = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(np.concatenate(grams))], ["id", "gram"])
+
+
+def _pairs_across_groups(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``crowd`` (``id, n, bits, component``) in unlike components that can be links.
+
+    With the n-grams of each set in one order, the rarest first, two linked sets share one of
+    the first ``n - percent% * n + 1`` of both. Members of the largest component under an
+    n-gram meet only those of other components, so a group of near copies costs nothing.
+    """
+    grams = written(sets.mapInArrow(_single_grams, "id long, gram long"), "grams")
+    number = grams.groupBy("gram").agg(F.count("*").alias("number")).where("number > 1")
+    commonest = Window.partitionBy("id").orderBy(F.desc("number"), "gram")
+    rare = grams.join(number, "gram").withColumn("place", F.row_number().over(commonest)).join(
+        crowd.select("id", "n", "component"), "id").where(F.col("place") * 100 >= F.col("n") * percent).select("gram", "id", "component")
+    rare = written(rare, "rare")
+    largest = rare.groupBy("gram", "component").agg(F.count("*").alias("number")).groupBy("gram").agg(
+        F.max(F.struct("number", "component"))["component"].alias("largest"), F.count("*").alias("components")).where("components > 1")
+    mixed = written(rare.join(largest.select("gram", "largest"), "gram").join(crowd.select("id", "n", "bits"), "id"), "mixed")
+    side = {c: mixed.select("gram", *(F.col(name).alias(f"{name}_{c}") for name in ("id", "n", "bits", "component", "largest"))) for c in "ab"}
+    return side["a"].where("component_a != largest_a").join(side["b"], "gram").where(
+        (F.col("component_a") != F.col("component_b"))
+        & ((F.col("component_b") == F.col("largest_b")) | (F.col("id_a") < F.col("id_b"))) & _similar(percent)).select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               width: int = 5, percent: int = 75, members: int = MEMBERS, pivots: int = PIVOTS) -> DataFrame:
     """Group documents that reach each other through links of n-gram similarity.
@@ -201,39 +239,29 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Equal sets are folded into one representative before anything is compared.
     In a bucket of equal sketch words up to ``members`` are all compared with each
-    other. In a larger one the rest is compared with the first ``pivots``, and all are dealt
-    to smaller buckets by an n-gram sampled from each, so that its cost stays linear:
-    copies of one text link through the first ones, and documents that share a common passage
-    part by what else they hold. Not every link is certain to be found in such a bucket: two
-    short documents that are similar by a very common passage alone can stay apart.
+    other; in a larger one the rest is compared with the first ``pivots``. A document
+    whose links could all lie in such buckets is then compared, by its rarest
+    n-grams, with those of other groups, so these numbers affect the cost only.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = written(source.mapInArrow(_signatures(width, percent),
-                                     "id long, n long, h1 long, h2 long, bits array<long>, keys array<long>, marks array<int>"), "shingles")
+                                     "id long, n long, h1 long, h2 long, bits array<long>, keys array<long>, shared int"), "shingles")
     known = rows.where("id is not null and n > 0")
-    classes = written(known.groupBy("n", "h1", "h2").agg(F.min(F.struct("id", "bits", "keys", "marks")).alias("first"))
-                      .select(F.col("first.id").alias("id"), "n", "h1", "h2", "first.bits", "first.keys", "first.marks"), "classes")
+    classes = written(known.groupBy("n", "h1", "h2").agg(F.min(F.struct("id", "bits", "keys", "shared")).alias("first"))
+                      .select(F.col("first.id").alias("id"), "n", "h1", "h2", "first.bits", "first.keys", "first.shared"), "classes")
 
-    def met(entries: DataFrame) -> DataFrame:
-        return entries.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
-            _bucket_pairs(members, pivots), "a long, b long, crowded boolean")
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = classes.join(ids, "id", "left_semi").select("id", "h1")
+        return written(source.join(ids, "id", "left_semi").mapInArrow(_sets(width), "id long, h1 long, grams binary")
+                       .join(wanted, ["id", "h1"]).dropDuplicates(["id"]).select("id", "grams"), "sets")
 
-    entries = classes.select("id", F.explode(F.arrays_zip("keys", "marks")).alias("entry"))
-    wide = written(met(entries.select("entry.keys", "id", "entry.marks").toDF("key", "id", "mark")), "met")
-    finer = met(wide.where("crowded").select(F.col("a").alias("key"), F.col("b").alias("id"), F.lit(0).alias("mark")))
-    pairs = wide.union(finer).where("not crowded").select("a", "b").distinct()
+    met = written(classes.select(F.explode("keys").alias("key"), "id").repartition("key").sortWithinPartitions("key", "id")
+                  .mapInArrow(_bucket_pairs(members, pivots), "a long, b long"), "met")
     side = {c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab"}
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    candidates = written(pairs.join(side["a"], "a").join(side["b"], "b")
-                         .where((small * 100 >= large * percent) & (F.col("a") != F.col("b"))
-                                & (differ * (100 + percent) <= (small + large) * (100 - percent)))
-                         .select("a", "b"), "candidates")
-
-    asked = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
-    wanted = classes.join(asked, "id", "left_semi").select("id", "h1")
-    sets = written(source.join(asked, "id", "left_semi").mapInArrow(_sets(width), "id long, h1 long, grams binary")
-                   .join(wanted, ["id", "h1"]).dropDuplicates(["id"]).select("id", "grams"), "sets")
+    candidates = written(met.where("a != b").distinct().join(side["a"], "a").join(side["b"], "b")
+                         .where(_similar(percent)).select("a", "b").distinct(), "candidates")
+
+    sets = sets_of(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct())
     # A first link per document joins most groups; the pairs left inside one group need no check.
     links = written(_verify(candidates.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links")
     groups = written(connected_components(links), "groups")
@@ -241,7 +269,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     rest = candidates.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
         ~F.coalesce(F.col("of_a"), "a").eqNullSafe(F.coalesce(F.col("of_b"), "b"))).select("a", "b")
     more = written(_verify(rest.join(links, ["a", "b"], "left_anti"), sets, percent), "links")
-    joined = connected_components(groups.select("node", "component").union(more)).withColumnRenamed("node", "id")
+    groups = written(connected_components(groups.select("node", "component").union(more)).withColumnRenamed("node", "id"), "groups")
+
+    crowded = met.where("a = b").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("crowded"))
+    crowd = written(classes.join(crowded, "id").where("crowded >= shared").join(groups, "id", "left").select(
+        "id", "n", "bits", F.coalesce("component", "id").alias("component")), "crowd")
+    sets = sets_of(crowd.select("id"))
+    across = written(_verify(_pairs_across_groups(crowd, sets, percent), sets, percent), "links")
+    joined = connected_components(groups.select("id", "component").union(across)).withColumnRenamed("node", "id")
 
     named = classes.select("id", "n", "h1", "h2").join(joined, "id", "left").select(
         "n", "h1", "h2", F.coalesce("component", "id").alias("component"))

@@ -65,12 +65,12 @@ def test_linked_sets_of_every_small_size_meet():
 @pytest.mark.parametrize("rows", [1, 7, 50, 400])
 def test_bucket_pairs_do_not_depend_on_batches(rows):
     key, ids = np.sort(np.random.default_rng(0).integers(0, 12, 400) ** 2), np.arange(400)
-    stream = pa.table({"key": key, "id": ids, "mark": np.zeros(400, np.int32)}).to_batches(max_chunksize=rows)
+    stream = pa.table({"key": key, "id": ids}).to_batches(max_chunksize=rows)
     found = [tuple(r.values()) for b in _bucket_pairs(8, 2)(iter(stream)) for r in b.to_pylist()]
     groups = [ids[key == k].tolist() for k in np.unique(key)]
     pairs = [(g[i], g[j]) for g in groups for j in range(len(g)) for i in range(j) if j < 8 or i < 2]
-    assert sorted((a, b) for a, b, crowded in found if not crowded) == sorted(pairs)
-    assert sorted(b for _, b, crowded in found if crowded) == sorted(i for g in groups if len(g) > 8 for i in g)
+    assert sorted((a, b) for a, b in found if a != b) == sorted(pairs)
+    assert sorted(a for a, b in found if a == b) == sorted(i for g in groups if len(g) > 8 for i in g)
 
 
 def test_links_among_many_documents_with_a_common_passage(spark):
@@ -87,6 +87,24 @@ def test_large_bucket_keeps_its_links(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_short_texts_around_a_common_passage_lose_no_link(spark):
+    draw, passage = np.random.default_rng(3), prose(9, 50)
+    texts = {}
+    for k in range(500):
+        own = [f"o{draw.integers(40)}x{j}" for j in range(draw.integers(0, 24))]
+        texts[k] = passage[draw.integers(0, 6):] + own
+    sets = {k: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} for k, w in texts.items()}
+    lowest = {k: k for k in sets}
+    links = [(a, b) for a in sets for b in range(a) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    while any(lowest[a] != lowest[b] for a, b in links):
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = near_duplicate_components(spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()], "doc_id long, text string"),
+                                      members=4, pivots=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == lowest
+    assert len(set(lowest.values())) > 20
+
+
 def test_backoff_scores_equal_counting(docs):
     texts = [(r.doc_id, WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))) for r in docs.collect()]
     counts = Counter(tuple(w[k:k + n]) for _, w in texts for n in (1, 2, 3) for k in range(len(w) - n + 1))
