@@ -38,6 +38,8 @@ FILTER_BITS = 1024
 # Members of a bucket of at most this size are all compared with each other. In a larger
 # one, later members meet the first few, and the search by n-grams finds the other links.
 MEMBERS, PIVOTS = 16, 2
+# Bits of the map of ids that is broadcast to keep other texts out of a shuffle: 8 MB at any input size.
+ID_BITS = 1 << 26
 
 
 @lru_cache(maxsize=256)
@@ -183,6 +185,16 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _verified(percent), "a long, b long")
 
 
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``, and a few others that share a bit with one."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)) + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("map"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substr("map", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "bucket").where(
+        F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _similar(percent: int) -> Column:
     """Whether sizes and parity bits of the sets a and b allow a link."""
     differ = sum(F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(FILTER_BITS // 64))
@@ -250,18 +262,19 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     classes = written(known.groupBy("n", "h1", "h2").agg(F.min(F.struct("id", "bits", "keys", "shared")).alias("first"))
                       .select(F.col("first.id").alias("id"), "n", "h1", "h2", "first.bits", "first.keys", "first.shared"), "classes")
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = classes.join(ids, "id", "left_semi").select("id", "h1")
-        return written(source.join(ids, "id", "left_semi").mapInArrow(_sets(width), "id long, h1 long, grams binary")
-                       .join(wanted, ["id", "h1"]).dropDuplicates(["id"]).select("id", "grams"), "sets")
-
     met = written(classes.select(F.explode("keys").alias("key"), "id").repartition("key").sortWithinPartitions("key", "id")
                   .mapInArrow(_bucket_pairs(members, pivots), "a long, b long"), "met")
     side = {c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab"}
     candidates = written(met.where("a != b").distinct().join(side["a"], "a").join(side["b"], "b")
                          .where(_similar(percent)).select("a", "b").distinct(), "candidates")
 
-    sets = sets_of(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct())
+    crowded = met.where("a = b").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("crowded"))
+    crowd = written(classes.join(crowded, "id").where("crowded >= shared").select("id", "n", "bits"), "crowd")
+
+    asked = written(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(crowd.select("id")).distinct(), "asked")
+    wanted = classes.join(asked, "id", "left_semi").select("id", "h1")
+    sets = written(_likely_among(source, asked).join(asked, "id", "left_semi").mapInArrow(_sets(width), "id long, h1 long, grams binary")
+                   .join(wanted, ["id", "h1"]).dropDuplicates(["id"]).select("id", "grams"), "sets")
     # A first link per document joins most groups; the pairs left inside one group need no check.
     links = written(_verify(candidates.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links")
     groups = written(connected_components(links), "groups")
@@ -271,11 +284,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     more = written(_verify(rest.join(links, ["a", "b"], "left_anti"), sets, percent), "links")
     groups = written(connected_components(groups.select("node", "component").union(more)).withColumnRenamed("node", "id"), "groups")
 
-    crowded = met.where("a = b").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("crowded"))
-    crowd = written(classes.join(crowded, "id").where("crowded >= shared").join(groups, "id", "left").select(
-        "id", "n", "bits", F.coalesce("component", "id").alias("component")), "crowd")
-    sets = sets_of(crowd.select("id"))
-    across = written(_verify(_pairs_across_groups(crowd, sets, percent), sets, percent), "links")
+    crowd = written(crowd.join(groups, "id", "left").select("id", "n", "bits", F.coalesce("component", "id").alias("component")), "crowd")
+    across = written(_verify(_pairs_across_groups(crowd, sets.join(crowd, "id", "left_semi"), percent), sets, percent), "links")
     joined = connected_components(groups.select("id", "component").union(across)).withColumnRenamed("node", "id")
 
     named = classes.select("id", "n", "h1", "h2").join(joined, "id", "left").select(
