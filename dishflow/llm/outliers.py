@@ -21,13 +21,14 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 # Transformed statistics and the least standard deviation that each is given:
 # most clean documents have no symbols or repeats at all, and a first one must
-# not make a document an outlier.
+# not make a document an outlier. Each is small enough that its statistic can
+# reject a document alone: symbols above about 6 %, repeats above about 49 %.
 MEASURES: dict[str, tuple[str, float]] = {
     "log_words": ("ln(n_words)", 0.5),
     "word_length": ("word_chars / n_words", 0.5),
-    "symbols": ("sqrt(n_symbols / word_chars)", 0.06),
-    "dup_lines": ("sqrt(n_dup_lines / n_lines)", 0.15),
-    "repeats": ("sqrt(n_repeat_words / n_words)", 0.15),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.04),
+    "dup_lines": ("sqrt(n_dup_lines / n_lines)", 0.16),
+    "repeats": ("sqrt(n_repeat_words / n_words)", 0.117),
 }
 # Quantiles of the chi-squared distribution with five degrees of freedom.
 CHI2_MEDIAN = 4.351

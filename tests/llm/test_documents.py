@@ -145,6 +145,23 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert kept == set(range(300))
 
 
+def test_symbols_or_repeats_alone_reject(spark):
+    rows = [(k, " ".join(prose(k, 80 + k % 90)), "en", "s") for k in range(300)]
+    listed = [w + " |" if k % 3 else w for k, w in enumerate(prose(500, 120))]
+    again = prose(501, 100)
+    rows += [(1000, " ".join(listed), "en", "s"), (1001, " ".join([*again[:50], *prose(502, 100), *again[:50]]), "en", "s")]
+    found = quality_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == {1000, 1001}
+    assert found.where("base_failed").count() == 0
+
+
+def test_labelled_documents_are_told_apart(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    found = quality_outliers(docs).where("not base_failed").join(labels, "doc_id").groupBy("quality", "kept").count().collect()
+    counts = {(r.quality, r.kept): r["count"] for r in found}
+    assert set(counts) == {(0, False), (1, True)}
+
+
 def test_mix_meets_targets(spark):
     shared = [" ".join(prose(k, 60)) for k in range(40)]
     rows = [(k, " ".join(prose(1000 + k, 40 + k % 50)), f"s{k % 4}") for k in range(800)]
