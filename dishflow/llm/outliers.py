@@ -115,7 +115,8 @@ def quality_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     null where ``base_failed``) and ``kept``.
 
     Groups are language and source; one with fewer than ``least_group`` documents to
-    learn from is judged with its language, or with all documents. Null and empty texts have no
+    learn from is judged by a model of its whole language, or of all documents if the
+    language has fewer too. Null and empty texts have no
     words and fail; a null language or source is a value like any other; an empty table
     gives no rows. Equal rows get equal verdicts. Columns of ``docs`` that have the names of
     new ones are replaced.
@@ -135,8 +136,11 @@ def quality_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         F.col(key), F.col(key).alias(f"own_{key}")) for key in ("by_lang", "by_source")}
     group = F.coalesce("own_by_source", "own_by_lang", F.lit("all"))
     groups = written(counts.drop("n").join(large["by_source"], "by_source", "left").join(large["by_lang"], "by_lang", "left")
-                     .select("by_source", group.alias("group")), "groups")
-    sound = stats.where("not base_failed").select("by_source", *names).join(groups, "by_source")
+                     .select("by_source", "by_lang", group.alias("group")), "groups")
+    # A language that small sources are judged with is learned from its large sources too.
+    learned = groups.select("by_source", F.explode(F.array("by_source", "by_lang", F.lit("all"))).alias("group")).join(
+        groups.select("group").distinct(), "group", "left_semi")
+    sound = stats.where("not base_failed").select("by_source", *names).join(written(learned, "learned"), "by_source")
 
     centre = written(sound.groupBy("group").agg(*[_median(n).alias(f"mean_{i}") for i, n in enumerate(names)]), "centre")
     spread = sound.join(centre, "group").groupBy("group").agg(
@@ -149,7 +153,7 @@ def quality_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         model = written(_model(near.join(limit, "group").where("d <= limit"), names, floors), "model")
     # The covariance of the central part is too small for the whole; the median distance tells by how much.
     scale = sound.join(model, "group").groupBy("group").agg(F.greatest(_median(_distance(names)) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    judged = stats.join(groups, "by_source", "left").join(model.join(scale, "group"), "group", "left")
+    judged = stats.join(groups.select("by_source", "group"), "by_source", "left").join(model.join(scale, "group"), "group", "left")
     distance = F.when(~F.col("base_failed"), _distance(names) / F.col("scale"))
     back = [F.col("kept_text" if c == text_col else f"in_{c}").alias(c) for c in docs.columns
             if (keep_text or c != text_col) and c not in NEW_COLUMNS]

@@ -162,6 +162,18 @@ def test_labelled_documents_are_told_apart(spark, sf001):
     assert set(counts) == {(0, False), (1, True)}
 
 
+def test_small_sources_are_judged_with_their_language(spark):
+    # Made-up junk: words with symbols, in sources too small to learn from.
+    def junk(k):
+        return " ".join(w + "###" for w in prose(k, 100))
+
+    rows = [(k, " ".join(prose(k, 80 + k % 90)), "en", "large") for k in range(600)]
+    rows += [(1000, junk(1), "en", None), (1001, " ".join(prose(7, 90)), "en", None), (1002, junk(2), "xx", "one")]
+    rows += [(2000 + k, junk(k), "en", "small") for k in range(150)]
+    found = quality_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("kept").collect()} == {*range(600), 1001}
+
+
 def test_mix_meets_targets(spark):
     shared = [" ".join(prose(k, 60)) for k in range(40)]
     rows = [(k, " ".join(prose(1000 + k, 40 + k % 50)), f"s{k % 4}") for k in range(800)]
