@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 # Elements whose content is never text of the page.
 HIDDEN = "script style noscript template iframe svg object canvas audio video math title textarea select button datalist"
 ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+HIDDEN_TAG = re.compile(rf"<(?:!--.*?(?:-->|\Z)|(?P<close>/?)(?P<name>{HIDDEN.replace(' ', '|')})(?![a-z0-9:-])(?P<rest>{ATTRIBUTES}|[^>]*+)>)",
+                        re.IGNORECASE | re.DOTALL)
+CODE_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>|\Z", re.IGNORECASE) for name in ("script", "style")}
+# A slash at the end of a value without quotes belongs to the value.
+SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s=\"']+)/\Z")
 TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)"
-    rf"|(?P<hidden>{HIDDEN.replace(' ', '|')})\b{ATTRIBUTES}>.*?(?:</(?P=hidden)\s*+>|\Z)"
     rf"|(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>{ATTRIBUTES}|[^>]*+)>"
     r"|[!?/][^>]*+>)", re.IGNORECASE | re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -67,6 +71,29 @@ class Block:
     linked: int = 0
 
 
+def hidden_spans(page: str) -> dict[int, int]:
+    """Where each element that is never text starts, and where reading goes on after it.
+
+    A self-closed element hides nothing, nor does one without an end tag, unless it
+    holds code.
+    """
+    spans, opened, at = {}, {}, 0
+    while tag := HIDDEN_TAG.search(page, at):
+        at, name = tag.end(), (tag["name"] or "").lower()
+        if tag["close"]:
+            if opened.get(name):
+                spans[opened[name].pop()] = at
+        elif name:
+            spans[tag.start()] = at
+            if SELF_CLOSED.search(tag["rest"]):
+                continue
+            if name in CODE_ENDS:
+                at = spans[tag.start()] = CODE_ENDS[name].search(page, at).end()
+            else:
+                opened.setdefault(name, []).append(tag.start())
+    return spans
+
+
 def read_blocks(page: str) -> list[tuple[str, Block]]:
     """Blocks of visible text with references decoded and white space made single spaces."""
     stack, number, blocks, open_block, links = [Element("", 0)], 0, [], None, 0
@@ -87,10 +114,12 @@ def read_blocks(page: str) -> list[tuple[str, Block]]:
         if links:
             open_block.linked += len(text)
 
-    at = 0
-    for token in TOKEN.finditer(page):
+    at, hidden = 0, hidden_spans(page)
+    while token := TOKEN.search(page, at):
         say(page[at:token.start()])
-        at = token.end()
+        at = hidden.get(token.start(), token.end())
+        if token.start() in hidden:
+            continue
         name = (token["name"] or "").lower()
         if not name:
             continue

@@ -101,6 +101,17 @@ def test_article_without_its_surroundings(spark):
     assert got[1].n_chars == len("\n\n".join(want)) and (got[2].text, got[3].text) == ("", "") and got[4].text.startswith("Broken page")
 
 
+@pytest.mark.parametrize("tag", ["<svg class='icon'/>", "<svg/>", "<math />", "<video src=a.mp4>", "<object>", "<button>", "<select>", "<script src='a.js'/>"])
+def test_elements_without_end_hide_no_text(tag):
+    page = f"<article><p>Words before {tag}and after the element.</p><p>The next paragraph.</p><svg><text>no</text></svg></article>"
+    assert main_text(page) == "Words before and after the element.\n\nThe next paragraph."
+
+
+def test_hidden_elements_end_at_their_own_end():
+    page = "<article><p>One <object>no<object>no</object>no</object>two <script src=/a/>no</script>three.</p><p>Four.</p><script>no <p>no</p>"
+    assert main_text(page) == "One two three.\n\nFour."
+
+
 def test_cut_is_the_cheapest_labelling():
     draw = np.random.default_rng(5)
     for _ in range(60):
