@@ -30,7 +30,7 @@ TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)"
     rf"|(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>{ATTRIBUTES}|[^>]*+)>"
     r"|[!?/][^>]*+>)", re.IGNORECASE | re.DOTALL)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN_STYLE = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
                    "strong sub sup time tt u var wbr img td th".split())
@@ -46,8 +46,14 @@ BESIDE_NAMES = frozenset(
     "overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer masthead topbar toolbar comment comments respond reply "
     "replies disqus discussion share sharing social related recommended recommendations newsletter subscribe subscription signup login "
     "search widget pagination pager copyright contentinfo complementary".split())
+# Of these, the ones that parts of an article hardly ever have as their class.
+FOREIGN_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr popup modal "
+                          "overlay nav navbar breadcrumb breadcrumbs sidebar newsletter subscribe signup login pagination pager".split())
+COMMENT_NAMES = frozenset("comment comments disqus respond replies".split())
 ARTICLE_NAMES = frozenset("article content entry story post main body".split())
 
+# What such names take from the score of a block inside an article.
+DOUBT, STRONG_DOUBT = 4.0, 8.0
 SCALE = 100
 NEXT_TIE, SIBLING_TIE = 0.6, 0.6
 
@@ -59,6 +65,7 @@ class Element:
     beside: bool = False
     article: bool = False
     hidden: bool = False
+    doubt: float = 0.0
 
 
 @dataclass
@@ -67,6 +74,7 @@ class Block:
     element: str
     beside: bool
     article: bool
+    doubt: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -94,6 +102,16 @@ def hidden_spans(page: str) -> dict[int, int]:
     return spans
 
 
+def name_doubt(element: str, names: set[str], ids: set[str]) -> float:
+    """How much an element's names speak against its being part of the article around it.
+
+    Ids of sections are often made from the words of their heading, so they say little.
+    """
+    made = element == "section" or "section" in names
+    strong = not FOREIGN_NAMES.isdisjoint(names if made else names | ids) or not COMMENT_NAMES.isdisjoint(names) or bool(ids) and ids <= COMMENT_NAMES
+    return STRONG_DOUBT if strong else 0.0 if BESIDE_NAMES.isdisjoint(names | ids) else DOUBT
+
+
 def read_blocks(page: str) -> list[tuple[str, Block]]:
     """Blocks of visible text with references decoded and white space made single spaces."""
     stack, number, blocks, open_block, links = [Element("", 0)], 0, [], None, 0
@@ -108,7 +126,7 @@ def read_blocks(page: str) -> list[tuple[str, Block]]:
                 return
             holder = next((e for e in reversed(stack) if e.name not in INLINE), stack[0])
             outer = stack[stack.index(holder) - 1] if holder.name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "dt", "dd") else holder
-            open_block = Block(outer.number, holder.name, top.beside, top.article)
+            open_block = Block(outer.number, holder.name, top.beside, top.article, top.doubt)
             blocks.append(open_block)
         open_block.parts.append(text)
         if links:
@@ -149,11 +167,18 @@ def read_blocks(page: str) -> list[tuple[str, Block]]:
         number += 1
         above = stack[-1]
         rest = token["rest"]
-        names = set(re.split(r"[^a-z0-9]+", " ".join(a or b or c for a, b, c in NAMED.findall(rest)).lower())) if rest and name != "body" and name != "html" else ()
-        inside = above.article or name in ("article", "main") or (name in ("div", "section") and not ARTICLE_NAMES.isdisjoint(names))
-        beside = (above.beside or name in BESIDE or (name == "header" and not above.article)
-                  or (name not in ("main", "article") or not inside or "comment" in names) and not BESIDE_NAMES.isdisjoint(names))
-        stack.append(Element(name, number, beside, inside, above.hidden or name == "head" or bool(rest and HIDDEN_STYLE.search(rest))))
+        names, ids = set(), set()
+        if rest and name not in ("body", "html"):
+            for kind, *values in NAMED.findall(rest):
+                if kind.lower() != "id" or not re.fullmatch("h[1-6]", name):
+                    (ids if kind.lower() == "id" else names).update(re.findall("[a-z0-9]+", "".join(values).lower()))
+        inside = above.article or name in ("article", "main") or (name in ("div", "section") and not ARTICLE_NAMES.isdisjoint(names | ids))
+        beside, doubt = above.beside or name in BESIDE or (name == "header" and not above.article), above.doubt
+        if above.article:
+            doubt = max(doubt, name_doubt(name, names, ids))
+        elif name not in ("main", "article") or "comment" in names | ids:
+            beside = beside or not BESIDE_NAMES.isdisjoint(names | ids)
+        stack.append(Element(name, number, beside, inside, above.hidden or name == "head" or bool(rest and HIDDEN_STYLE.search(rest)), doubt))
         links += name == "a"
         if name == "body":
             stack[-1].hidden = False
@@ -166,7 +191,7 @@ def block_score(text: str, block: Block) -> float:
     """Log-odds that a block belongs to the article."""
     if block.beside:
         return -8.0
-    score = 3.0 if block.article else -1.0
+    score = (3.0 if block.article else -1.0) - block.doubt
     score += min(len(text) / 80, 3.0) + (1.0 if block.element in ("p", "h1", "h2", "h3", "blockquote", "pre", "li") else 0.0)
     score -= 4.0 * min(block.linked / max(len(text), 1), 1.0)
     if text.startswith(("©", "Copyright", "(c)")):

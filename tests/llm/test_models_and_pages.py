@@ -112,6 +112,13 @@ def test_hidden_elements_end_at_their_own_end():
     assert main_text(page) == "One two three.\n\nFour."
 
 
+@pytest.mark.parametrize("name", ["discussion", "related-work", "search", "share-of-costs", "notice", "navigation", "subscription", "cookies", "login-comments"])
+def test_sections_of_an_article_stay_whatever_their_id(name):
+    parts = ["Title", "It begins here.", "A heading", "One paragraph of this section.", "And a second, longer one, with some more words in it.", "It ends here."]
+    page = ("<article><h1>{}</h1><p>{}</p><section id='%s'><h2 id='%s'>{}</h2><p>{}</p><p>{}</p></section><p>{}</p></article>" % (name, name)).format(*parts)
+    assert main_text(page).split("\n\n") == parts
+
+
 def test_cut_is_the_cheapest_labelling():
     draw = np.random.default_rng(5)
     for _ in range(60):
