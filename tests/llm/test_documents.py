@@ -188,6 +188,16 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, out.collect())) == sorted(map(str, again.collect()))
 
 
+def test_copies_are_not_repeated_while_other_texts_are_unused(spark):
+    same = " ".join(prose(1, 50))
+    rows = [(k, same if k < 300 else " ".join([f"u{k}", *prose(k, 49)]), "a") for k in range(900)]
+    rows += [(k, " ".join([f"u{k}", *prose(k, 49)]), "b") for k in range(1000, 2800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    half = mix_sources(docs, {"a": 1, "b": 5}).where("mix_times > 0 and source = 'a'")
+    uses = {r.text: r.uses for r in half.groupBy("text").agg(F.sum("mix_times").alias("uses")).collect()}
+    assert len(uses) == 450 and set(uses.values()) == {1}
+
+
 def test_flow_prefers_texts_not_yet_used():
     assert source_targets({"a": 100, "b": 10}, {"a": 1, "b": 1}, 110, 3) == {"a": 80, "b": 30}
     flows = plan_flow([("=a", 50, {"a": 50}), ("ab", 50, {"a": 50, "b": 50})], {"a": 50, "b": 50}, 3)
