@@ -127,7 +127,7 @@ def _held(rows: DataFrame) -> DataFrame:
     text = Window.partitionBy("__text")
     pairs = written(pairs.withColumns({"sources": F.array_sort(F.collect_list("source").over(text)), "copies": F.sum("n").over(text)}).withColumns({
         "home": F.col("source") == F.get("sources", F.pmod("__text", F.size("sources")).cast("int")), "set": F.to_json("sources")}), "pairs")
-    sets = pairs.where("home and size(sources) = 2").groupBy("set").agg(F.sum("words").alias("all")).orderBy(F.desc("all"), "set").limit(MOST_SETS)
+    sets = pairs.where("home and size(sources) > 1").groupBy("set").agg(F.sum("words").alias("all")).orderBy(F.desc("all"), "set").limit(MOST_SETS)
     known = F.col("all").isNotNull()
     return written(pairs.join(F.broadcast(sets), "set", "left").select(
         "__text", "source", "words", "n", "draw", "home", F.when(known, F.col("set")).otherwise(F.to_json(F.array("source"))).alias("group"),

@@ -198,6 +198,15 @@ def test_copies_are_not_repeated_while_other_texts_are_unused(spark):
     assert len(uses) == 450 and set(uses.values()) == {1}
 
 
+def test_texts_of_many_sources_are_told_apart(spark):
+    x, y, u = (" ".join(f"{name}{k}" for k in range(100)) for name in "xyu")
+    rows = [(k, x, s) for k, s in enumerate("abc")] + [(10 + k, y, s) for k, s in enumerate("def")] + [(20, u, "a")]
+    weights = {"a": 200, "b": 0, "c": 0, "d": 250, "e": 250, "f": 0}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = mix_sources(docs, weights).where("mix_times > 0 and source = 'a'").collect()
+    assert {(r.text[0], r.mix_times) for r in out} == {("x", 1), ("u", 1)}
+
+
 def test_flow_prefers_texts_not_yet_used():
     assert source_targets({"a": 100, "b": 10}, {"a": 1, "b": 1}, 110, 3) == {"a": 80, "b": 30}
     flows = plan_flow([("=a", 50, {"a": 50}), ("ab", 50, {"a": 50, "b": 50})], {"a": 50, "b": 50}, 3)
