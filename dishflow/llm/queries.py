@@ -19,6 +19,7 @@ from dishflow.llm.ngrams import backoff_scores
 from dishflow.llm.outliers import quality_outliers
 from dishflow.llm.packing import pack_documents
 from dishflow.llm.pages import extract_main_text
+from dishflow.llm.tokens import count_tokens
 from dishflow.llm.vectors import near_duplicate_vectors
 
 WEIGHTS = (5, 2, 1)
@@ -97,3 +98,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document goes in sequences of 1,024 tokens."""
     return pack_documents(table(spark, folder, "documents"), with_ids=False)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    docs = table(spark, folder, "documents")
+    return count_tokens(docs, "text", "doc_id").withColumn("over_limit", F.col("n_tokens") > 512)
