@@ -38,21 +38,21 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def _recent_letters() -> str:
-    """Letters and numbers that came after Unicode 3.2, as ranges of a character class.
+def _recent_letters() -> frozenset[str]:
+    """Letters and numbers that came after Unicode 3.2.
 
     Two libraries can disagree on whether these are letters, so whoever splits a text
     without the tokenizer must leave texts that hold them to it.
     """
-    old, ranges = unicodedata.ucd_3_2_0, []
-    for found in regex.finditer(r"[\p{L}\p{N}]", "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)):
-        code = ord(found[0])
-        if old.category(found[0]) == "Cn":
-            if ranges and ranges[-1][1] == code - 1:
-                ranges[-1][1] = code
-            else:
-                ranges.append([code, code])
-    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ranges)
+    old = unicodedata.ucd_3_2_0
+    characters = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    return frozenset(c for c in regex.findall(r"[\p{L}\p{N}]", characters) if old.category(c) == "Cn")
+
+
+def _byte_names() -> dict[int, str]:
+    """How the vocabulary writes bytes: printable ones of Latin-1 as they are, the others from code point 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + k) for k, byte in enumerate(b for b in range(256) if b not in plain)}
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class WholeTokens:
     path: str
     strings: frozenset[str]  # pre-tokens that are one token
     special: tuple[str, ...]  # strings taken out before the text is cut
-    unsure: str  # character class of what the tokenizer must split itself
+    unsure: frozenset[str]  # characters whose texts the tokenizer must split itself
 
 
 def prove_whole_tokens(path: str) -> WholeTokens:
@@ -95,13 +95,10 @@ class TokenCounter(dict):
         self.known, self.tokenizer = known, _tokenizer(path or known.path)
         self.cut = regex.compile(PATTERN)
         self.special = regex.compile("|".join(map(regex.escape, known.special)) or r"(?!)")
-        self.unsure = regex.compile(f"[{known.unsure}]") if known.unsure else None
-
-    def merged(self, text: str) -> int:
-        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self.merge, self.byte_names = self.tokenizer.model.tokenize, _byte_names()
 
     def __missing__(self, piece: str) -> int:
-        tokens = self.merged(piece)
+        tokens = len(self.merge(piece.encode().decode("latin-1").translate(self.byte_names)))
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) > len(self.known.strings) + REMEMBERED:
                 self.clear()
@@ -111,8 +108,8 @@ class TokenCounter(dict):
 
     def count(self, text: str) -> int:
         """Tokens of a text of any length."""
-        if self.unsure and not text.isascii() and self.unsure.search(text):
-            return self.merged(text)
+        if not text.isascii() and not self.known.unsure.isdisjoint(text):
+            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         plain = self.special.split(text)
         return len(plain) - 1 + sum(sum(map(self.__getitem__, self.cut.findall(part))) for text in plain for part in parts(text))
 

@@ -29,11 +29,12 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     draw = random.Random(5)
     counter = TokenCounter(prove_whole_tokens(PATH))
     text = "".join(draw.choices(["word", " ", "  ", "\n", "'s", "12", "?", "é"], k=20_000))
-    whole = counter.merged(text)
+    library = tokens._tokenizer(PATH)
+    whole = len(library.encode(text, add_special_tokens=False).ids)
     for size in (1, 7, 1000):
         monkeypatch.setattr(tokens, "PART", size)
         assert "".join(tokens.parts(text)) == text and counter.count(text) == whole
-    assert counter.count(" " * 1_000_000) == counter.merged(" " * 1_000_000)
+    assert counter.count(" " * 1_000_000) == len(library.encode(" " * 1_000_000, add_special_tokens=False).ids)
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
