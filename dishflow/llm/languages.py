@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishflow.llm.words import SpanHasher, chunks, folded, kinds_of, text_bytes, word_spans
+from dishflow.llm.words import SpanHasher, chunks, cuts, folded, kinds_of, text_bytes, word_spans
 
 BITS = 18
 LETTERS = kinds_of(bytes(b for b in range(256) if b >= 128 or chr(b).isalpha()))
 AFFIXES = (1, 2, 3, 4)
 GRAM = 3
 SEGMENTS = 1024
+# Bytes of text labelled at once: a few arrays of words by languages have to fit in memory.
+CHUNK_BYTES = 1 << 19
 
 
 def lower_case(data: np.ndarray) -> np.ndarray:
@@ -68,12 +70,12 @@ class LanguageModel:
     start: np.ndarray  # log-scores of the first word's language
     move: np.ndarray  # log-scores from one word's language to the next one's
 
-    def probabilities(self, scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def probabilities(self, scores: np.ndarray, first: np.ndarray, with_moves: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """Forward-backward over a stream of words; ``first`` marks the first word of each text.
 
         The stream is cut into segments that advance in step. A first round finds what
         each segment does to any state, so that the second starts every segment from its
-        exact state. Returns each word's language probabilities, and expected moves.
+        exact state. Returns each word's language probabilities and, for training, expected moves.
         """
         n, k = scores.shape
         steps = max(-(-n // SEGMENTS), 1)
@@ -116,18 +118,29 @@ class LanguageModel:
             state = state / state.sum(-1, keepdims=True)
         after = np.concatenate([before[1:], last[None]]) * ahead / emit
         out = after.transpose(1, 0, 2).reshape(-1, k)[:n]
+        out = out / out.sum(axis=1, keepdims=True)
+        if not with_moves:
+            return out, None
         joint = np.einsum("tsi,ij,tsj->tsij", before, move, ahead)
         joint = joint / joint.sum((2, 3), keepdims=True) * ~cut[..., None]
-        return out / out.sum(axis=1, keepdims=True), joint.sum((0, 1))
+        return out, joint.sum((0, 1))
 
 
-def _stream(column: pa.Array) -> Iterator[tuple[int, np.ndarray, SpanHasher, np.ndarray, np.ndarray, np.ndarray]]:
+def _stream(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, SpanHasher, np.ndarray, np.ndarray]]:
+    """Words of a column, chunk by chunk: the row of each piece of text and the offset of its
+    first word (with the end appended), and what hashes the words, and where they start and end.
+
+    A text longer than a chunk comes in pieces, cut between words.
+    """
     data, bounds = text_bytes(column)
-    for first, last in chunks(bounds):
+    ends = [cuts(data, a, b, CHUNK_BYTES) if b - a > CHUNK_BYTES else [b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    rows = np.repeat(np.arange(len(ends)), [len(e) for e in ends])
+    bounds = np.array([bounds[0], *(end for own in ends for end in own)], np.int64)
+    for first, last in chunks(bounds, CHUNK_BYTES):
         piece = lower_case(data[bounds[first]: bounds[last]])
-        rows = bounds[first: last + 1] - bounds[first]
-        starts, ends = word_spans(piece, rows, LETTERS)
-        yield first, np.searchsorted(starts, rows), SpanHasher(piece), starts, ends, rows
+        edges = bounds[first: last + 1] - bounds[first]
+        starts, stops = word_spans(piece, edges, LETTERS)
+        yield rows[first:last], np.searchsorted(starts, edges), SpanHasher(piece), starts, stops
 
 
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 1500,
@@ -150,11 +163,11 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     text = sample.column(0).combine_chunks() if sample.num_rows else pa.array([], pa.string())
     text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
     for _ in range(passes):
-        for first, offsets, hasher, starts, ends, _rows in _stream(text):
+        for rows_of, offsets, hasher, starts, ends in _stream(text):
             n = len(starts)
             if not n:
                 continue
-            truth = np.repeat(truth_of[first: first + len(offsets) - 1], np.diff(offsets))
+            truth = np.repeat(truth_of[rows_of], np.diff(offsets))
             edges = np.unique(np.r_[offsets[:-1], np.cumsum(deal.integers(1, 41, n // 10 + 1))])
             edges = edges[edges < n]
             runs = np.split(np.arange(n), edges[1:])
@@ -165,7 +178,7 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
                 text_start = np.zeros(len(words), bool)
                 text_start[np.r_[0, np.cumsum([len(r) for r in group])][:-1][::6]] = True
                 features = word_features(hasher, starts[words], ends[words])
-                guess, moves = model.probabilities(features.scores(model.weights), text_start)
+                guess, moves = model.probabilities(features.scores(model.weights), text_start, with_moves=True)
                 y = truth[words]
                 miss = guess.copy()
                 miss[np.arange(len(y)), y] -= 1
@@ -181,41 +194,43 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     return LanguageModel(model.languages, model.weights.astype(np.float32), model.start, model.move)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", *carried: Column | str) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", *carried: Column | str, keep_text: bool = False) -> DataFrame:
     """The main language of every document, read from the languages of all its words.
 
-    Returns the ``carried`` columns, ``lang_pred``, ``score`` (the language's share of the
+    Returns the ``carried`` columns, the text if it is to be kept, ``lang_pred``, ``score`` (the language's share of the
     text, from the words' probabilities) and ``languages`` (such shares of all languages). A text that is null or has
     no letter is ``und`` with score 0. Only the text enters a prediction.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    hidden = 1 if keep_text else 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            for first, offsets, hasher, starts, ends, rows in _stream(batch.column(0)):
-                n = len(rows) - 1
-                total = np.zeros((n, len(own.languages)))
-                if len(starts):
-                    _, index, back = np.unique(hasher(starts, ends), return_index=True, return_inverse=True)
-                    scores = word_features(hasher, starts[index], ends[index]).scores(own.weights)[back]
-                    begins = np.zeros(len(starts), bool)
-                    begins[offsets[:-1][np.diff(offsets) > 0]] = True
-                    chances, _ = own.probabilities(scores, begins)
-                    running = np.zeros((len(starts) + 1, chances.shape[1]))
-                    np.cumsum(chances, axis=0, out=running[1:])
-                    total = np.diff(running[offsets], axis=0)
-                share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
-                some = batch.column(1).slice(first, n).to_numpy(zero_copy_only=False).astype(bool) & (np.diff(offsets) > 0)
-                best = share.argmax(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [c.slice(first, n) for c in batch.columns[2:]] + [
-                        pa.array([own.languages[b] if s else "und" for b, s in zip(best, some)], pa.string()),
-                        pa.array(np.where(some, np.clip(share.max(axis=1), 0, 1), 0.0)),
-                        pa.array([[(name, float(x)) for name, x in zip(own.languages, row)] if s else [] for row, s in zip(share, some)],
-                                 pa.map_(pa.string(), pa.float64()))], [*batch.schema.names[2:], "lang_pred", "score", "languages"])
+            total, words = np.zeros((len(batch), len(own.languages))), np.zeros(len(batch), np.int64)
+            for rows, offsets, hasher, starts, ends in _stream(batch.column(1)):
+                if not len(starts):
+                    continue
+                _, index, back = np.unique(hasher(starts, ends), return_index=True, return_inverse=True)
+                scores = word_features(hasher, starts[index], ends[index]).scores(own.weights)[back]
+                begins = np.zeros(len(starts), bool)
+                begins[offsets[:-1][np.diff(offsets) > 0]] = True
+                chances, _ = own.probabilities(scores, begins)
+                running = np.zeros((len(starts) + 1, chances.shape[1]))
+                np.cumsum(chances, axis=0, out=running[1:])
+                np.add.at(total, rows, np.diff(running[offsets], axis=0))
+                np.add.at(words, rows, np.diff(offsets))
+            share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
+            some = batch.column(0).to_numpy(zero_copy_only=False).astype(bool) & (words > 0)
+            best = share.argmax(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                batch.columns[hidden:] + [
+                    pa.array([own.languages[b] if s else "und" for b, s in zip(best, some)], pa.string()),
+                    pa.array(np.where(some, np.clip(share.max(axis=1), 0, 1), 0.0)),
+                    pa.array([[(name, float(x)) for name, x in zip(own.languages, row)] if s else [] for row, s in zip(share, some)],
+                             pa.map_(pa.string(), pa.float64()))], [*batch.schema.names[hidden:], "lang_pred", "score", "languages"])
 
     letter = F.coalesce(F.rlike(text_col, F.lit(r"\p{L}")), F.lit(False))
-    given = docs.select(F.col(text_col).alias("__text"), letter.alias("__letter"), *carried)
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in given.schema.fields[2:])
+    given = docs.select(letter.alias("__letter"), F.col(text_col).alias(text_col if keep_text else "__text"), *carried)
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in given.schema.fields[hidden:])
     return given.mapInArrow(run, f"{kept}lang_pred string, score double, languages map<string,double>")

@@ -37,16 +37,33 @@ def byte_level_encoding(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _slower_encoding(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """Token ids of a text of any length.
+
+    The faster library gives up on very long runs of white space; the other one reads them.
+    """
+    try:
+        return byte_level_encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_slower_encoding(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def _pieces(folder: str, capacity: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoding(folder).encode_to_numpy
         part, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             docs, texts = batch.columns
             for at in range(0, len(batch), 500):
                 out = []
                 for k in range(at, min(at + 500, len(batch))):
-                    ids = np.append(encode(texts[k].as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(token_ids(texts[k].as_py() or "", folder), end_id).astype("<u4")
                     start, stop = 0, len(ids) % capacity or capacity
                     for piece in range(-(-len(ids) // capacity)):
                         cut = ids[start:stop]

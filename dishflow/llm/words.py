@@ -45,6 +45,18 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
+def cuts(data: np.ndarray, start: int, stop: int, limit: int = CHUNK_BYTES) -> list[int]:
+    """Where to cut bytes ``start`` to ``stop`` into pieces of about ``limit`` bytes, between words only."""
+    ends = [start]
+    while stop - ends[-1] > limit:
+        at, width, found = ends[-1] + limit, 4096, np.zeros(0, np.int64)
+        while at < stop and not len(found):
+            found = np.flatnonzero(WORDS[data[at: min(at + width, stop)]] == 0)
+            at, width = (at + int(found[0]) if len(found) else at + width), 2 * width
+        ends.append(min(at, stop))
+    return ends[1:] if ends[-1] == stop and len(ends) > 1 else [*ends[1:], stop]
+
+
 def kinds_of(*groups: bytes | range) -> np.ndarray:
     """Lookup table from byte to the number (from 1) of the group that holds it, else 0."""
     table = np.zeros(256, np.uint8)
@@ -90,15 +102,19 @@ def hashed_words(column: pa.Array, lower: bool = False,
     """For each chunk of rows: its first row, the hashes of its words in order and,
     per row, the offset of its first word (with the end appended).
 
-    ``lower`` folds the letters A to Z to lower case first.
+    ``lower`` folds the letters A to Z to lower case first. A long text is hashed in pieces.
     """
     data, bounds = text_bytes(column)
     for first, last in chunks(bounds):
-        piece = data[bounds[first]: bounds[last]]
-        piece = folded(piece) if lower else piece
-        rows = bounds[first: last + 1] - bounds[first]
-        starts, ends = word_spans(piece, rows, kinds)
-        yield first, SpanHasher(piece)(starts, ends), np.searchsorted(starts, rows)
+        hashes, offsets, start = [], np.zeros(last - first + 1, np.int64), int(bounds[first])
+        for end in cuts(data, start, int(bounds[last])) if last == first + 1 else [int(bounds[last])]:
+            piece = folded(data[start:end]) if lower else data[start:end]
+            rows = np.clip(bounds[first: last + 1], start, end) - start
+            starts, ends = word_spans(piece, rows, kinds)
+            hashes.append(SpanHasher(piece)(starts, ends))
+            offsets += np.searchsorted(starts, rows)
+            start = end
+        yield first, np.concatenate(hashes), offsets
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:

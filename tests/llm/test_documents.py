@@ -1,6 +1,7 @@
 """Operators on documents against brute force, on rows made up for these tests."""
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -13,7 +14,7 @@ from dishflow.llm.jaccard import _bucket_pairs, near_duplicate_components, signa
 from dishflow.llm.mixing import mix_sources, plan_flow, source_targets
 from dishflow.llm.ngrams import backoff_scores
 from dishflow.llm.outliers import quality_outliers
-from dishflow.llm.packing import pack_documents, plan_sequences
+from dishflow.llm.packing import byte_level_encoding, pack_documents, plan_sequences, token_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n long, component double"
@@ -53,6 +54,12 @@ def test_components_equal_all_pairs(docs):
     assert got == Counter((i, len(s), group.get(i)) for i, s in rows)
 
 
+def test_a_million_spaces_are_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    ids = token_ids("word" + " " * 1_000_000 + "end", folder)
+    assert byte_level_encoding(folder).decode(ids.tolist()) == "word" + " " * 1_000_000 + "end"
+
+
 def test_linked_sets_of_every_small_size_meet():
     draw = np.random.default_rng(0)
     for n in range(1, 80):

@@ -1,8 +1,13 @@
 """Learned operators, vectors, pages and chats, on rows made up for these tests."""
 
+import re
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from dishflow.llm import languages, words
 from dishflow.llm.chats import rotate_perspectives
 from dishflow.llm.classifier import score_quality, train_quality_model
 from dishflow.llm.components import connected_components
@@ -157,3 +162,33 @@ def test_learning_from_nothing(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert score_quality(docs, train_quality_model(docs, labels)).first().score == 0.5
     assert identify_languages(docs, train_language_model(docs), "text", "doc_id").first().lang_pred == "und"
+
+
+def test_long_texts_are_labelled_and_hashed_in_pieces(monkeypatch):
+    text = " ".join(f"word{k % 97}{'é' * (k % 5)}" for k in range(30_000))
+    column = pa.array(["short text", text, None, "x" * 5000, text[:900]])
+    whole = [(first, hashes.tolist(), rows.tolist()) for first, hashes, rows in words.hashed_words(column)]
+    flat = {first + k: hashes[a:b] for first, hashes, rows in whole for k, (a, b) in enumerate(zip(rows, rows[1:]))}
+    assert [len(flat[k]) for k in range(5)] == [2, 30_000, 0, 1, len(text[:900].split())]
+    data, bounds = words.text_bytes(column)
+    assert words.cuts(data, 0, int(bounds[-1]), 1000)[-1] == bounds[-1]
+    monkeypatch.setattr(words.cuts, "__defaults__", (1000,))
+    monkeypatch.setattr(words.chunks, "__defaults__", (1000,))
+    for first, hashes, rows in words.hashed_words(column):
+        for k, (a, b) in enumerate(zip(rows, rows[1:])):
+            assert hashes[a:b].tolist() == flat[first + k]
+    monkeypatch.setattr(languages, "CHUNK_BYTES", 1000)
+    counts = np.zeros(5, np.int64)
+    for rows, offsets, _, starts, _ in languages._stream(column):
+        np.add.at(counts, rows, np.diff(offsets))
+    assert counts.tolist() == [2, len(re.findall("[a-zé]+", text)), 0, 1, len(re.findall("[a-zé]+", text[:900]))]
+
+
+def test_labelling_a_chunk_needs_little_memory():
+    model = LanguageModel([f"l{k}" for k in range(20)], np.zeros((1 << languages.BITS, 20), np.float32), np.zeros(20), np.zeros((20, 20)))
+    n = languages.CHUNK_BYTES // 6
+    tracemalloc.start()
+    model.probabilities(np.zeros((n, 20)), np.zeros(n, bool))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
