@@ -34,7 +34,8 @@ def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are mainly in one known language."""
     docs, names = _apart(docs)
-    found = identify_languages(docs, train_language_model(docs), "text", *docs.columns)
+    carried = [c for c in docs.columns if c != "text"]
+    found = identify_languages(docs, train_language_model(docs), "text", *carried, keep_text=True)
     kept = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE))
     return kept.select(*docs.columns).withColumnsRenamed(names)
 
