@@ -25,12 +25,13 @@ def _whole(text: Column) -> Column:
     """The value of a JSON text that ends where its value ends.
 
     The parser stops after the first value and ignores what follows, so the text is
-    read as a field with another one behind it: that one is only found when
-    nothing but the value stood before it.
+    read as a field with another one behind it. Both, and no more, are found only when
+    nothing but the value stood before the second.
     """
     wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{END_OF_TEXT}":1}}'))
-    read = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<v: variant, `{END_OF_TEXT}`: int>")
-    return F.get(F.filter(F.array(read), lambda r: r[END_OF_TEXT] == 1), F.lit(0))["v"]
+    fields = F.try_variant_get(F.try_parse_json(wrapped), "$", "map<string, variant>")
+    alone = F.filter(F.array(fields), lambda m: (F.size(m) == 2) & F.map_contains_key(m, END_OF_TEXT))
+    return F.get(alone, F.lit(0))["v"]
 
 
 def parse(text: Column | str) -> Column:

@@ -34,3 +34,14 @@ def latest_version(docs: DataFrame, key: str = "_id", ts: str = "update_ts") ->
     full row only makes the pick deterministic.
     """
     return latest_per_key(docs, [key], [F.desc(ts)])
+
+
+def known_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], time: str, order: Sequence[Column | str]) -> DataFrame:
+    """For each wanted key and deadline, its latest row from before the deadline.
+
+    ``wanted`` holds distinct ``keys`` with a ``known_by`` time; one key can have several. One join serves all
+    deadlines: it makes a row for each deadline of a key, not for each deadline there is. A key without
+    a row in time is left out.
+    """
+    in_time = rows.join(wanted, list(keys)).where(F.col(time) < F.col("known_by"))
+    return latest_per_key(in_time, [*keys, "known_by"], order)

@@ -151,6 +151,18 @@ class Jobs:
         self.merge_api_objects(table, feed, id_field)
         return pages
 
+    def backfill_api(self, table: str, responses: DataFrame, id_field: str) -> DataFrame:
+        """Land the responses of a backfill (see ``read_api_windows``) and merge their objects into
+        the staged table. Returns the staged objects the backfill brought, with the window and page each came from.
+
+        The responses are written first, so later steps read them and ask the service nothing twice."""
+        landing = f"{table}_backfill"
+        self.store.write(landing, responses)
+        landed = self.store.read(landing)
+        self.merge_api_objects(table, landed.drop("window_from"), id_field)
+        brought = latest_objects(readable_objects(landed, id_field)).select("object_id", "window_from", "page_offset")
+        return self.store.read(table).join(brought, "object_id").select("object_id", "object_value", "window_from", "page_offset")
+
     def merge_api_objects(self, table: str, rows: DataFrame, id_field: str) -> None:
         latest = latest_objects(readable_objects(rows, id_field))
         batch = latest.select("object_id", F.to_json(F.col("v")).alias("object_value"), "fetched_at")

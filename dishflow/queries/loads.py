@@ -14,6 +14,7 @@ from dishflow.operators import incremental as I
 from dishflow.operators.ids import number_by_batch
 from dishflow.operators.merge import upsert, upsert_partial
 from dishflow.operators.store import CursorStore, TableStore
+from dishflow.plans.adjustments import LINES_TABLE, paid_ledger, post_adjustments
 from dishflow.plans.jobs import API_SOURCES, DOCUMENT_SOURCES, ID_SOURCES, Jobs
 from dishflow.plans.model import TimeCut, Warehouse
 from dishflow.queries.warehouse import _src
@@ -202,6 +203,15 @@ def refresh_and_merge(spark: SparkSession, root: str, cutoff: str = "2025-04-01
     return store.read("dm_settlement_report").drop("restaurant_id")
 
 
+def courier_payout_adjustments(spark: SparkSession, root: str, payout_day: int = 10) -> DataFrame:
+    """Correction lines of courier pay: what today's ledger owes beyond, or short of, what
+    each month paid out from what was known on ``payout_day`` of the next month."""
+    src = _src(spark, root)
+    store = TableStore(spark, new_run_dir(spark, "adjustments"))
+    post_adjustments(store, paid_ledger(src, payout_day), Warehouse(src).courier_ledger)
+    return store.read(LINES_TABLE)
+
+
 # ------------------------------------------------------------------ increments and drains
 def increment_by_id(spark: SparkSession, root: str, cursor: int = -1, limit: int = 1000) -> DataFrame:
     """The next capped batch of outbox rows past an id cursor, with the new cursor."""

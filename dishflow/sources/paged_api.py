@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "fetched_at timestamp_ntz, page_offset int, body string"
+WINDOW_SCHEMA = "fetched_at timestamp_ntz, window_from timestamp_ntz, page_offset int, body string"
 
 
 def http_fetch(options: dict, offset: int, limit: int) -> list:
@@ -68,7 +69,26 @@ class _Reader(DataSourceReader):
             k += 1
 
 
-def make_source(fetch: Callable[[dict, int, int], list] = http_fetch, name: str = "paged_api") -> type:
+class _WindowReader(_Reader):
+    """One partition per requested window, each read page by page until a page is empty."""
+
+    def partitions(self):
+        return [InputPartition(window) for window in json.loads(self.options["windows"])]
+
+    def read(self, partition) -> Iterator[tuple]:
+        options, start = dict(self.options), None
+        if partition.value is not None:
+            options["from"], options["to"] = partition.value
+            start = _dt.datetime.fromisoformat(partition.value[0])
+        offset = 0
+        while page := self.fetch(options, offset, self.page_size):
+            for obj in page:
+                yield (self.fetched_at, start, offset, json.dumps(obj, ensure_ascii=False, sort_keys=True))
+            offset += self.page_size
+
+
+def make_source(fetch: Callable[[dict, int, int], list] = http_fetch, name: str = "paged_api",
+                columns: str = SCHEMA, reader_type: type = _Reader) -> type:
     """A data source class named ``name`` that fetches pages with ``fetch``."""
 
     class PagedApi(DataSource):
@@ -77,10 +97,10 @@ def make_source(fetch: Callable[[dict, int, int], list] = http_fetch, name: str
             return name
 
         def schema(self) -> str:
-            return SCHEMA
+            return columns
 
         def reader(self, schema) -> DataSourceReader:
-            return _Reader(dict(self.options), fetch)
+            return reader_type(dict(self.options), fetch)
 
     return PagedApi
 
@@ -96,6 +116,28 @@ def read_paged_api(spark: SparkSession, url: str, fetch: Callable[[dict, int, in
     return reader.load()
 
 
+def read_api_windows(spark: SparkSession, url: str, windows: Sequence[tuple[str, str]] | None = None,
+                     fetch: Callable[[dict, int, int], list] = http_fetch, **options) -> DataFrame:
+    """Read every page of each window of an endpoint, or of the whole endpoint without ``windows``.
+
+    Each window is requested by its own task, so many weeks are fetched side by side and a failed
+    one alone is asked for again. A window without objects gives no rows. Adds ``window_from``.
+    """
+    source = make_source(fetch, "paged_api_windows", WINDOW_SCHEMA, _WindowReader)
+    spark.dataSource.register(source)
+    asked = [None] if windows is None else [list(w) for w in windows]
+    reader = spark.read.format(source.name()).option("url", url).option("windows", json.dumps(asked))
+    for key, value in options.items():
+        reader = reader.option(key, value if isinstance(value, str) else json.dumps(value))
+    return reader.load()
+
+
+def weeks(first: _dt.date, last: _dt.date) -> list[tuple[str, str]]:
+    """Request windows of all weeks, Monday to Monday at 00:00, from that of ``first`` to that of ``last``."""
+    monday = first - _dt.timedelta(days=first.weekday())
+    return [weekly_window(monday + _dt.timedelta(days=7 * k + 7)) for k in range((last - monday).days // 7 + 1)]
+
+
 def weekly_window(run_date: _dt.date) -> tuple[str, str]:
     """Half-open request window of a weekly run: [run_date - 7 days, run_date) at 00:00."""
     start = _dt.datetime.combine(run_date - _dt.timedelta(days=7), _dt.time())

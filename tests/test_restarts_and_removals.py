@@ -72,7 +72,8 @@ def test_rows_that_no_longer_qualify_leave(spark):
 
 
 def test_text_after_a_json_object_is_malformed(spark):
-    texts = ['{"a": 1}', ' {"a": {"b": [1]}} ', '{"a": 1} trailing', '{"a": 1}}', '{"a": 1}] x', '{"a": 1', '', None, '{"a": 1}{"a": 2}', '{"a": 1}]}']
+    texts = ['{"a": 1}', ' {"a": {"b": [1]}} ', '{"a": 1} trailing', '{"a": 1}}', '{"a": 1}] x', '{"a": 1', '', None, '{"a": 1}{"a": 2}', '{"a": 1}]}',
+             '{"a":1},"b":2', '{"a":1},"v":2', '{"a":1},"end of text":1', '{"a":1},"end of text":1,"b":{"c":1']
     got = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").withColumn("v", J.parse("t")).select(
         "k", J.is_object(F.col("v")).alias("ok")).collect()
     assert [r.k for r in sorted(got) if r.ok] == [0, 1]
