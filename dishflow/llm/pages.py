@@ -19,28 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-HIDDEN = "script style noscript template iframe svg object canvas audio video math title textarea select button datalist"
-ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
-HIDDEN_TAG = re.compile(rf"<(?:!--.*?(?:-->|\Z)|(?P<close>/?)(?P<name>{HIDDEN.replace(' ', '|')})(?![a-z0-9:-])(?P<rest>{ATTRIBUTES}|[^>]*+)>)",
-                        re.IGNORECASE | re.DOTALL)
+HIDDEN = frozenset("script style noscript template iframe svg object canvas audio video annotation annotation-xml title textarea select button datalist".split())
 CODE_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>|\Z", re.IGNORECASE) for name in ("script", "style")}
 # A slash at the end of a value without quotes belongs to the value.
 SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s=\"']+)/\Z")
-TOKEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)"
-    rf"|(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>{ATTRIBUTES}|[^>]*+)>"
-    r"|[!?/][^>]*+>)", re.IGNORECASE | re.DOTALL)
+TAG_START = re.compile(r"<(?:(?P<note>!--|!\[CDATA\[|[!?]|/(?![a-z]))|(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+))", re.IGNORECASE)
+NOTE_ENDS = {"!--": "-->", "![CDATA[": "]]>"}
+# A quote opens a value only behind an equals sign.
+ATTRIBUTES = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+(?=>)""")
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN_STYLE = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
-                   "strong sub sup time tt u var wbr img td th".split())
+                   "strong sub sup time tt u var wbr img td th "
+                   "math semantics mrow mi mo mn ms mtext mspace mfrac msqrt mroot msup msub msubsup mover munder munderover mstyle mtable mtr mtd".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "menu nav ol p pre section table ul".split())
 # Elements, and words in class, id or role, that mark what is not the article.
-BESIDE = frozenset("nav aside footer form menu dialog".split())
+BESIDE = frozenset("nav aside footer menu dialog".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal "
     "overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer masthead topbar toolbar comment comments respond reply "
@@ -63,9 +61,11 @@ class Element:
     name: str
     number: int
     beside: bool = False
+    marks: tuple[int, ...] = ()
     article: bool = False
     hidden: bool = False
     doubt: float = 0.0
+    block: int = 0  # depth of the nearest element that is not inline
 
 
 @dataclass
@@ -73,12 +73,41 @@ class Block:
     parent: int
     element: str
     beside: bool
+    marks: tuple[int, ...]
     article: bool
     doubt: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+@dataclass
+class Tag:
+    start: int
+    end: int
+    name: str = ""
+    close: bool = False
+    rest: str = ""
+
+
+def next_tag(page: str, at: int) -> Tag | None:
+    """The next tag, or comment without a name, from ``at`` on.
+
+    None when there is no other or the next one never ends: what follows then is text, so that
+    no part of a broken page is searched twice.
+    """
+    found = TAG_START.search(page, at)
+    if not found:
+        return None
+    if note := found["note"]:
+        mark = NOTE_ENDS.get(note.upper(), ">")
+        end = page.find(mark, found.end())
+        if end < 0 and mark == ">":
+            return None
+        return Tag(found.start(), len(page) if end < 0 else end + len(mark))
+    rest = ATTRIBUTES.match(page, found.end())
+    return rest and Tag(found.start(), rest.end() + 1, found["name"].lower(), bool(found["close"]), rest[0])
+
+
 def hidden_spans(page: str) -> dict[int, int]:
     """Where each element that is never text starts, and where reading goes on after it.
 
@@ -86,19 +115,21 @@ def hidden_spans(page: str) -> dict[int, int]:
     holds code.
     """
     spans, opened, at = {}, {}, 0
-    while tag := HIDDEN_TAG.search(page, at):
-        at, name = tag.end(), (tag["name"] or "").lower()
-        if tag["close"]:
-            if opened.get(name):
-                spans[opened[name].pop()] = at
-        elif name:
-            spans[tag.start()] = at
-            if SELF_CLOSED.search(tag["rest"]):
-                continue
-            if name in CODE_ENDS:
-                at = spans[tag.start()] = CODE_ENDS[name].search(page, at).end()
-            else:
-                opened.setdefault(name, []).append(tag.start())
+    while tag := next_tag(page, at):
+        at = tag.end
+        if tag.name not in HIDDEN:
+            continue
+        if tag.close:
+            if opened.get(tag.name):
+                spans[opened[tag.name].pop()] = at
+            continue
+        spans[tag.start] = at
+        if SELF_CLOSED.search(tag.rest):
+            continue
+        if tag.name in CODE_ENDS:
+            at = spans[tag.start] = CODE_ENDS[tag.name].search(page, at).end()
+        else:
+            opened.setdefault(tag.name, []).append(tag.start)
     return spans
 
 
@@ -115,6 +146,8 @@ def name_doubt(element: str, names: set[str], ids: set[str]) -> float:
 def read_blocks(page: str) -> list[tuple[str, Block]]:
     """Blocks of visible text with references decoded and white space made single spaces."""
     stack, number, blocks, open_block, links = [Element("", 0)], 0, [], None, 0
+    # Marked elements around an article, and those that hold comments.
+    wrappers, comments = set(), set()
 
     def say(text: str) -> None:
         nonlocal open_block
@@ -124,28 +157,25 @@ def read_blocks(page: str) -> list[tuple[str, Block]]:
         if open_block is None:
             if text.isspace():
                 return
-            holder = next((e for e in reversed(stack) if e.name not in INLINE), stack[0])
-            outer = stack[stack.index(holder) - 1] if holder.name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "dt", "dd") else holder
-            open_block = Block(outer.number, holder.name, top.beside, top.article, top.doubt)
+            holder = stack[top.block]
+            outer = stack[top.block - 1] if holder.name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "dt", "dd") else holder
+            open_block = Block(outer.number, holder.name, top.beside, top.marks, top.article, top.doubt)
             blocks.append(open_block)
         open_block.parts.append(text)
         if links:
             open_block.linked += len(text)
 
     at, hidden = 0, hidden_spans(page)
-    while token := TOKEN.search(page, at):
-        say(page[at:token.start()])
-        at = hidden.get(token.start(), token.end())
-        if token.start() in hidden:
-            continue
-        name = (token["name"] or "").lower()
-        if not name:
+    while tag := next_tag(page, at):
+        say(page[at:tag.start])
+        at, name = hidden.get(tag.start, tag.end), tag.name
+        if tag.start in hidden or not name:
             continue
         if name not in INLINE and name != "br":
             open_block = None
         elif name in ("br", "td", "th"):
             say(" ")
-        if token["close"]:
+        if tag.close:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].name == name:
                     links -= sum(e.name == "a" for e in stack[depth:])
@@ -155,35 +185,51 @@ def read_blocks(page: str) -> list[tuple[str, Block]]:
                     break
             continue
         ends = CLOSED_BY_NEXT.get(name, set()) | ({"p"} if name in ENDS_PARAGRAPH else set())
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if ends else ():
             if stack[depth].name in ends:
                 links -= sum(e.name == "a" for e in stack[depth:])
                 del stack[depth:]
                 break
             if stack[depth].name not in INLINE and not (name == "tr" and stack[depth].name in ("td", "th")):
                 break
-        if name in EMPTY or token["rest"].endswith("/"):
+        if name in EMPTY or tag.rest.endswith("/"):
             continue
         number += 1
         above = stack[-1]
-        rest = token["rest"]
+        rest = tag.rest
         names, ids = set(), set()
         if rest and name not in ("body", "html"):
             for kind, *values in NAMED.findall(rest):
                 if kind.lower() != "id" or not re.fullmatch("h[1-6]", name):
                     (ids if kind.lower() == "id" else names).update(re.findall("[a-z0-9]+", "".join(values).lower()))
         inside = above.article or name in ("article", "main") or (name in ("div", "section") and not ARTICLE_NAMES.isdisjoint(names | ids))
-        beside, doubt = above.beside or name in BESIDE or (name == "header" and not above.article), above.doubt
+        beside, doubt, marks = above.beside or name in BESIDE or (name == "header" and not above.article), above.doubt, above.marks
         if above.article:
             doubt = max(doubt, name_doubt(name, names, ids))
-        elif name not in ("main", "article") or "comment" in names | ids:
-            beside = beside or not BESIDE_NAMES.isdisjoint(names | ids)
-        stack.append(Element(name, number, beside, inside, above.hidden or name == "head" or bool(rest and HIDDEN_STYLE.search(rest)), doubt))
+        elif name in ("main", "article") and "comment" not in names | ids:
+            wrappers.update(marks)
+        elif not BESIDE_NAMES.isdisjoint(names | ids):
+            marks = (*marks, number)
+            if not COMMENT_NAMES.isdisjoint(names | ids) or "comment" in names | ids:
+                comments.add(number)
+        if name == "form":
+            marks = (*marks, number)
+        stack.append(Element(name, number, beside, marks, inside, above.hidden or name == "head" or bool(rest and HIDDEN_STYLE.search(rest)), doubt,
+                             above.block if name in INLINE else len(stack)))
         links += name == "a"
         if name == "body":
             stack[-1].hidden = False
     say(page[at:])
-    read = ((" ".join(html.unescape("".join(b.parts)).split()), b) for b in blocks)
+    read = [(" ".join(html.unescape("".join(b.parts)).split()), b) for b in blocks]
+    # An element that holds an article or most of the page is a wrapper, whatever it is called.
+    held: dict[int, int] = {}
+    for text, block in read:
+        for mark in block.marks:
+            held[mark] = held.get(mark, 0) + len(text) * (not block.beside)
+    most = sum(len(text) for text, block in read if not block.beside) / 2
+    wrappers.update(mark for mark, size in held.items() if size > most and mark not in comments)
+    for _, block in read:
+        block.beside = block.beside or not wrappers.issuperset(block.marks)
     return [(text, b) for text, b in read if text]
 
 
