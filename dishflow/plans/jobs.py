@@ -71,9 +71,17 @@ class Jobs:
         self.documents_from = documents_from
         # Called between a table write and its cursor save (fault injection in tests).
         self.after_data = after_data or (lambda table: None)
-        # Keep the orders that each load wrote in a table, until whoever follows clears it.
+        # Keep the orders and deliveries that each load wrote in tables, until whoever follows clears them.
         self.track_changed_orders = False
-        self.changed_deliveries: DataFrame | None = None
+
+    def _note_changed(self, table: str, rows: DataFrame) -> None:
+        """Add rows to those that a later step still has to follow up.
+
+        Done before the change itself is written: after a stop in between, the change is made
+        again, but what it replaced can no longer be seen."""
+        if self.track_changed_orders:
+            waiting = self.store.read(table)
+            self.store.write(table, rows if waiting is None else waiting.union(rows).distinct())
 
     def _write(self, table: str, df: DataFrame) -> None:
         self.store.write(table, df)
@@ -273,11 +281,7 @@ class Jobs:
             kept = target.join(users.select(F.col("user_id").alias("user_key")), "user_key", "left_semi").join(
                 restaurants.select(F.col("restaurant_id").alias("restaurant_key")), "restaurant_key", "left_semi")
             changed = changed.union(target.select("order_key").join(kept.select("order_key"), "order_key", "left_anti"))
-        if self.track_changed_orders:
-            # Saved first: after a stop behind the next write, these orders count as known.
-            written = rows.select("order_key")
-            waiting = self.store.read("changed_orders")
-            self.store.write("changed_orders", written if waiting is None else waiting.union(written).distinct())
+        self._note_changed("changed_orders", rows.select("order_key"))
         self._replace_by_month("dm_orders", rows, changed, ["order_key"])
         self.cursors.save("dds_dm_orders", str(top))
 
@@ -311,12 +315,11 @@ class Jobs:
         """Resolve staged deliveries and merge them into the delivery dimension
         and fact. With ``touched`` (delivery keys) only those, plus deliveries
         still missing from the fact, are resolved again; otherwise all are.
-        ``changed_deliveries`` keeps (delivery_key, courier_key, ts) of the rows
-        written and of the rows they replaced."""
+        The table ``changed_deliveries`` notes (courier_key, ts) of the rows written
+        and of the rows they replaced."""
         staged = self.store.read("deliverysystem_deliveries")
         couriers, orders = self.store.read("dm_couriers"), self.store.read("dm_orders")
         stamps = self.store.read("dm_timestamps")
-        self.changed_deliveries = None
         if staged is None or couriers is None or orders is None or stamps is None:
             return
         old_dm, old_fct = self.store.read("dm_deliveries"), self.store.read("fct_deliveries")
@@ -339,14 +342,13 @@ class Jobs:
         # Resolve once, then cut both tables from the written result.
         self._write("deliveries_resolved", merged)
         resolved_rows = self.store.read("deliveries_resolved")
-        self._write("dm_deliveries", W.dm_deliveries(resolved_rows))
-        self._write("fct_deliveries", W.fct_deliveries(resolved_rows))
-        written = resolved_rows.join(resolved.select("delivery_key"), "delivery_key", "left_semi")
-        changed = written.select("delivery_key", "courier_key", "ts")
+        changed = resolved_rows.join(chosen.select(F.col("object_id").alias("delivery_key")), "delivery_key", "left_semi").select("courier_key", "ts")
         if old_fct is not None:
             replaced = old_fct.join(chosen.select(F.col("object_id").alias("delivery_key")), "delivery_key", "left_semi")
-            changed = changed.unionByName(replaced.select("delivery_key", "courier_key", "ts"))
-        self.changed_deliveries = changed
+            changed = changed.union(replaced.select("courier_key", "ts"))
+        self._note_changed("changed_deliveries", changed.distinct())
+        self._write("dm_deliveries", W.dm_deliveries(resolved_rows))
+        self._write("fct_deliveries", W.fct_deliveries(resolved_rows))
         self.cursors.save("dds_deliveries", str(staged.agg(F.max("id")).first()[0]))
 
     def run_delivery_warehouse(self) -> None:

@@ -126,15 +126,15 @@ class StreamJobs:
             keys = keys.unionByName(p)
         return keys.distinct()
 
-    def _clear_changed_orders(self) -> None:
-        """Everything that follows from the changed orders is written."""
-        waiting = self.store.read("changed_orders")
+    def _clear(self, table: str) -> None:
+        """Everything that follows from the changes noted in ``table`` is written."""
+        waiting = self.store.read(table)
         if waiting is not None:
-            self.store.write("changed_orders", waiting.limit(0))
+            self.store.write(table, waiting.limit(0))
 
     def refresh_sales(self, touched: DataFrame | None = None) -> None:
         self._refresh_sales(touched)
-        self._clear_changed_orders()
+        self._clear("changed_orders")
 
     def _refresh_sales(self, touched: DataFrame | None) -> DataFrame | None:
         """Dimensions, then sales of the orders this micro-batch touched (its
@@ -169,7 +169,7 @@ class StreamJobs:
                                & (F.to_date(orders.ts) == days.settlement_date), "left_semi")
         fresh = marts.settlement_report(in_scope, sales, self.store.read("dm_restaurants"))
         self._swap("dm_settlement_report", fresh, days, Jobs.SETTLEMENT_KEYS, ["restaurant_name"])
-        self._clear_changed_orders()
+        self._clear("changed_orders")
 
     def refresh_ledger(self, touched: DataFrame | None = None) -> None:
         """Order and courier dimensions, the deliveries this micro-batch touched
@@ -179,11 +179,11 @@ class StreamJobs:
         if responses is None:
             return
         self.refresh_order_dims()
-        self._clear_changed_orders()
+        self._clear("changed_orders")
         self.jobs.src = _WithCouriers(self.sources, responses)
         self.jobs.load_dm_couriers()
         self.jobs.load_deliveries(touched)
-        changed = self.jobs.changed_deliveries
+        changed = self.store.read("changed_deliveries")
         if changed is None:
             return
         keys = changed.select("courier_key", F.year("ts").alias("settlement_year"),
@@ -193,6 +193,7 @@ class StreamJobs:
                             & (F.month(fct.ts) == keys.settlement_month), "left_semi")
         fresh = marts.courier_ledger(in_scope, self.store.read("dm_couriers")).drop("id")
         self._swap("dm_courier_ledger", fresh, keys, Jobs.LEDGER_KEYS, ["courier_name"], with_ids=True)
+        self._clear("changed_deliveries")
 
     def _swap(self, table: str, fresh: DataFrame, keys: DataFrame, grain: list[str], keep_first: list[str],
               with_ids: bool = False) -> None:

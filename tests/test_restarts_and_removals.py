@@ -4,6 +4,7 @@ version no longer qualifies. All rows are made up for these tests."""
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from dishflow import schemas
@@ -71,6 +72,36 @@ def test_rows_that_no_longer_qualify_leave(spark):
     assert sorted((r.order_key, r.month) for r in store.read("dm_timestamps").collect()) == [("o1", 1), ("o2", 2)]
 
 
+def test_the_month_a_delivery_left_is_known_after_a_stop(spark):
+    store, months = _store(spark), [datetime(2025, 1, 5), datetime(2025, 2, 5)]
+    store.write("dm_couriers", spark.createDataFrame([(1, "c1", "Ann")], "id long, courier_id string, courier_name string"))
+    store.write("dm_orders", spark.createDataFrame([("o1",)], "order_key string"))
+    store.write("dm_timestamps", spark.createDataFrame([(m,) for m in months], "ts timestamp_ntz"))
+    touched = spark.createDataFrame([("d1",)], "delivery_key string")
+
+    def stop(table):
+        if table == "fct_deliveries" and len(store.versions(table)) == 2:
+            raise RuntimeError("stopped before the ledger")
+
+    for version, month in enumerate(months):
+        body = f'{{"delivery_id": "d1", "order_id": "o1", "courier_id": "c1", "address": "x", "order_ts": "{month}", "delivery_ts": "{month}", "rate": 5, "sum": 9.5, "tip_sum": 1}}'
+        store.write("deliverysystem_deliveries", spark.createDataFrame(
+            [(1, "d1", body, month)], "id long, object_id string, object_value string, fetched_at timestamp_ntz"))
+        jobs = Jobs(store, Sources(), after_data=stop)
+        jobs.track_changed_orders = True
+        if version:
+            with pytest.raises(RuntimeError):
+                jobs.load_deliveries(touched)
+            jobs = Jobs(store, Sources())
+            jobs.track_changed_orders = True
+            jobs.load_deliveries(touched)
+        else:
+            jobs.load_deliveries(touched)
+            store.write("changed_deliveries", store.read("changed_deliveries").limit(0))
+    assert [r.ts for r in store.read("fct_deliveries").collect()] == months[1:]
+    assert sorted(r.ts for r in store.read("changed_deliveries").collect()) == months
+
+
 def test_text_after_a_json_object_is_malformed(spark):
     texts = ['{"a": 1}', ' {"a": {"b": [1]}} ', '{"a": 1} trailing', '{"a": 1}}', '{"a": 1}] x', '{"a": 1', '', None, '{"a": 1}{"a": 2}', '{"a": 1}]}',
              '{"a":1},"b":2', '{"a":1},"v":2', '{"a":1},"end of text":1', '{"a":1},"end of text":1,"b":{"c":1']
