@@ -84,6 +84,19 @@ def upsert_partial(target: DataFrame | None, batch: DataFrame, keys: Sequence[st
     return joined.select(*cols)
 
 
+def assign_ids(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], id_col: str = "id",
+               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Put ``id_col`` before the columns of ``batch``: the target's id of a known key, and for
+    a new one an id larger than every existing one. ``batch`` holds each key once."""
+    base = next_base(target, id_col)
+    if target is None:
+        return number_rows(batch, keys, base, id_col, buckets).select(id_col, *batch.columns)
+    with_ids = batch.join(target.select(*keys, id_col), list(keys), "left")
+    old = with_ids.where(F.col(id_col).isNotNull())
+    fresh = number_rows(with_ids.where(F.col(id_col).isNull()).drop(id_col), keys, base, id_col, buckets)
+    return old.unionByName(fresh).select(id_col, *batch.columns)
+
+
 def upsert_with_ids(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                     id_col: str = "id", order: Sequence[Column | str] | None = None,
                     keep_newer_target: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -92,13 +105,4 @@ def upsert_with_ids(target: DataFrame | None, batch: DataFrame, keys: Sequence[s
     keys = list(keys)
     if order:
         batch = latest_per_key(batch, keys, order)
-    base = next_base(target, id_col)
-    if target is None:
-        rows = number_rows(batch, keys, base, id_col, buckets)
-        return rows.select(id_col, *[c for c in batch.columns])
-    known = target.select(*keys, id_col)
-    with_ids = batch.join(known, keys, "left")
-    old = with_ids.where(F.col(id_col).isNotNull())
-    fresh = number_rows(with_ids.where(F.col(id_col).isNull()).drop(id_col), keys, base, id_col, buckets)
-    incoming = _align(old.unionByName(fresh), target)
-    return upsert(target, incoming, keys, order, keep_newer_target)
+    return upsert(target, assign_ids(target, batch, keys, id_col, buckets), keys, order, keep_newer_target)

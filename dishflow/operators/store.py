@@ -110,6 +110,10 @@ class PartitionedTableStore:
                 out[part.split("=", 1)[1]] = (f"{self.store.root}/{name}/{part}", best)
         return out
 
+    def values(self, name: str) -> list[str]:
+        """The partition values that have a complete version."""
+        return sorted(self._parts(name))
+
     def exists(self, name: str) -> bool:
         return bool(self._parts(name))
 

@@ -50,9 +50,9 @@ def parse_staged(staged: DataFrame, schema: T.StructType) -> DataFrame:
     return parsed.select(*extra, *cols)
 
 
-def merge_versions(target: DataFrame | None, versions: DataFrame, with_load_seq: bool,
-                   id_col: str = "id") -> DataFrame | None:
-    """Merge the latest incoming version per object into a staged table.
+def changed_versions(target: DataFrame | None, versions: DataFrame, with_load_seq: bool,
+                     id_col: str = "id") -> DataFrame | None:
+    """The rows that a staged table gains or replaces, from the latest incoming version per object.
 
     A version replaces the staged one only when it is newer, so replays and
     late older versions change nothing. Known objects keep their id; new ones
@@ -81,6 +81,4 @@ def merge_versions(target: DataFrame | None, versions: DataFrame, with_load_seq:
     if with_load_seq:
         seq_base = 1 if tops[1] is None else int(tops[1]) + 1
         rows = number_rows(rows, ["object_id"], seq_base, "load_seq")
-    rows = rows.select(*target.columns)
-    untouched = target.join(rows.select("object_id"), "object_id", "left_anti").select(*target.columns)
-    return untouched.unionByName(rows)
+    return rows.select(*target.columns)

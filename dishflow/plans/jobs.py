@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from dishflow import schemas
 from dishflow.functions import json as J
+from dishflow.operators.buckets import merge_into_buckets
 from dishflow.operators.conform import conform_to_schema
 from dishflow.operators.ids import next_base, number_rows
 from dishflow.operators.incremental import INITIAL_TIME_CURSOR, id_batch, time_batch_with_stats
 from dishflow.operators.latest import latest_version
-from dishflow.operators.merge import replace_keys, upsert, upsert_partial, upsert_with_ids
+from dishflow.operators.merge import assign_ids, replace_keys, upsert_partial, upsert_with_ids
 from dishflow.operators.store import CursorStore, PartitionedTableStore, TableStore
 from dishflow.plans import marts, warehouse as W
 from dishflow.plans.checks import ledger_range_violations
-from dishflow.plans.documents import merge_versions, parse_staged
+from dishflow.plans.documents import changed_versions, parse_staged
 from dishflow.plans.feeds import read_pages
 from dishflow.plans.staging import latest_objects, readable_objects
 
@@ -87,6 +88,11 @@ class Jobs:
         self.store.write(table, df)
         self.after_data(table)
 
+    def merge(self, table: str, rows: DataFrame, keys: list[str], gone: DataFrame | None = None) -> None:
+        """Merge ``rows`` into a table kept in buckets of its keys and remove the keys in ``gone``."""
+        merge_into_buckets(self.store, table, rows, keys, gone)
+        self.after_data(table)
+
     def _replace_by_month(self, table: str, rows: DataFrame, changed: DataFrame, keys: list[str],
                           ts_col: str = "ts") -> None:
         """Put ``rows`` in place of the ``changed`` keys in a table kept per calendar month
@@ -122,8 +128,7 @@ class Jobs:
             stats = past.agg(F.count(F.lit(1)), F.min("id"), F.max("id")).first()
             if not stats[0]:
                 return batches
-            merged = upsert(self.store.read(table), conform_to_schema(past, schema), ["id"])
-            self._write(table, merged)
+            self.merge(table, conform_to_schema(past, schema), ["id"])
             self.cursors.save(workflow, str(stats[2]))
             batches.append((int(stats[0]), int(stats[1]), int(stats[2])))
             if self.batch_limit is None:
@@ -180,16 +185,15 @@ class Jobs:
             batch = newer.where(F.col("__old").isNull() | (F.col("fetched_at") > F.col("__old"))).drop("__old")
             if batch.limit(1).count() == 0:
                 return
-        merged = upsert_with_ids(target, batch, ["object_id"])
-        self._write(table, merged.select("id", "object_id", "object_value", "fetched_at"))
+        self.merge(table, assign_ids(target, batch, ["object_id"]), ["object_id"])
 
     def merge_documents(self, table: str, batch: DataFrame, schema, with_load_seq: bool) -> None:
         """Merge document versions (any order, repeats allowed) into a staged table."""
         versions = latest_version(batch).select(
             F.col("_id").alias("object_id"), J.canonical_row_json(schema).alias("object_value"), "update_ts")
-        merged = merge_versions(self.store.read(table), versions, with_load_seq)
-        if merged is not None:
-            self._write(table, merged)
+        changed = changed_versions(self.store.read(table), versions, with_load_seq)
+        if changed is not None:
+            self.merge(table, changed, ["object_id"])
 
     def run_bonus_staging(self) -> dict:
         return {table: self.stage_by_id(wf, table, getattr(self.src, source), schema)
@@ -294,8 +298,7 @@ class Jobs:
             return
         known = orders.join(dm_orders.select(F.col("order_key").alias("_id")), "_id", "left_semi")
         sales = W.fct_product_sales(known, products, W.bonus_payments(events))
-        self._write("fct_product_sales",
-                    upsert(self.store.read("fct_product_sales"), sales, ["order_key", "product_key"]))
+        self.merge("fct_product_sales", sales, ["order_key", "product_key"])
 
     def run_order_warehouse(self) -> None:
         self.load_dm_users()
@@ -322,7 +325,7 @@ class Jobs:
         stamps = self.store.read("dm_timestamps")
         if staged is None or couriers is None or orders is None or stamps is None:
             return
-        old_dm, old_fct = self.store.read("dm_deliveries"), self.store.read("fct_deliveries")
+        old_fct = self.store.read("fct_deliveries")
         chosen = staged
         if touched is not None and old_fct is not None:
             keys = touched.select(F.col("delivery_key").alias("object_id"))
@@ -332,23 +335,18 @@ class Jobs:
         typed = W.delivery_objects(chosen.select("fetched_at", F.lit(0).alias("page_offset"),
                                                  F.col("object_value").alias("body")))
         resolved = W.resolved_deliveries(typed, couriers, orders, stamps)
-        gone = chosen.select(F.col("object_id").alias("delivery_key")).join(resolved.select("delivery_key"), "delivery_key", "left_anti")
-        target = None
-        if old_dm is not None and old_fct is not None:
-            target = old_dm.join(old_fct.select("delivery_key", "rate", "sum", "tip_sum"), "delivery_key")
-            # A delivery whose newest row is no longer valid or resolved leaves both tables.
-            target = target.join(gone, "delivery_key", "left_anti")
-        merged = upsert_with_ids(target, resolved, ["delivery_key"])
-        # Resolve once, then cut both tables from the written result.
-        self._write("deliveries_resolved", merged)
+        # Resolve once, then cut the changes of both tables from the written result.
+        self._write("deliveries_resolved", assign_ids(self.store.read("dm_deliveries"), resolved, ["delivery_key"]))
         resolved_rows = self.store.read("deliveries_resolved")
-        changed = resolved_rows.join(chosen.select(F.col("object_id").alias("delivery_key")), "delivery_key", "left_semi").select("courier_key", "ts")
+        changed = resolved_rows.select("courier_key", "ts")
+        # A delivery whose newest row is no longer valid or resolved leaves both tables.
+        gone = chosen.select(F.col("object_id").alias("delivery_key")).join(resolved_rows, "delivery_key", "left_anti")
         if old_fct is not None:
             replaced = old_fct.join(chosen.select(F.col("object_id").alias("delivery_key")), "delivery_key", "left_semi")
             changed = changed.union(replaced.select("courier_key", "ts"))
         self._note_changed("changed_deliveries", changed.distinct())
-        self._write("dm_deliveries", W.dm_deliveries(resolved_rows))
-        self._write("fct_deliveries", W.fct_deliveries(resolved_rows))
+        self.merge("dm_deliveries", W.dm_deliveries(resolved_rows), ["delivery_key"], gone)
+        self.merge("fct_deliveries", W.fct_deliveries(resolved_rows), ["delivery_key"], gone)
         self.cursors.save("dds_deliveries", str(staged.agg(F.max("id")).first()[0]))
 
     def run_delivery_warehouse(self) -> None:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishflow import schemas
+from dishflow.operators.buckets import merge_into_buckets
 from dishflow.operators.conform import conform_to_schema
 from dishflow.operators.ids import next_base, number_rows
-from dishflow.operators.merge import upsert
 from dishflow.operators.store import TableStore
 from dishflow.plans import marts
 from dishflow.plans import warehouse as W
@@ -52,9 +52,9 @@ class StreamJobs:
         in a table keyed by (event, position); ``after`` gets the orders named."""
         def on_batch(batch: DataFrame, epoch: int) -> None:
             rows = conform_to_schema(batch, schemas.BONUS_OUTBOX)
-            self.store.write("bonussystem_events", upsert(self.store.read("bonussystem_events"), rows, ["id"]))
+            self.jobs.merge("bonussystem_events", rows, ["id"])
             pays = W.bonus_payments(rows)
-            self.store.write("bonus_payments", upsert(self.store.read("bonus_payments"), pays, ["event_id", "pos"]))
+            self.jobs.merge("bonus_payments", pays, ["event_id", "pos"])
             if after:
                 after(pays.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("order_key")))
         self._run("bonus_outbox", on_batch)
@@ -106,8 +106,7 @@ class StreamJobs:
         def on_batch(batch: DataFrame, epoch: int) -> None:
             rows = batch.where(F.col("user_id").isNotNull()).select(
                 "user_id", "event_id", "ts", "event_type", "value", "props")
-            self.store.write("events_latest", upsert(self.store.read("events_latest"), rows, ["user_id"], order,
-                                                     keep_newer_target=True))
+            merge_into_buckets(self.store, "events_latest", rows, ["user_id"], order=order, keep_newer_target=True)
         self._run("events", on_batch)
 
     # ------------------------------------------------------------ warehouse after each micro-batch
@@ -152,8 +151,7 @@ class StreamJobs:
         orders = orders.join(dm_orders.select(F.col("order_key").alias("_id")), "_id", "left_semi")
         pays = pays.join(keys.select(F.col("order_key").alias("order_id")), "order_id", "left_semi")
         sales = W.fct_product_sales(orders, products, pays)
-        self.store.write("fct_product_sales",
-                         upsert(self.store.read("fct_product_sales"), sales, ["order_key", "product_key"]))
+        self.jobs.merge("fct_product_sales", sales, ["order_key", "product_key"])
         return keys
 
     def refresh_settlement(self, touched: DataFrame | None = None) -> None:

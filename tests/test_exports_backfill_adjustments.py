@@ -67,11 +67,13 @@ def test_backfill_reads_every_week_and_a_rerun_changes_nothing(spark):
     asked = weeks(dt.date(2025, 1, 5), dt.date(2025, 1, 20))
     assert asked[0] == ("2024-12-30 00:00:00", "2025-01-06 00:00:00") and len(asked) == 4
     jobs = Jobs(TableStore(spark, _folder()), None)
+    files = []
     for _ in range(2):
         found = jobs.backfill_api("objects", read_api_windows(spark, "unused", asked, _serve, fetched_at="2025-02-01 00:00:00"), "_id").collect()
         assert len({r.object_id for r in found}) == len(found) == sum(DELIVERIES.values())
         assert all(r.object_id[:10] == str(r.window_from.date()) and r.page_offset == int(r.object_id[-4:]) // 50 * 50 for r in found)
-        assert jobs.store.versions("objects") == [1]
+        files.append(sorted(jobs.store.read("objects").inputFiles()))
+    assert files[0] == files[1]
     everyone = jobs.backfill_api("couriers", read_api_windows(spark, "unused", None, _serve, fetched_at="2025-02-01 00:00:00"), "_id").collect()
     assert len(everyone) == 70 and {(r.window_from, r.page_offset) for r in everyone} == {(None, 0), (None, 50)}
 

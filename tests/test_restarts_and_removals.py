@@ -80,7 +80,7 @@ def test_the_month_a_delivery_left_is_known_after_a_stop(spark):
     touched = spark.createDataFrame([("d1",)], "delivery_key string")
 
     def stop(table):
-        if table == "fct_deliveries" and len(store.versions(table)) == 2:
+        if table == "fct_deliveries" and "v00000002" in store.read(table).inputFiles()[0]:
             raise RuntimeError("stopped before the ledger")
 
     for version, month in enumerate(months):
