@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishflow.plans import histories
+from dishflow.plans import accounts, histories
 from dishflow.plans import reports as R
 from dishflow.plans.feeds import page_completeness
 from dishflow.queries.warehouse import _src, _wh
@@ -103,3 +103,18 @@ def loyalty_rank_history(spark: SparkSession, root: str) -> DataFrame:
 def restaurant_menu_history(spark: SparkSession, root: str) -> DataFrame:
     """Every dish's name, price and category over time from all restaurant document versions."""
     return histories.menu_history(_src(spark, root).restaurant_docs)
+
+
+def order_margin(spark: SparkSession, root: str) -> DataFrame:
+    """What each order brought in, what is owed for it, and what the marketplace keeps."""
+    return accounts.order_margin(_wh(spark, root))
+
+
+def settlement_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Items of closed orders by restaurant and month: settled, or why not."""
+    return accounts.settlement_gaps(_wh(spark, root))
+
+
+def bonus_grant_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Bonuses granted on orders against what the account's tier then allowed."""
+    return accounts.bonus_grant_audit(_wh(spark, root))
