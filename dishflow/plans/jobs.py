@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dishflow import schemas
 from dishflow.functions import json as J
-from dishflow.operators.buckets import merge_into_buckets
+from dishflow.operators.buckets import DEFAULT_BUCKETS, merge_into_buckets
 from dishflow.operators.conform import conform_to_schema
 from dishflow.operators.ids import next_base, number_rows
 from dishflow.operators.incremental import INITIAL_TIME_CURSOR, id_batch, time_batch_with_stats
@@ -63,11 +63,14 @@ class Jobs:
     """All load steps over one ``TableStore``; ``src`` exposes the raw sources."""
 
     def __init__(self, store: TableStore, src, batch_limit: int | None = None,
-                 after_data: Callable[[str], None] | None = None, documents_from=FIRST_TIME):
+                 after_data: Callable[[str], None] | None = None, documents_from=FIRST_TIME,
+                 buckets: int = DEFAULT_BUCKETS):
         self.store = store
         self.cursors = CursorStore(store)
         self.src = src
         self.batch_limit = batch_limit
+        # Hash buckets of each table that these jobs make; existing tables keep theirs.
+        self.buckets = buckets
         # Documents updated up to this time are not loaded.
         self.documents_from = documents_from
         # Called between a table write and its cursor save (fault injection in tests).
@@ -90,7 +93,7 @@ class Jobs:
 
     def merge(self, table: str, rows: DataFrame, keys: list[str], gone: DataFrame | None = None) -> None:
         """Merge ``rows`` into a table kept in buckets of its keys and remove the keys in ``gone``."""
-        merge_into_buckets(self.store, table, rows, keys, gone)
+        merge_into_buckets(self.store, table, rows, keys, gone, buckets=self.buckets)
         self.after_data(table)
 
     def _replace_by_month(self, table: str, rows: DataFrame, changed: DataFrame, keys: list[str],
