@@ -1,15 +1,19 @@
 """Stupid-backoff language model scores from the corpus's own n-gram counts.
 
-Every occurrence of a word goes, with the words beside it, to the partition of
-that word's hash. All counts of n-grams around the word meet there: the
-word itself, the pairs it begins and ends, and the triples it is the middle of.
-Each partition adds up its terms of the documents' log-scores, and a document's
-sum over all partitions is its score; no n-gram is shuffled twice.
+All words, pairs and triples are counted in one table, partitioned by their hash.
+Every row of it names the n-gram without its last word and the one without its
+first, so each longer n-gram finds its score with one join to the shorter ones. The
+n-grams of the documents are then joined to their scores, and summed per document.
+
+A few n-grams make up much of any corpus. Those with at least one in ``OFTEN`` of all
+places, of which there can't be more than ``OFTEN`` of each length, are broadcast;
+only the others are joined by a shuffle, so no task gathers a frequent one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -18,159 +22,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishflow.llm.lattice import mix64
-from dishflow.llm.words import hashed_words
-
-BACKOFF = float(np.log(0.4))
-BUCKET_WORDS = 1_000_000
-EDGE = np.uint32(0)
-# Marks, in a document's number, a word with at least two others before it.
-LATE = np.uint32(1 << 31)
-SEEN = 2
-
-
-def _dealt(buckets: int):
-    """Rows of one text chunk and bucket: documents and (word, before, after) hashes, packed."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first, words, rows in hashed_words(batch.column(1), lower=True):
-                n = len(rows) - 1
-                ids = batch.column(0).slice(first, n)
-                short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                before, after = np.r_[EDGE, short[:-1]][: len(short)], np.r_[short[1:], EDGE][: len(short)]
-                inner = rows[(rows > 0) & (rows < len(short))]
-                before[rows[:-1][rows[:-1] < len(short)]] = EDGE
-                after[inner - 1] = EDGE
-                bucket = (words & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets
-                order = np.argsort(bucket, kind="stable")
-                place = np.arange(len(short)) - np.repeat(rows[:-1], np.diff(rows))
-                doc = (np.repeat(np.arange(n, dtype=np.uint32), np.diff(rows)) | np.where(place > 1, LATE, EDGE))[order]
-                packed = np.stack([short[order], before[order], after[order]])
-                held, start = np.unique(bucket[order], return_index=True)
-                end = np.r_[start[1:], len(order)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.r_[held, -1]), pa.array(np.full(len(held) + 1, chunk)),
-                     pa.array([doc[a:b].tobytes() for a, b in zip(start, end)] + [np.diff(rows).astype(np.int64).tobytes()], pa.binary()),
-                     pa.array([packed[:, a:b].tobytes() for a, b in zip(start, end)] + [None], pa.binary()),
-                     pa.array([None] * len(held) + [ids.to_pylist()], pa.list_(ids.type))],
-                    ["bucket", "chunk", "docs", "words", "ids"])
-                chunk += 1
-    return run
-
-
-def _count(keys: np.ndarray) -> np.ndarray:
-    """How often each key occurs, at its places."""
-    order = np.argsort(keys)
-    edges = np.ones(len(keys) + 1, bool)
-    ordered = keys[order]
-    np.not_equal(ordered[1:], ordered[:-1], out=edges[1:-1])
-    del ordered
-    sizes = np.diff(np.flatnonzero(edges)).astype(np.int32)
-    out = np.empty(len(keys), np.int32)
-    out[order] = np.repeat(sizes, sizes)
-    return out
-
-
-def word_terms(word: np.ndarray, before: np.ndarray, after: np.ndarray, late: np.ndarray, total: int) -> np.ndarray:
-    """Terms of log-scores at the occurrences of the words of one partition.
-
-    The word after this one is scored here unless even the pair is unseen; this word is scored
-    here when the pair that it ends is unseen. N-grams that occur once are unseen.
-    """
-    wide = word.astype(np.uint64) << np.uint64(32)
-    single, first, second = _count(word), _count(wide | before), _count(wide | after)
-    triple = _count(mix64(wide | before) ^ after)
-    del wide
-    terms = np.zeros(len(word))
-    scored = (after != EDGE) & (second >= SEEN)
-    three = scored & (before != EDGE) & (triple >= SEEN)
-    terms[three] = np.log(triple[three]) - np.log(first[three])
-    two = scored & ~three
-    terms[two] = np.log(second[two]) - np.log(single[two]) + BACKOFF * (before[two] != EDGE)
-    one = (before == EDGE) | (first < SEEN)
-    terms[one] += np.log(single[one]) - np.log(total) + BACKOFF * ((before[one] != EDGE).astype(int) + late[one])
-    return terms
-
-
-def _summed(total: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, kinds = ["chunk", "docs", "sums", "ids"], None
-        sums: dict[int, np.ndarray] = {}
-        held: list[tuple[int, bytes, bytes]] = []
-        bucket = None
-
-        def finish() -> None:
-            if not held:
-                return
-            word, before, after = np.concatenate([np.frombuffer(w, np.uint32).reshape(3, -1) for _, _, w in held], axis=1)
-            marked = np.concatenate([np.frombuffer(docs, np.uint32) for _, docs, _ in held])
-            terms, at = word_terms(word, before, after, marked >= LATE, total), 0
-            for chunk, docs, _ in held:
-                doc = np.frombuffer(docs, np.uint32) & ~LATE
-                part = np.bincount(doc, terms[at: at + len(doc)])
-                old = sums.get(chunk, part[:0])
-                if len(old) < len(part):
-                    old, part = part, old
-                old[: len(part)] += part
-                sums[chunk] = old
-                at += len(doc)
-            held.clear()
-
-        def out() -> pa.RecordBatch:
-            found = [(c, np.flatnonzero(s).astype(np.uint32), s) for c, s in sums.items()]
-            sums.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([c for c, _, _ in found], pa.int64()), pa.array([i.tobytes() for _, i, _ in found], pa.binary()),
-                 pa.array([s[i].tobytes() for _, i, s in found], pa.binary()), pa.array([None] * len(found), kinds)], names)
-
-        for batch in batches:
-            kinds = batch.column(4).type
-            for k, number in enumerate(batch.column(0).to_pylist()):
-                if number == -1:
-                    yield pa.RecordBatch.from_arrays([batch.column(1).slice(k, 1), batch.column(2).slice(k, 1),
-                                                      pa.array([None], pa.binary()), batch.column(4).slice(k, 1)], names)
-                    continue
-                if number != bucket:
-                    finish()
-                    bucket = number
-                    if sum(map(len, sums.values())) > 2_000_000:
-                        yield out()
-                held.append((batch.column(1)[k].as_py(), batch.column(2)[k].as_py(), batch.column(3)[k].as_py()))
-        finish()
-        if sums:
-            yield out()
-    return run
-
-
-def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the parts of each chunk; its row of ids comes first."""
-    ids = lengths = sums = None
-
-    def out() -> pa.RecordBatch:
-        mean = np.where(lengths > 0, sums / np.maximum(lengths, 1), 0.0)
-        return pa.RecordBatch.from_arrays([ids, pa.array(lengths), pa.array(sums), pa.array(mean)], ["id", "n_words", "log_score", "mean_log_score"])
+from dishflow.llm.words import BASE, hashed_words
+from dishflow.llm.written import written
+
+BACKOFF = log(0.4)
+LONGEST = 3
+OFTEN = 1000
+BATCH_ROWS = 1 << 18
+
+
+def _ngrams(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places of words that end such an n-gram, and the hashes at all places."""
+    place = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
+    grams = words
+    for size in range(1, LONGEST + 1):
+        yield np.flatnonzero(place >= size - 1), grams
+        grams = mix64(np.r_[grams[:1], grams[:-1]] * np.uint64(BASE) + words + np.uint64(1))
+
 
+def _batches(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(next(iter(columns.values()))), BATCH_ROWS):
+        yield pa.RecordBatch.from_pydict({name: pa.array(c[start: start + BATCH_ROWS]) for name, c in columns.items()})
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct n-grams of each chunk of texts and their number there."""
     for batch in batches:
-        for k in range(len(batch)):
-            docs, part, own = (batch.column(i)[k] for i in (1, 2, 3))
-            if own.is_valid:
-                if ids is not None:
-                    yield out()
-                ids, lengths = own.values, np.frombuffer(docs.as_py(), np.int64)
-                sums = np.zeros(len(lengths))
-            else:
-                sums[np.frombuffer(docs.as_py(), np.uint32)] += np.frombuffer(part.as_py(), np.float64)
-    if ids is not None:
-        yield out()
-
-
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        for _, words, rows in hashed_words(batch.column(0), lower=True):
+            shorter = np.zeros(len(words), np.uint64)
+            for size, (places, grams) in enumerate(_ngrams(words, rows), 1):
+                found, first, n = np.unique(grams[places], return_index=True, return_counts=True)
+                at = places[first]
+                yield from _batches({"gram": found.view(np.int64), "head": shorter[at - (size > 1)].view(np.int64),
+                                     "tail": shorter[at].view(np.int64), "size": np.full(len(at), size, np.int32), "n": n})
+                shorter = grams
+
+
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest n-gram that ends at each word, and a row with the id and length of each document."""
+    row = TaskContext.get().partitionId() << 36
+    for batch in batches:
+        for first, words, rows in hashed_words(batch.column(1), lower=True):
+            ids = batch.column(0).slice(first, len(rows) - 1)
+            numbers = row + np.arange(len(ids))
+            longest = words.copy()
+            for places, grams in _ngrams(words, rows):
+                longest[places] = grams[places]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(numbers), ids, pa.array(np.diff(rows))], ["row", "gram", "id", "n_words"])
+            for part in _batches({"row": np.repeat(numbers, np.diff(rows)), "gram": longest.view(np.int64)}):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.nulls(len(part), ids.type), pa.nulls(len(part), pa.int64())],
+                                                 ["row", "gram", "id", "n_words"])
+            row += len(ids)
+
+
+def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """How often each run of one to three words occurs in all texts.
+
+    Returns ``gram`` (its hash), ``head`` and ``tail`` (the hashes without its last and its
+    first word, 0 for single words), ``size`` in words and ``n``.
+    """
+    found = docs.select(text_col).mapInArrow(_counted, "gram long, head long, tail long, size int, n long")
+    return found.groupBy("gram").agg(F.max("head").alias("head"), F.max("tail").alias("tail"), F.max("size").alias("size"), F.sum("n").alias("n"))
+
+
+def _looked_up(rows: DataFrame, key: str, other: str, table: DataFrame, often: float) -> DataFrame:
+    """Add ``found_n`` and ``found_score`` of the n-gram ``key``.
+
+    Rows of frequent n-grams are spread by the column ``other``, as they have their values already.
+    """
+    frequent = table.where(F.col("n") >= often).select(F.col("gram").alias("hot"), F.col("n").alias("hot_n"), F.col("score").alias("hot_score"))
+    rest = table.where(F.col("n") < often).select(F.col("gram").alias("at"), F.col("n").alias("rest_n"), F.col("score").alias("rest_score"))
+    spread = rows.join(F.broadcast(frequent), F.col(key) == F.col("hot"), "left").withColumn(
+        "at", F.when(F.col("hot").isNull(), F.col(key)).otherwise(F.col(other)))
+    return spread.join(rest, "at", "left").withColumns({
+        "found_n": F.coalesce("hot_n", "rest_n"), "found_score": F.coalesce("hot_score", "rest_score")}).select(
+        *rows.columns, "found_n", "found_score")
+
+
+def ngram_scores(counts: DataFrame, total: int, least: int) -> DataFrame:
+    """The log-score of the last word of every counted n-gram after the others: ``gram, n, score``.
+
+    An n-gram that occurs ``least`` times has its share among those that begin like it; a rarer one has
+    0.4 times the score of the n-gram without its first word.
+    """
+    shorter = counts.where("size = 1").select("gram", "n", (F.log("n") - log(total)).alias("score"))
+    scores = shorter
+    for size in range(2, LONGEST + 1):
+        seen = F.col("n") >= least
+        longer = counts.where(F.col("size") == size).select("gram", "n", F.when(seen, F.col("head")).otherwise(F.col("tail")).alias("shorter"))
+        scored = _looked_up(longer, "shorter", "gram", shorter, total / OFTEN).select(
+            "gram", "n", F.when(seen, F.log("n") - F.log("found_n")).otherwise(BACKOFF + F.col("found_score")).alias("score"))
+        shorter = written(scored, "scores") if size < LONGEST else scored
+        scores = scores.unionByName(shorter)
+    return scores
+
+
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 2) -> DataFrame:
     """Score every document with a trigram model counted over all of them.
 
     A word after two others scores the share of the triple among the pair's occurrences; if the
-    triple occurs once only, 0.4 times the pair's share; failing that, 0.16 times the
+    triple occurs fewer than ``least`` times, 0.4 times the pair's share; failing that, 0.16 times the
     word's share of all words. The first words of a text have shorter histories. The letters
-    A to Z are folded to lower case.
+    A to Z are folded to lower case. As the scored documents are counted themselves, an n-gram
+    that occurs once is known from its own place only; with ``least=1`` it counts as seen all the same.
 
     Returns one row per input row: ``<id_col>, n_words, log_score`` (sum of the natural
     logarithms) and ``mean_log_score`` (per word). Null and empty texts have 0 words and
@@ -178,13 +132,10 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     gives no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    size = docs.agg(F.sum(F.octet_length(text_col)), F.sum(F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)))).first()
-    total = size[1] or 1
-    buckets = -(-total // BUCKET_WORDS)
-    dealt = docs.select(id_col, text_col).mapInArrow(
-        _dealt(buckets), f"bucket long, chunk long, docs binary, words binary, ids array<{kind}>")
-    place = F.when(F.col("bucket") < 0, F.xxhash64("chunk")).otherwise(F.col("bucket"))
-    parts = dealt.repartition(place).sortWithinPartitions("bucket").mapInArrow(
-        _summed(total), f"chunk long, docs binary, sums binary, ids array<{kind}>")
-    return parts.repartition("chunk").sortWithinPartitions("chunk", F.col("ids").isNull()).mapInArrow(
-        _scored, f"id {kind}, n_words long, log_score double, mean_log_score double").withColumnRenamed("id", id_col)
+    counts = written(ngram_counts(docs, text_col), "ngrams")
+    total = counts.where("size = 1").agg(F.sum("n")).first()[0] or 1
+    places = docs.select(id_col, text_col).mapInArrow(_exploded, f"row long, gram long, id {kind}, n_words long")
+    found = _looked_up(places, "gram", "row", ngram_scores(counts, total, least), total / OFTEN)
+    score = F.when(F.col("n_words").isNull(), F.col("found_score"))
+    sums = found.groupBy("row").agg(F.max("id").alias(id_col), F.max("n_words").alias("n_words"), F.coalesce(F.sum(score), F.lit(0.0)).alias("log_score"))
+    return sums.select(id_col, "n_words", "log_score", (F.col("log_score") / F.greatest("n_words", F.lit(1))).alias("mean_log_score"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dishflow.llm import ngrams
 from dishflow.llm.jaccard import _bucket_pairs, near_duplicate_components, signature
 from dishflow.llm.mixing import mix_sources, plan_flow, source_targets
 from dishflow.llm.ngrams import backoff_scores
@@ -112,7 +113,9 @@ def test_short_texts_around_a_common_passage_lose_no_link(spark):
     assert len(set(lowest.values())) > 20
 
 
-def test_backoff_scores_equal_counting(docs):
+@pytest.mark.parametrize("least, often", [(2, 1000), (2, 20), (1, 50)])
+def test_backoff_scores_equal_counting(docs, monkeypatch, least, often):
+    monkeypatch.setattr(ngrams, "OFTEN", often)  # with few of them, most n-grams are joined by a shuffle
     texts = [(r.doc_id, WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))) for r in docs.collect()]
     counts = Counter(tuple(w[k:k + n]) for _, w in texts for n in (1, 2, 3) for k in range(len(w) - n + 1))
     total = sum(len(w) for _, w in texts)
@@ -121,13 +124,13 @@ def test_backoff_scores_equal_counting(docs):
         lost = 0.0
         for n in range(min(3, k + 1), 1, -1):
             gram = tuple(words[k + 1 - n:k + 1])
-            if counts[gram] >= 2:
+            if counts[gram] >= least:
                 return lost + math.log(counts[gram] / counts[gram[:-1]])
             lost += math.log(0.4)
         return lost + math.log(counts[words[k],] / total)
 
     want = sorted((i is None, i or 0, len(w), round(sum(score(w, k) for k in range(len(w))), 4)) for i, w in texts)
-    got = sorted((r.doc_id is None, r.doc_id or 0, r.n_words, round(r.log_score, 4)) for r in backoff_scores(docs).collect())
+    got = sorted((r.doc_id is None, r.doc_id or 0, r.n_words, round(r.log_score, 4)) for r in backoff_scores(docs, least=least).collect())
     assert got == want
 
 
