@@ -1,9 +1,8 @@
 """Stupid-backoff language model scores from the corpus's own n-gram counts.
 
 All words, pairs and triples are counted in one table, partitioned by their hash.
-Every row of it names the n-gram without its last word and the one without its
-first, so each longer n-gram finds its score with one join to the shorter ones. The
-n-grams of the documents are then joined to their scores, and summed per document.
+Every row of it names the one shorter n-gram that its score depends on, so each
+longer n-gram finds its score with one join to the shorter ones. The n-grams of the documents are then joined to their scores, and summed per document.
 
 A few n-grams make up much of any corpus. Those with at least one in ``OFTEN`` of all
 places, of which there can't be more than ``OFTEN`` of each length, are broadcast;
@@ -75,14 +74,15 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += len(ids)
 
 
-def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def ngram_counts(docs: DataFrame, text_col: str = "text", least: int = 2) -> DataFrame:
     """How often each run of one to three words occurs in all texts.
 
-    Returns ``gram`` (its hash), ``head`` and ``tail`` (the hashes without its last and its
-    first word, 0 for single words), ``size`` in words and ``n``.
+    Returns ``gram`` (its hash), ``size`` in words, ``n`` and ``shorter``: the hash without the last
+    word if ``n`` is at least ``least``, else without the first word; 0 for single words.
     """
     found = docs.select(text_col).mapInArrow(_counted, "gram long, head long, tail long, size int, n long")
-    return found.groupBy("gram").agg(F.max("head").alias("head"), F.max("tail").alias("tail"), F.max("size").alias("size"), F.sum("n").alias("n"))
+    return found.groupBy("gram").agg(F.max("head").alias("head"), F.max("tail").alias("tail"), F.max("size").alias("size"), F.sum("n").alias("n")).select(
+        "gram", "size", "n", F.when(F.col("n") >= least, F.col("head")).otherwise(F.col("tail")).alias("shorter"))
 
 
 def _looked_up(rows: DataFrame, key: str, other: str, table: DataFrame, often: float) -> DataFrame:
@@ -108,10 +108,9 @@ def ngram_scores(counts: DataFrame, total: int, least: int) -> DataFrame:
     shorter = counts.where("size = 1").select("gram", "n", (F.log("n") - log(total)).alias("score"))
     scores = shorter
     for size in range(2, LONGEST + 1):
-        seen = F.col("n") >= least
-        longer = counts.where(F.col("size") == size).select("gram", "n", F.when(seen, F.col("head")).otherwise(F.col("tail")).alias("shorter"))
+        longer = counts.where(F.col("size") == size).select("gram", "n", "shorter")
         scored = _looked_up(longer, "shorter", "gram", shorter, total / OFTEN).select(
-            "gram", "n", F.when(seen, F.log("n") - F.log("found_n")).otherwise(BACKOFF + F.col("found_score")).alias("score"))
+            "gram", "n", F.when(F.col("n") >= least, F.log("n") - F.log("found_n")).otherwise(BACKOFF + F.col("found_score")).alias("score"))
         shorter = written(scored, "scores") if size < LONGEST else scored
         scores = scores.unionByName(shorter)
     return scores
@@ -132,7 +131,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     gives no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    counts = written(ngram_counts(docs, text_col), "ngrams")
+    counts = written(ngram_counts(docs, text_col, least), "ngrams")
     total = counts.where("size = 1").agg(F.sum("n")).first()[0] or 1
     places = docs.select(id_col, text_col).mapInArrow(_exploded, f"row long, gram long, id {kind}, n_words long")
     found = _looked_up(places, "gram", "row", ngram_scores(counts, total, least), total / OFTEN)
