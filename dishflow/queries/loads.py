@@ -15,6 +15,7 @@ from dishflow.operators.ids import number_by_batch
 from dishflow.operators.merge import upsert, upsert_partial
 from dishflow.operators.store import CursorStore, TableStore
 from dishflow.plans.adjustments import LINES_TABLE, paid_ledger, post_adjustments
+from dishflow.plans.changes import write_changes
 from dishflow.plans.jobs import API_SOURCES, DOCUMENT_SOURCES, ID_SOURCES, Jobs
 from dishflow.plans.model import TimeCut, Warehouse
 from dishflow.queries.warehouse import _src
@@ -212,6 +213,13 @@ def courier_payout_adjustments(spark: SparkSession, root: str, payout_day: int =
     return store.read(LINES_TABLE)
 
 
+def warehouse_changes(spark: SparkSession, root: str, since: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Every warehouse row added, changed or removed since what was known before ``since``; also
+    writes the new values, one table of changes per warehouse table."""
+    src = _src(spark, root)
+    return write_changes(TableStore(spark, new_run_dir(spark, "changes")), Warehouse(TimeCut(src, since)), Warehouse(src))
+
+
 # ------------------------------------------------------------------ increments and drains
 def increment_by_id(spark: SparkSession, root: str, cursor: int = -1, limit: int = 1000) -> DataFrame:
     """The next capped batch of outbox rows past an id cursor, with the new cursor."""
