@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishflow.plans import accounts, histories
+from dishflow.plans import accounts, activity, histories
 from dishflow.plans import reports as R
 from dishflow.plans.feeds import page_completeness
 from dishflow.queries.warehouse import _src, _wh
@@ -118,3 +118,13 @@ def settlement_gaps(spark: SparkSession, root: str) -> DataFrame:
 def bonus_grant_audit(spark: SparkSession, root: str) -> DataFrame:
     """Bonuses granted on orders against what the account's tier then allowed."""
     return accounts.bonus_grant_audit(_wh(spark, root))
+
+
+def courier_work_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each courier's unbroken working periods, with deliveries and the most open at once."""
+    return activity.courier_work_periods(_src(spark, root).delivery_feed)
+
+
+def order_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long orders stay in each status, by restaurant and month of placement."""
+    return activity.order_stage_times(_src(spark, root).order_docs)
