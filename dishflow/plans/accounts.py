@@ -1,10 +1,12 @@
 """Accounts of single orders behind the payout marts: what each order leaves the marketplace,
-what never reached a settlement, and whether bonuses were granted by the tier in force."""
+what never reached a settlement, whether bonuses were granted by the tier in force, and
+where the sources disagree on an order's money."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dishflow.functions import json as J
 from dishflow.functions.money import dec, to_money
@@ -14,6 +16,7 @@ from dishflow.plans import warehouse as W
 from dishflow.plans.histories import DIGITS, rank_history
 from dishflow.plans.joins import lookup
 from dishflow.plans.model import Warehouse
+from dishflow.plans.staging import latest_objects, readable_objects
 
 
 def order_margin(wh: Warehouse) -> DataFrame:
@@ -89,3 +92,31 @@ def bonus_grant_audit(wh: Warehouse) -> DataFrame:
     return granted.join(events, "order_key", "left").join(in_force, "order_key", "left").select(
         "order_key", "account_id", "granted_at", "rank_id", "bonus_percent", to_money(F.col("t")).alias("total_sum"),
         to_money(F.col("g")).alias("granted_sum"), due.alias("due_sum"), to_money(F.col("g") - due).alias("excess_sum"))
+
+
+def order_amount_reconciliation(wh: Warehouse) -> DataFrame:
+    """Orders on whose money the order store, the loyalty database and the courier service disagree.
+
+    ``mismatches`` names what differs: 'items' (the items' total from the cost), 'points' (the newest bonus
+    transaction's payments from what the customer did not pay in money) and 'delivery' (the sums of all deliveries
+    of the order from the cost). Amounts are rounded once and then compared; a missing one never differs.
+    """
+    def cents(amount: Column) -> Column:
+        return amount.cast("decimal(20,2)")
+
+    line = F.lit(0).cast("decimal(38,5)")
+    items = F.aggregate("order_items", line, lambda total, i: (
+        total + F.coalesce((i["price"] * i["quantity"]).cast("decimal(38,5)"), line)).cast("decimal(38,5)"))
+    orders = wh.orders.select(F.col("_id").alias("order_key"), "final_status", cents(F.col("cost")).alias("order_cost"),
+                              cents(F.coalesce(items, line)).alias("items_sum"), cents(F.col("cost") - F.col("payment")).alias("points_spent"))
+    spent = wh.bonus_payments.where("order_id is not null").groupBy("order_id", "event_id").agg(F.sum("bonus_payment").alias("sum"))
+    spent = spent.groupBy(F.col("order_id").alias("order_key")).agg(cents(F.max_by("sum", "event_id")).alias("bonus_payment_sum"))
+    delivered = latest_objects(readable_objects(wh.src.delivery_feed, "delivery_id")).select(
+        J.field_text(F.col("v"), "order_id").alias("order_key"), J.to_decimal(J.field_text(F.col("v"), "sum"), T.DecimalType(28, 10)).alias("sum"))
+    delivered = delivered.where("order_key is not null").groupBy("order_key").agg(cents(F.sum("sum")).alias("delivery_sum"))
+    compared = {"items": F.col("items_sum") != F.col("order_cost"), "points": F.col("bonus_payment_sum") != F.col("points_spent"),
+                "delivery": F.col("delivery_sum") != F.col("order_cost")}
+    found = orders.join(spent, "order_key", "left").join(delivered, "order_key", "left").withColumn(
+        "mismatches", F.array_compact(F.array(*[F.when(differs, name) for name, differs in compared.items()])))
+    return found.where(F.size("mismatches") > 0).select(
+        "order_key", "final_status", "order_cost", "items_sum", "points_spent", "bonus_payment_sum", "delivery_sum", "mismatches")

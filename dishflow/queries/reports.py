@@ -128,3 +128,8 @@ def courier_work_periods(spark: SparkSession, root: str) -> DataFrame:
 def order_stage_times(spark: SparkSession, root: str) -> DataFrame:
     """How long orders stay in each status, by restaurant and month of placement."""
     return activity.order_stage_times(_src(spark, root).order_docs)
+
+
+def order_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders on whose money the order store, the loyalty database and the courier service disagree."""
+    return accounts.order_amount_reconciliation(_wh(spark, root))

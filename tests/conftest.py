@@ -62,6 +62,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, int) and not isinstance(v, bool):
         return Decimal(v).normalize()
     return v
