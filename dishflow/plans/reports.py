@@ -203,11 +203,11 @@ def menu_price_drift(order_docs: DataFrame, restaurant_docs: DataFrame) -> DataF
     case or spacing, another name, or another price.
 
     The menu version in force is found with an as-of join done as an
-    equi-join: every restaurant version is spread over the calendar days it
-    was valid, orders join on (restaurant, day of placement), and the one
-    version whose validity interval holds the placement time is kept. The
-    fan-out is bounded by the versions valid on one day; no window runs over
-    a restaurant's orders, so the busiest restaurant is not one task.
+    equi-join: orders join on (restaurant, day of placement) with the version
+    in force when that day began and those that came during it, and the one
+    whose validity interval holds the placement time is kept. Only days with
+    orders are listed; the window that finds their first version holds a row per
+    day and version of a restaurant, not per order, so the busiest one is not one task.
     """
     versions = restaurant_docs.dropDuplicates(["_id", "update_ts"]).select(
         F.col("_id").alias("restaurant_key"), F.col("update_ts").alias("valid_from"), "menu")
@@ -215,15 +215,17 @@ def menu_price_drift(order_docs: DataFrame, restaurant_docs: DataFrame) -> DataF
     versions = versions.withColumn("valid_to", F.lead("valid_from").over(w))
     orders = latest_version(order_docs).select(
         F.col("_id").alias("order_key"), F.col("restaurant.id").alias("restaurant_key"), "date", "order_items")
-    last_day = orders.agg(F.max(F.to_date("date"))).first()[0]
-    if last_day is None:
-        last_day = "1970-01-01"
-    end = F.coalesce(F.to_date("valid_to"), F.lit(str(last_day)).cast("date"))
-    days = versions.select("restaurant_key", "valid_from", "valid_to",
-                           F.explode(F.sequence(F.to_date("valid_from"), F.greatest(F.to_date("valid_from"), end)))
-                           .alias("day"))
     placed = orders.select("order_key", "restaurant_key", "date", F.to_date("date").alias("day"))
-    in_force = (placed.join(days, ["restaurant_key", "day"])
+    span = F.struct("valid_from", "valid_to")
+    began = versions.select("restaurant_key", F.to_date("valid_from").alias("day"), F.col("valid_from").alias("at"), span.alias("span"))
+    opened = placed.select("restaurant_key", "day").distinct().select(
+        "restaurant_key", "day", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(None).cast(began.schema["span"].dataType).alias("span"))
+    # A version that begins at midnight sorts after the day's own row and counts as one that came during it.
+    so_far = Window.partitionBy("restaurant_key").orderBy("at", F.col("span").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = opened.unionByName(began).withColumn("span", F.last("span", ignorenulls=True).over(so_far)).where(
+        F.col("span").isNotNull()).select("restaurant_key", "day", "span.*")
+    # Both lists grow with the restaurants and look smaller to the optimizer than they are, so neither is broadcast.
+    in_force = (placed.join(days.hint("merge"), ["restaurant_key", "day"])
                       .where((F.col("valid_from") <= F.col("date"))
                              & (F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to"))))
                       .select("order_key", "restaurant_key", "valid_from"))
@@ -235,7 +237,7 @@ def menu_price_drift(order_docs: DataFrame, restaurant_docs: DataFrame) -> DataF
                                         F.lit(None).cast("string").alias("final_status"),
                                         F.lit(None).cast("timestamp_ntz").alias("update_ts"), "order_items"))
     items = items.where(F.col("product_id").isNotNull()).join(in_force, ["order_key", "restaurant_key"])
-    matched = items.join(dishes, ["restaurant_key", "valid_from", "product_id"], "left")
+    matched = items.join(dishes.hint("merge"), ["restaurant_key", "valid_from", "product_id"], "left")
     on_menu = F.col("menu_name").isNotNull() | F.col("menu_price").isNotNull()
     name_differs = on_menu & ~F.col("name").eqNullSafe(F.col("menu_name"))
     folded_equal = _space_case_folded(F.col("name")).eqNullSafe(_space_case_folded(F.col("menu_name")))

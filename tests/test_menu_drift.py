@@ -27,3 +27,11 @@ def test_menu_version_in_force_decides_drift(spark):
     got = {r.order_key: (r.not_on_menu, r.name_case_or_space, r.name_differs, r.price_differs) for r in out.collect()}
     assert got == {"o2": (False, False, False, True), "o3": (False, True, False, False),
                    "o4": (True, False, False, False)}
+
+
+def test_no_list_of_menus_is_broadcast(spark):
+    out = menu_price_drift(spark.createDataFrame([], schemas.ORDER_DOCS), spark.createDataFrame([], schemas.RESTAURANT_DOCS))
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Generate explode(sequence" not in plan
+    menus = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and ("day#" in line or "product_id#" in line)]
+    assert not menus
