@@ -50,3 +50,15 @@ def test_a_table_written_whole_stays_whole(spark):
     store.write("t", _table(spark, [(1, "a"), (2, "b")]))
     merge_into_buckets(store, "t", _table(spark, [(2, "c")]), ["k"])
     assert store.versions("t") == [1, 2] and sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (2, "c")]
+
+
+def test_rows_of_a_new_table_are_computed_once(spark):
+    store, seen = TableStore(spark, tempfile.mkdtemp(prefix="dishflow-buckets-")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    merge_into_buckets(store, "t", _table(spark, [(k, "a") for k in range(50)]).mapInArrow(counted, "k long, v string"), ["k"])
+    assert store.read("t").count() == 50 and seen.value == 50
