@@ -35,3 +35,9 @@ def test_staged_orders_are_parsed_into_a_table(spark):
         orders = stage(jobs, key, seconds)
     assert "from_json" not in _plan(orders)
     assert sorted((r._id, r.update_ts.second) for r in orders.collect()) == [("a", 2), ("b", 1)]
+
+
+def test_fields_are_read_from_json_in_one_step(spark):
+    delivery = W.delivery_objects(spark.createDataFrame([(START, 0, "{}")], schemas.API_FEED).repartition(2))
+    paid = W.bonus_payments(spark.createDataFrame([(1, START, "bonus_transaction", "{}")], schemas.BONUS_OUTBOX).repartition(2))
+    assert [_plan(df).count("variant_get") for df in (delivery, paid)] == [1, 1]
