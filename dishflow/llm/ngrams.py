@@ -1,17 +1,19 @@
 """Stupid-backoff language model scores from the corpus's own n-gram counts.
 
-All words, pairs and triples are counted in one table, partitioned by their hash.
-Every row of it names the one shorter n-gram that its score depends on, so each
-longer n-gram finds its score with one join to the shorter ones. The n-grams of the documents are then joined to their scores, and summed per document.
-
-A few n-grams make up much of any corpus. Those with at least one in ``OFTEN`` of all
-places, of which there can't be more than ``OFTEN`` of each length, are broadcast;
-only the others are joined by a shuffle, so no task gathers a frequent one.
+The texts are written in chunks of a few megabytes. Every chunk sends each of its different
+words, pairs and triples once, as a hash, to the part of the count table that holds it. There
+the chunks' numbers are added up, and each chunk gets the totals of its n-grams back, in order of their hashes.
+With these it scores its documents.
+
+A frequent n-gram is sent once per chunk however often it occurs, so no part grows
+by it. The hashes of a large corpus take several times the disk of its texts; they are therefore
+counted in ``SLICES`` rounds, and the shuffled files of each are removed before the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -21,99 +23,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishflow.llm.lattice import mix64
-from dishflow.llm.words import BASE, hashed_words
+from dishflow.llm.words import BASE, chunks, hashed_words, text_bytes, word_spans
 from dishflow.llm.written import written
 
 BACKOFF = log(0.4)
 LONGEST = 3
+# Totals from this number on are sent back apart, so that all others fit into 16 bits.
 OFTEN = 1000
-BATCH_ROWS = 1 << 18
+# A power of two.
+SLICES = 4
+PART_NGRAMS = 1 << 20
 
 
-def _ngrams(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the places of words that end such an n-gram, and the hashes at all places."""
+def _ngrams(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each word, and whether the text has that many words up to there: a row per length."""
     place = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
-    grams = words
-    for size in range(1, LONGEST + 1):
-        yield np.flatnonzero(place >= size - 1), grams
-        grams = mix64(np.r_[grams[:1], grams[:-1]] * np.uint64(BASE) + words + np.uint64(1))
+    grams = [words]
+    for _ in range(1, LONGEST):
+        grams.append(mix64(np.r_[grams[-1][:1], grams[-1][:-1]] * np.uint64(BASE) + words + np.uint64(1)))
+    return np.stack(grams), np.stack([place >= size for size in range(LONGEST)])
 
 
-def _batches(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(next(iter(columns.values()))), BATCH_ROWS):
-        yield pa.RecordBatch.from_pydict({name: pa.array(c[start: start + BATCH_ROWS]) for name, c in columns.items()})
+def _slice_of(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(32)) * np.uint64(SLICES) >> np.uint64(32)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct n-grams of each chunk of texts and their number there."""
-    for batch in batches:
-        for _, words, rows in hashed_words(batch.column(0), lower=True):
-            shorter = np.zeros(len(words), np.uint64)
-            for size, (places, grams) in enumerate(_ngrams(words, rows), 1):
-                found, first, n = np.unique(grams[places], return_index=True, return_counts=True)
-                at = places[first]
-                yield from _batches({"gram": found.view(np.int64), "head": shorter[at - (size > 1)].view(np.int64),
-                                     "tail": shorter[at].view(np.int64), "size": np.full(len(at), size, np.int32), "n": n})
-                shorter = grams
-
-
-def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The longest n-gram that ends at each word, and a row with the id and length of each document."""
-    row = TaskContext.get().partitionId() << 36
-    for batch in batches:
-        for first, words, rows in hashed_words(batch.column(1), lower=True):
-            ids = batch.column(0).slice(first, len(rows) - 1)
-            numbers = row + np.arange(len(ids))
-            longest = words.copy()
-            for places, grams in _ngrams(words, rows):
-                longest[places] = grams[places]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(numbers), ids, pa.array(np.diff(rows))], ["row", "gram", "id", "n_words"])
-            for part in _batches({"row": np.repeat(numbers, np.diff(rows)), "gram": longest.view(np.int64)}):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.nulls(len(part), ids.type), pa.nulls(len(part), pa.int64())],
-                                                 ["row", "gram", "id", "n_words"])
-            row += len(ids)
-
-
-def ngram_counts(docs: DataFrame, text_col: str = "text", least: int = 2) -> DataFrame:
-    """How often each run of one to three words occurs in all texts.
-
-    Returns ``gram`` (its hash), ``size`` in words, ``n`` and ``shorter``: the hash without the last
-    word if ``n`` is at least ``least``, else without the first word; 0 for single words.
-    """
-    found = docs.select(text_col).mapInArrow(_counted, "gram long, head long, tail long, size int, n long")
-    return found.groupBy("gram").agg(F.max("head").alias("head"), F.max("tail").alias("tail"), F.max("size").alias("size"), F.sum("n").alias("n")).select(
-        "gram", "size", "n", F.when(F.col("n") >= least, F.col("head")).otherwise(F.col("tail")).alias("shorter"))
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for the numbers between each two bounds."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _looked_up(rows: DataFrame, key: str, other: str, table: DataFrame, often: float) -> DataFrame:
-    """Add ``found_n`` and ``found_score`` of the n-gram ``key``.
+def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all binary values in a row, and their bounds."""
+    parts = [np.frombuffer(value.as_buffer(), kind) for value in column]
+    return np.concatenate([np.zeros(0, kind), *parts]), np.cumsum([0, *map(len, parts)])
 
-    Rows of frequent n-grams are spread by the column ``other``, as they have their values already.
-    """
-    frequent = table.where(F.col("n") >= often).select(F.col("gram").alias("hot"), F.col("n").alias("hot_n"), F.col("score").alias("hot_score"))
-    rest = table.where(F.col("n") < often).select(F.col("gram").alias("at"), F.col("n").alias("rest_n"), F.col("score").alias("rest_score"))
-    spread = rows.join(F.broadcast(frequent), F.col(key) == F.col("hot"), "left").withColumn(
-        "at", F.when(F.col("hot").isNull(), F.col(key)).otherwise(F.col(other)))
-    return spread.join(rest, "at", "left").withColumns({
-        "found_n": F.coalesce("hot_n", "rest_n"), "found_score": F.coalesce("hot_score", "rest_score")}).select(
-        *rows.columns, "found_n", "found_score")
 
-
-def ngram_scores(counts: DataFrame, total: int, least: int) -> DataFrame:
-    """The log-score of the last word of every counted n-gram after the others: ``gram, n, score``.
-
-    An n-gram that occurs ``least`` times has its share among those that begin like it; a rarer one has
-    0.4 times the score of the n-gram without its first word.
-    """
-    shorter = counts.where("size = 1").select("gram", "n", (F.log("n") - log(total)).alias("score"))
-    scores = shorter
-    for size in range(2, LONGEST + 1):
-        longer = counts.where(F.col("size") == size).select("gram", "n", "shorter")
-        scored = _looked_up(longer, "shorter", "gram", shorter, total / OFTEN).select(
-            "gram", "n", F.when(F.col("n") >= least, F.log("n") - F.log("found_n")).otherwise(BACKOFF + F.col("found_score")).alias("score"))
-        shorter = written(scored, "scores") if size < LONGEST else scored
-        scores = scores.unionByName(shorter)
-    return scores
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each chunk of documents."""
+    chunk = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        ids, texts = batch.column(0), batch.column(1).fill_null("")
+        data, bounds = text_bytes(texts)
+        for start, stop in chunks(bounds):
+            rows = bounds[start: stop + 1] - bounds[start]
+            n_words = len(word_spans(data[bounds[start]: bounds[stop]], rows)[0])
+            whole = pa.array([0, stop - start], pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                pa.array([chunk]), pa.ListArray.from_arrays(whole, ids[start:stop]),
+                pa.ListArray.from_arrays(whole, texts[start:stop]), pa.array([n_words])], ["chunk", "ids", "texts", "n_words"])
+            chunk += 1
+
+
+def _asked(number: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The different n-grams of each chunk in one slice, in order, and how often they occur there: a row for each part."""
+    first = [((number * parts + k) << 64) // (SLICES * parts) for k in range(parts)]
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.array(first, np.uint64)
+        for batch in batches:
+            for chunk, texts in zip(batch.column(0), batch.column(1)):
+                for _, words, rows in hashed_words(texts.values, lower=True):
+                    grams, there = _ngrams(words, rows)
+                    found, n = np.unique(grams[there & (_slice_of(grams) == number)], return_counts=True)
+                    bounds = np.r_[np.searchsorted(found, starts), len(found)]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.arange(parts) + number * parts), pa.array(np.full(parts, chunk.as_py())),
+                        _packed(found, bounds), _packed(n.astype(np.int32), bounds)], ["part", "chunk", "grams", "n"])
+
+    return asked
+
+
+def _counted(often: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up one part of the count table, and look up the n-grams of each chunk in it."""
+
+    def counted(asked: pa.Table) -> pa.Table:
+        grams, bounds = _unpacked(asked["grams"], np.uint64)
+        _, at = np.unique(grams, return_inverse=True)
+        totals = np.bincount(at, _unpacked(asked["n"], np.int32)[0]).astype(np.int64)[at]
+        high = totals >= often
+        return pa.table({"part": asked["part"], "chunk": asked["chunk"], "n": _packed(np.minimum(totals, often).astype(np.uint16), bounds),
+                         "often": _packed(totals[high], np.r_[0, np.cumsum(high)][bounds])})
+
+    return counted
+
+
+def _scored(total: int, least: int, often: int, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Score the documents of a chunk with the totals of its n-grams."""
+
+    def scored(chunk: pa.Table, totals: pa.Table) -> pa.Table:
+        totals = totals.sort_by("part")
+        known = _unpacked(totals["n"], np.uint16)[0].astype(np.int64)
+        known[known == often] = _unpacked(totals["often"], np.int64)[0]
+        (_, words, rows), = hashed_words(chunk["texts"][0].values, lower=True)
+        grams, there = _ngrams(words, rows)
+        n, slices, start = np.ones(grams.shape), _slice_of(grams), 0
+        for number in range(SLICES):
+            mine = there & (slices == number)
+            found, at = np.unique(grams[mine], return_inverse=True)
+            n[mine] = known[start: start + len(found)][at]
+            start += len(found)
+        score = np.log(n[0] / total)
+        for size in range(1, LONGEST):
+            share = np.log(n[size] / np.r_[n[size - 1][:1], n[size - 1][:-1]])
+            score = np.where(there[size], np.where(n[size] >= least, share, BACKOFF + score), score)
+        n_words = np.diff(rows)
+        sums = np.bincount(np.repeat(np.arange(len(n_words)), n_words), score, len(n_words))
+        return pa.table([chunk["ids"][0].values, pa.array(n_words), pa.array(sums), pa.array(sums / np.maximum(n_words, 1))], names)
+
+    return scored
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 2) -> DataFrame:
@@ -131,10 +150,13 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     gives no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    counts = written(ngram_counts(docs, text_col, least), "ngrams")
-    total = counts.where("size = 1").agg(F.sum("n")).first()[0] or 1
-    places = docs.select(id_col, text_col).mapInArrow(_exploded, f"row long, gram long, id {kind}, n_words long")
-    found = _looked_up(places, "gram", "row", ngram_scores(counts, total, least), total / OFTEN)
-    score = F.when(F.col("n_words").isNull(), F.col("found_score"))
-    sums = found.groupBy("row").agg(F.max("id").alias(id_col), F.max("n_words").alias("n_words"), F.coalesce(F.sum(score), F.lit(0.0)).alias("log_score"))
-    return sums.select(id_col, "n_words", "log_score", (F.col("log_score") / F.greatest("n_words", F.lit(1))).alias("mean_log_score"))
+    texts = written(docs.select(id_col, text_col).mapInArrow(_chunked, f"chunk long, ids array<{kind}>, texts array<string>, n_words long"), "texts")
+    total = texts.agg(F.sum("n_words")).first()[0] or 1
+    parts = -(-LONGEST * total // (SLICES * PART_NGRAMS))
+    totals = reduce(DataFrame.unionAll, [
+        written(texts.select("chunk", "texts").mapInArrow(_asked(number, parts), "part long, chunk long, grams binary, n binary")
+                .groupBy("part").applyInArrow(_counted(OFTEN), "part long, chunk long, n binary, often binary"), "totals", free=True)
+        for number in range(SLICES)])
+    names = [id_col, "n_words", "log_score", "mean_log_score"]
+    return texts.select("chunk", "ids", "texts").groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        _scored(total, least, OFTEN, names), f"`{id_col}` {kind}, n_words long, log_score double, mean_log_score double")

@@ -3,7 +3,9 @@
 import math
 import os
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from dishflow.llm.mixing import mix_sources, plan_flow, source_targets
 from dishflow.llm.ngrams import backoff_scores
 from dishflow.llm.outliers import quality_outliers
 from dishflow.llm.packing import byte_level_encoding, pack_documents, plan_sequences, token_ids
+from dishflow.llm.written import written
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n long, component double"
@@ -134,6 +137,22 @@ def test_backoff_scores_equal_counting(docs, monkeypatch, least, often):
     assert got == want
 
 
+def test_shuffled_files_are_removed_once_a_table_is_written(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for d in disk.localDirsString() for f in Path(d).rglob("shuffle_*.data")}
+
+    before, rows = shuffled(), spark.range(10_000).repartition(4, "id")
+    table = written(rows, "numbers", free=True)
+    for _ in range(50):  # Spark removes them in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert table.count() == rows.count() == 10_000
+
+
 def test_text_statistics_and_verdicts(docs):
     found = quality_outliers(docs, keep_text=True).collect()
     assert len(found) == docs.count()
