@@ -25,6 +25,17 @@ TABLE_KEYS = {
 }
 
 
+# Steps that several of these tables start from, in the order in which they build on each other.
+SHARED = ("orders", "dm_couriers", "dm_orders", "resolved_deliveries")
+
+
+def _write_shared(store: TableStore, state: str, warehouse: Warehouse) -> None:
+    """Compute the shared steps once; the tables of ``warehouse`` then read what was written."""
+    for name in SHARED:
+        store.write(f"{name}_{state}", getattr(warehouse, name))
+        setattr(warehouse, name, store.read(f"{name}_{state}"))
+
+
 def write_changes(store: TableStore, old: Warehouse, new: Warehouse) -> DataFrame:
     """Write ``<table>_changes`` for every warehouse table and list all changes.
 
@@ -32,6 +43,8 @@ def write_changes(store: TableStore, old: Warehouse, new: Warehouse) -> DataFram
     follower applies it without reading the warehouse. Generated ids are not compared and not written.
     The list has ``table_name, row_key, change, changed_columns``.
     """
+    _write_shared(store, "old", old)
+    _write_shared(store, "new", new)
     listed = []
     for name, keys in TABLE_KEYS.items():
         store.write(f"{name}_changes", keyed_changes(getattr(old, name), getattr(new, name), keys, ["id"]))

@@ -56,3 +56,16 @@ def test_changes_lead_from_the_old_warehouse_to_the_new(spark, odd):
             if r.change != "removed":
                 rows[key] = tuple(r[c] for c in columns)
         assert set(rows.values()) == {tuple(r) for r in getattr(new, name).select(*columns).collect()}
+
+
+def test_both_states_read_orders_and_deliveries_once(spark, odd, monkeypatch):
+    read, write = [], TableStore.write
+
+    def noted(store, name, df, *more):
+        read.extend({f.split("/")[-1] for f in df.inputFiles()})
+        return write(store, name, df, *more)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    src = _src(spark, odd)
+    write_changes(TableStore(spark, new_run_dir(spark, "changes-reads")), Warehouse(TimeCut(src, "2025-04-01 00:00:00")), Warehouse(src))
+    assert read.count("order_docs.parquet") == read.count("delivery_feed.parquet") == 2
